@@ -62,9 +62,14 @@ class Tree:
         return int(self.left.shape[0])
 
     def leaf_value(self) -> np.ndarray:
+        """Class-1 share at each leaf; NaN where the weights are missing or sum to zero."""
         total = self.weight0 + self.weight1
         with np.errstate(invalid="ignore", divide="ignore"):
-            return np.where(total > 0, self.weight1 / np.where(total > 0, total, 1.0), 0.0)
+            return np.where(total > 0, self.weight1 / np.where(total > 0, total, 1.0), np.nan)
+
+    def has_undefined_leaves(self) -> bool:
+        leaf = self.left < 0
+        return bool(np.isnan(self.leaf_value()[leaf]).any())
 
     def apply(self, X: np.ndarray) -> np.ndarray:
         """Index of the leaf each row of ``X`` reaches (NaN goes right)."""
@@ -110,21 +115,25 @@ class ForestModel:
                 return np.array([remap.get(int(v), -1) if v is not None and v >= 0 else -1 for v in values], dtype=np.int64)
 
             left, right = child(part["left_child"]), child(part["right_child"])
+            # A split without a feature compares NULL, so its rows always go right;
+            # it points at an extra all-missing column after the model features.
+            missing = len(features)
+            names = [f if isinstance(f, str) else None for f in part["feature"]]
+            unknown = sorted({n for n, lf in zip(names, left) if lf >= 0 and n is not None and n.lower() not in index})
+            if unknown:
+                raise ValueError(f"forest splits on features outside the model: {unknown}")
             feats = np.array(
-                [index.get(str(f).lower(), -1) if f is not None and isinstance(f, str) else -1 for f in part["feature"]],
+                [index[n.lower()] if n is not None and lf >= 0 else (missing if lf >= 0 else -1) for n, lf in zip(names, left)],
                 dtype=np.int64,
             )
-            if np.any((left >= 0) & (feats < 0)):
-                unknown = sorted({str(f) for f, lf in zip(part["feature"], left) if lf >= 0} - {f.upper() for f in features} - set(features))
-                raise ValueError(f"forest splits on features outside the model: {unknown}")
             trees.append(
                 Tree(
                     feature=feats,
                     threshold=part["threshold"].astype("float64").fillna(0.0).to_numpy(),
                     left=left,
                     right=right,
-                    weight0=part["weight0"].astype("float64").fillna(0.0).to_numpy(),
-                    weight1=part["weight1"].astype("float64").fillna(0.0).to_numpy(),
+                    weight0=part["weight0"].astype("float64").to_numpy(),
+                    weight1=part["weight1"].astype("float64").to_numpy(),
                 )
             )
         return cls(trees=trees, features=features, **kw)
@@ -149,7 +158,9 @@ class ForestModel:
                     {
                         "tree": t_id,
                         "node": np.arange(t.n_nodes),
-                        "feature": [None if lf else self.features[f] for f, lf in zip(t.feature, leaf)],
+                        "feature": [
+                            None if lf or f >= len(self.features) else self.features[f] for f, lf in zip(t.feature, leaf)
+                        ],
                         "threshold": np.where(leaf, np.nan, t.threshold),
                         "left_child": t.left,
                         "right_child": t.right,
@@ -170,17 +181,23 @@ class ForestModel:
 
     # ---------------------------------------------------------------- scoring
     def predict_numpy(self, X: np.ndarray) -> np.ndarray:
+        X = np.column_stack([X, np.full(X.shape[0], np.nan)])
         total = np.zeros(X.shape[0])
+        counted = np.zeros(X.shape[0])
         for t in self.trees:
-            total += t.leaf_value()[t.apply(X)]
-        return total / max(len(self.trees), 1)
+            share = t.leaf_value()[t.apply(X)]
+            defined = ~np.isnan(share)
+            total += np.where(defined, share, 0.0)
+            counted += defined
+        with np.errstate(invalid="ignore", divide="ignore"):
+            return np.where(counted > 0, total / np.where(counted > 0, counted, 1.0), np.nan)
 
     def _tree_expression(self, tree: Tree, cols: Sequence[Column]) -> Column:
         values = tree.leaf_value()
 
         def build(i: int) -> Column:
             if tree.left[i] < 0:
-                return F.lit(float(values[i]))
+                return F.lit(None).cast("double") if np.isnan(values[i]) else F.lit(float(values[i]))
             return F.when(cols[tree.feature[i]] <= F.lit(float(tree.threshold[i])), build(int(tree.left[i]))).otherwise(
                 build(int(tree.right[i]))
             )
@@ -193,13 +210,19 @@ class ForestModel:
 
         mapping = resolve_columns(df, self.features)
         cols = [F.col(f"`{mapping[f]}`").cast("double") for f in self.features]
+        cols.append(F.lit(None).cast("double"))
         if self.n_nodes <= max_expression_nodes:
-            total = None
-            for tree in self.trees:
-                e = self._tree_expression(tree, cols)
-                total = e if total is None else total + e
-            return total / F.lit(float(len(self.trees)))
-        return self._arrow_probability(df.sparkSession, cols)
+            exprs = [self._tree_expression(tree, cols) for tree in self.trees]
+            if not any(t.has_undefined_leaves() for t in self.trees):
+                total = exprs[0]
+                for e in exprs[1:]:
+                    total = total + e
+                return total / F.lit(float(len(self.trees)))
+            # Leaves without a defined share are left out of the mean, as NULLs are.
+            shares = F.array(*exprs)
+            defined = F.filter(shares, lambda x: x.isNotNull())
+            return F.try_divide(F.aggregate(defined, F.lit(0.0), lambda acc, x: acc + x), F.size(defined).cast("double"))
+        return self._arrow_probability(df.sparkSession, cols[:-1])
 
     def _arrow_probability(self, spark: SparkSession, cols: Sequence[Column]) -> Column:
         shipped = spark.sparkContext.broadcast(self.to_pandas())

@@ -13,14 +13,18 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises if the session names none."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for job outputs and lineage cuts.
+
+    ``spark.checkpoint.dir`` when the session sets it (or a checkpoint folder
+    was set on the context); otherwise a ``_rebuy`` folder inside the
+    session's table warehouse, which is shared storage on a cluster.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a shared folder for job outputs"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        path = f"{warehouse.rstrip('/')}/_rebuy"
     return path.rstrip("/")
 
 
