@@ -15,11 +15,14 @@ per executor as a broadcast variable.
 
 from __future__ import annotations
 
+import sys
+
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import cloudpickle
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,10 @@ from pyspark.sql import types as T
 
 from rebuy.constants import DECILE_EDGES, MODEL_FEATURES
 
+# Functions defined here run inside Python workers; ship them by value so
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NODE_SCHEMA = T.StructType(
     [
         T.StructField("tree", T.IntegerType()),
