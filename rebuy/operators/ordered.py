@@ -33,8 +33,8 @@ def _bucket_edges(df: DataFrame, order_col: str, buckets: int) -> list[float]:
         return []
     probs = [i / buckets for i in range(1, buckets)]
     sketch = df.select(F.col(order_col).cast("double").alias("_k")).filter(F.col("_k").isNotNull() & ~F.isnan("_k"))
-    edges = sketch.approxQuantile("_k", probs, 0.01)
-    return sorted(set(edges))
+    edges = sketch.agg(F.percentile_approx("_k", probs, 1000).alias("e")).first()["e"]
+    return sorted(set(edges or []))
 
 
 def running_totals(

@@ -9,16 +9,26 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rebuy.constants import MODEL_FEATURES
 from rebuy.functions.cleaning import preprocess
+from rebuy.functions.columns import fixed_decile, predicted_class
+from rebuy.operators import evaluation as ev
 from rebuy.operators import extra_trees as et
+from rebuy.operators import models as md
+from rebuy.operators import selection as sel
+from rebuy.operators.evaluation import data_edges
 from rebuy.operators.forest import ForestModel
-from rebuy.operators.sampling import train_test_split
+from rebuy.operators.profiling import rank_desc
+from rebuy.operators.sampling import stratified_folds, train_test_split
 from rebuy.plans.extract import labelled, read_extract
-from rebuy.sources.store import output_path
+from rebuy.sources.sinks import materialize
+from rebuy.sources.store import output_path, run_path
 
 log = logging.getLogger(__name__)
 
@@ -88,3 +98,245 @@ def oob_score(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = oob.filter(F.col("OOB_P").isNotNull())
     correct = (F.when(F.col("OOB_P") > 0.5, 1).otherwise(0) == F.col("TARGET")).cast("double")
     return scored.agg(F.count(F.lit(1)).alias("ROWS_SCORED"), F.avg(correct).alias("OOB_ACCURACY"))
+
+
+# ----------------------------------------------------------------- rivals
+def _scaled(rows: DataFrame, fit_on: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Robust-scale the model features with medians and quartiles of ``fit_on`` rows."""
+    scaler = sel.robust_scaler(fit_on, FEATURES)
+    return sel.robust_scale(rows, FEATURES, scaler, keep=keep)
+
+
+def fit_logistic(spark: SparkSession, source_dir: str, C: float = 1.0) -> DataFrame:
+    """The L2 logistic rival on features scaled by training-row medians and quartiles."""
+    rows = split_rows(spark, source_dir)
+    scaled = _scaled(rows, rows.filter(~F.col("IS_TEST")), (*IDS, "IS_TEST", "TARGET"))
+    model = md.fit_logistic(scaled.filter(~F.col("IS_TEST")), FEATURES, "TARGET", C)
+    return md.class1_probability(model, md.assemble(scaled)).select(*IDS, "IS_TEST", "P")
+
+
+def fit_boosted_trees(spark: SparkSession, source_dir: str, max_depth: int = 5, rounds: int = 100) -> DataFrame:
+    """The gradient-boosted trees rival (log loss, fixed seed)."""
+    rows = split_rows(spark, source_dir)
+    model = md.fit_boosted_trees(rows.filter(~F.col("IS_TEST")), FEATURES, "TARGET", max_depth, rounds)
+    return md.class1_probability(model, md.assemble(rows)).select(*IDS, "IS_TEST", "P")
+
+
+def forest_screen(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Features ranked by Gini importance of a 30-tree random forest over all labelled rows."""
+    rows = preprocess(labelled(read_extract(spark, source_dir)))
+    values = md.forest_importance(rows, FEATURES)
+    table = spark.createDataFrame(list(zip(FEATURES, values)), "FEATURE string, IMPORTANCE double")
+    return rank_desc(table, "IMPORTANCE").select("FEATURE", "IMPORTANCE", "RANK")
+
+
+# ----------------------------------------------------------------- search
+LOGISTIC_SPACE = [(c, w / 100) for c in (0.01, 1.0) for w in range(5, 100, 10)]
+BOOSTED_GRID = [(d, r) for d in (5, 10, 15) for r in (100, 110, 120, 130, 140)]
+
+
+def _training_folds(spark: SparkSession, source_dir: str, k: int, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    rows = split_rows(spark, source_dir, seed)
+    train = rows.filter(~F.col("IS_TEST"))
+    return rows, stratified_folds(train.drop("IS_TEST"), "TARGET", k, seed)
+
+
+def random_search(spark: SparkSession, source_dir: str, n_iter: int = 3, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Randomised 5-fold search of the logistic rival over C and class-0 weight, scored by class-1 F1."""
+    _, train = _training_folds(spark, source_dir, folds, seed)
+    scaled = _scaled(train, train, (*IDS, "TARGET", "FOLD")).persist()
+    picks = np.random.default_rng(seed).choice(len(LOGISTIC_SPACE), size=n_iter, replace=False)
+    settings = [{"C": LOGISTIC_SPACE[i][0], "w0": LOGISTIC_SPACE[i][1]} for i in picks]
+
+    def fit_score(tr: DataFrame, held: DataFrame, s: dict) -> float:
+        m = md.fit_logistic(tr, FEATURES, "TARGET", s["C"], (s["w0"], 1.0 - s["w0"]))
+        return md.f1_class1(md.class1_probability(m, md.assemble(held)))
+
+    means = md.cross_validate(scaled, settings, fit_score, folds)
+    table = spark.createDataFrame(
+        [(float(s["C"]), float(s["w0"]), float(v)) for s, v in zip(settings, means)], "C double, CLASS0_WEIGHT double, MEAN_F1 double"
+    )
+    ranked = table.withColumn(
+        "RANK", F.row_number().over(Window.orderBy(F.col("MEAN_F1").desc(), "C", "CLASS0_WEIGHT")).cast("int")
+    )
+    best = ranked.filter(F.col("RANK") == 1).first()
+    model = md.fit_logistic(scaled, FEATURES, "TARGET", best["C"], (best["CLASS0_WEIGHT"], 1.0 - best["CLASS0_WEIGHT"]))
+    model.write().overwrite().save(output_path(spark, "models/logistic_search_best"))
+    scaled.unpersist()
+    return ranked
+
+
+def grid_search(spark: SparkSession, source_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Exhaustive 5-fold grid search of the boosted-trees rival over depth and rounds, scored by class-1 recall."""
+    _, train = _training_folds(spark, source_dir, folds, seed)
+    train = train.persist()
+    settings = [{"depth": d, "rounds": r} for d, r in BOOSTED_GRID]
+
+    def fit_score(tr: DataFrame, held: DataFrame, s: dict) -> float:
+        m = md.fit_boosted_trees(tr, FEATURES, "TARGET", s["depth"], s["rounds"])
+        return md.recall_class1(md.class1_probability(m, md.assemble(held)))
+
+    means = md.cross_validate(train, settings, fit_score, folds)
+    table = spark.createDataFrame(
+        [(s["depth"], s["rounds"], float(v)) for s, v in zip(settings, means)], "MAX_DEPTH int, ROUNDS int, MEAN_RECALL double"
+    )
+    ranked = table.withColumn(
+        "RANK", F.row_number().over(Window.orderBy(F.col("MEAN_RECALL").desc(), "MAX_DEPTH", "ROUNDS")).cast("int")
+    )
+    best = ranked.filter(F.col("RANK") == 1).first()
+    model = md.fit_boosted_trees(train, FEATURES, "TARGET", best["MAX_DEPTH"], best["ROUNDS"])
+    model.write().overwrite().save(output_path(spark, "models/boosted_search_best"))
+    train.unpersist()
+    return ranked
+
+
+# ------------------------------------------------------- production training
+EXTRA_TREES_SPACE = {
+    "n_estimators": (100, 120, 140),
+    "max_depth": (5, 10, 15),
+    "min_samples_split": (2, 6, 10, 14, 18),
+    "min_samples_leaf": (2, 4, 6, 8, 10),
+    "max_features": (0.5, 0.1, "sqrt"),
+    "min_impurity_decrease": (0.1, 1e-5),
+}
+
+
+def draw_settings(space: dict, n_iter: int, seed: int) -> list[et.ExtraTreesParams]:
+    """``n_iter`` distinct settings drawn uniformly from the grid ``space``."""
+    names = list(space)
+    sizes = [len(space[n]) for n in names]
+    total = int(np.prod(sizes))
+    picks = np.random.default_rng(seed).choice(total, size=min(n_iter, total), replace=False)
+    out = []
+    for flat in picks:
+        idx, rest = [], int(flat)
+        for size in reversed(sizes):
+            idx.append(rest % size)
+            rest //= size
+        idx.reverse()
+        values = {n: space[n][i] for n, i in zip(names, idx)}
+        out.append(et.ExtraTreesParams(**{**PRODUCTION_PARAMS.as_dict(), **values}))
+    return out
+
+
+def _fold_log_loss(rows: DataFrame, models: list[ForestModel], n_settings: int, folds: int) -> list[float]:
+    """Mean held-out log loss per setting; models are setting-major, fold-minor. One scoring pass."""
+    cols = [F.col(f"`{c}`").cast("double") for c in FEATURES]
+    shipped = rows.sparkSession.sparkContext.broadcast([m.to_pandas() for m in models])
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def held_out(*cs: pd.Series) -> pd.Series:
+        fold = cs[0].to_numpy(dtype="int64")
+        X = np.column_stack([c.to_numpy(dtype="float64") for c in cs[1:]])
+        forests = [ForestModel.from_pandas(t, FEATURES) for t in shipped.value]
+        out = np.zeros((len(fold), n_settings))
+        for s in range(n_settings):
+            for f in range(folds):
+                m = fold == f
+                if m.any():
+                    out[m, s] = forests[s * folds + f].predict_numpy(X[m])
+        return pd.Series(list(out))
+
+    scored = rows.select("TARGET", held_out(F.col("FOLD"), *cols).alias("_p"))
+    eps = 1e-15
+    aggs = []
+    for s in range(n_settings):
+        p = F.least(F.greatest(F.col("_p")[s], F.lit(eps)), F.lit(1 - eps))
+        y = F.col("TARGET").cast("double")
+        aggs.append(F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p))).alias(f"s{s}"))
+    r = scored.agg(*aggs).first()
+    return [float(r[f"s{s}"]) for s in range(n_settings)]
+
+
+def train_model(spark: SparkSession, source_dir: str, n_iter: int = 10, folds: int = 3, seed: int = 42) -> DataFrame:
+    """Tune, fit, report on and save the production extra-trees model.
+
+    Ten settings are drawn from the search space and scored by 3-fold
+    cross-validated log loss; all 30 fold forests grow in the same passes.
+    The best setting is refitted on all training rows, reported on train and
+    hold-out rows, and saved with its feature order and its own decile edges
+    (percentiles 0, 10, ..., 100 of training P).
+    """
+    rows, train = _training_folds(spark, source_dir, folds, seed)
+    train = train.persist()
+    settings = draw_settings(EXTRA_TREES_SPACE, n_iter, seed)
+    keys = [c for c in train.columns if c != "FOLD"]
+    fold_models = et.fit_extra_trees_many(train, settings, FEATURES, "TARGET", keys, fold="FOLD", folds=range(folds))
+    losses = _fold_log_loss(train, fold_models, len(settings), folds)
+    best = settings[int(np.argmin(losses))]
+    log.info("search log loss by setting: %s", [(s.as_dict(), round(v, 5)) for s, v in zip(settings, losses)])
+    model = et.fit_extra_trees(train.drop("FOLD"), best, FEATURES, "TARGET", keys)
+    train.unpersist()
+    scored = rows.select(*IDS, "IS_TEST", "TARGET", model.probability(rows).alias("P"))
+    edges = data_edges(scored.filter(~F.col("IS_TEST")), "P")
+    model.edges = tuple(edges)
+    path = output_path(spark, "models/extra_trees_tuned")
+    model.save(spark, path)
+    stored = materialize(scored, run_path(spark, "train_model_scores"))
+    _report_training(stored, model)
+    return stored.select(*IDS, "IS_TEST", "P", fixed_decile("P", edges).alias("DECILE"))
+
+
+def _report_training(scored: DataFrame, model: ForestModel) -> None:
+    """Log precision, recall, F1, confusion counts, AUC and importances on train and test rows."""
+    split = scored.withColumn("COHORT", F.when(F.col("IS_TEST"), "test").otherwise("train")).withColumn(
+        "PREDICTED", predicted_class("P")
+    )
+    for r in ev.classification_report(split, by=["COHORT"]).collect():
+        log.info("report %s", r.asDict())
+    for r in split.groupBy("COHORT", "TARGET", "PREDICTED").count().collect():
+        log.info("confusion %s", r.asDict())
+    for r in ev.roc_auc(split).collect():
+        log.info("auc %s", r.asDict())
+    log.info("roc points on test rows: %s", ev.roc_curve(split.filter(F.col("IS_TEST"))).count())
+    log.info("importances %s", dict(zip(model.features, np.round(forest_importances(model), 4))))
+
+
+def forest_importances(model: ForestModel) -> np.ndarray:
+    """Weighted entropy decrease per feature, normalised per tree and averaged over trees."""
+    p = len(model.features)
+    total = np.zeros(p)
+    for t in model.trees:
+        w0, w1 = t.weight0.copy(), t.weight1.copy()
+        for i in range(t.n_nodes - 1, -1, -1):
+            if t.left[i] >= 0:
+                w0[i] = w0[t.left[i]] + w0[t.right[i]]
+                w1[i] = w1[t.left[i]] + w1[t.right[i]]
+        h = et._entropy(w0, w1) * (w0 + w1)
+        imp = np.zeros(p)
+        for i in np.flatnonzero(t.left >= 0):
+            if t.feature[i] < p:
+                imp[t.feature[i]] += h[i] - h[t.left[i]] - h[t.right[i]]
+        if imp.sum() > 0:
+            total += imp / imp.sum()
+    return total / max(len(model.trees), 1)
+
+
+def compare_models_out_of_time(
+    spark: SparkSession,
+    source_dir: str,
+    train_cohorts: tuple[str, ...] = ("2021-03", "2021-04", "2021-05"),
+    valid_cohort: str = "2021-06",
+) -> DataFrame:
+    """Fit extra trees, logistic and boosted trees on earlier cohorts; compare them on a later one."""
+    rows = preprocess(labelled(read_extract(spark, source_dir)))
+    train = rows.filter(F.col("COHORT").isin(*train_cohorts))
+    valid = rows.filter(F.col("COHORT") == valid_cohort)
+    keys = list(rows.columns)
+    trees = et.fit_extra_trees(train, PRODUCTION_PARAMS, FEATURES, "TARGET", keys)
+    parts = [valid.select("TARGET", trees.probability(valid).alias("P")).withColumn("MODEL", F.lit("extra_trees"))]
+    keep = ("TARGET",)
+    scaler = sel.robust_scaler(train, FEATURES)
+    logit = md.fit_logistic(sel.robust_scale(train, FEATURES, scaler, keep=keep), FEATURES, "TARGET", 1.0)
+    parts.append(
+        md.class1_probability(logit, md.assemble(sel.robust_scale(valid, FEATURES, scaler, keep=keep)))
+        .select("TARGET", "P")
+        .withColumn("MODEL", F.lit("logistic"))
+    )
+    gbt = md.fit_boosted_trees(train, FEATURES, "TARGET", 5, 100)
+    parts.append(md.class1_probability(gbt, md.assemble(valid)).select("TARGET", "P").withColumn("MODEL", F.lit("boosted")))
+    scored = parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumn("PREDICTED", predicted_class("P"))
+    scored = materialize(scored, run_path(spark, "model_comparison"))
+    metrics = ev.score_metrics(scored, by=["MODEL"])
+    auc = ev.roc_auc(scored, by="MODEL").filter(F.col("MODEL") != "ALL").select("MODEL", "AUC")
+    return metrics.join(auc, "MODEL").select("MODEL", "ROWS", "AUC", "ACCURACY", "PRECISION", "RECALL", "F1")
