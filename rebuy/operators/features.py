@@ -335,6 +335,10 @@ def attach_snapshots(
     out = df.withColumn("_addr_key", key)
     for name, measures in SNAPSHOT_MEASURES.items():
         if name not in snapshots:
+            # An absent snapshot behaves like one with no matching month.
+            for dst in measures.values():
+                kind = "double" if dst == "PCT_TXNS_ON_MKD_DISC" else "long"
+                out = out.withColumn(dst, F.lit(None).cast(kind))
             continue
         side = _snapshot_side(snapshots[name], measures, periods)
         out = out.join(
