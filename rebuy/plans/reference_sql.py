@@ -293,6 +293,14 @@ FROM scored ORDER BY RANK LIMIT 100"""
         "null_profile": None,
         "score_customers": None,
     }
+    q["dedupe_transactions"] = """SELECT transaction_guid, transaction_booked_date, sales, coupon_expense, gross_sales,
+       concept_format_id, sales_transaction_type_code, load_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_guid ORDER BY load_ts DESC) AS rn FROM transactions)
+WHERE rn = 1"""
+    q["stream_daily_rollup"] = q["daily_rollup"]
+    q["stream_latest_purchase"] = q["latest_purchase"]
+    q["stream_score_extract"] = q["score_cohort_extract"]
+    q["refresh_features_incremental"] = feature_table
     q["null_profile"] = _null_profile_sql()
     q["score_customers"] = _score_customers_sql(feature_table)
     return {k: v for k, v in q.items() if v}

@@ -1,0 +1,67 @@
+"""Tables replaced by writing a new version and then logging it.
+
+A job writes its full new state to ``<path>/v=<n>`` and only afterwards
+appends one row to ``<path>/_log``. Readers take the highest logged version,
+so a job stopped mid-write leaves the previous state visible, and rerunning
+it rewrites the same version. The log row also carries the job's progress
+marker (a micro-batch id or the last processed load time), which is how
+restarts resume and how replayed micro-batches are recognised.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("marker", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log")
+        except AnalysisException:
+            return None
+
+    def head(self) -> Row | None:
+        """The latest committed log row, or None for a new table."""
+        log = self._log()
+        if log is None:
+            return None
+        return log.orderBy(F.col("version").desc()).limit(1).first()
+
+    def markers(self) -> set[str]:
+        log = self._log()
+        return set() if log is None else {r["marker"] for r in log.select("marker").collect()}
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
+        """The current version, or None when nothing is committed yet."""
+        head = self.head()
+        if head is None:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.path}/v={head['version']}")
+
+    def commit(self, df: DataFrame, marker: str) -> DataFrame:
+        """Write ``df`` as the next version, then log it; returns the stored version."""
+        head = self.head()
+        version = 1 if head is None else head["version"] + 1
+        target = f"{self.path}/v={version}"
+        df.write.mode("overwrite").parquet(target)
+        entry = self.spark.createDataFrame([(version, marker)], "version long, marker string").withColumn(
+            "committed_at", F.current_timestamp()
+        )
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
+        return self.spark.read.parquet(target)
