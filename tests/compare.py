@@ -26,7 +26,10 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (pd.Timestamp, dt.datetime)):
-        return pd.Timestamp(v).isoformat()
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.isoformat()
     if isinstance(v, dt.date):
         return pd.Timestamp(v).isoformat()
     if isinstance(v, (float, decimal.Decimal)):
