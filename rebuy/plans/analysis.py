@@ -123,3 +123,14 @@ def stratified_folds(spark: SparkSession, source_dir: str, k: int = 3, seed: int
 
 def class_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     return sm.class_weights(labelled(read_extract(spark, source_dir)))
+
+
+DBSCAN_COLUMNS = ("FREQUENCY_6M", "PH_PFREQ90D", "NUM_PRODUCT_GROUPS")
+
+
+def dbscan(spark: SparkSession, source_dir: str, eps: float = 1.0, min_samples: int = 5) -> DataFrame:
+    """Density clusters of customers on frequency, promo frequency and product breadth."""
+    from rebuy.operators.clustering import dbscan as cluster
+
+    rows = preprocess(read_extract(spark, source_dir))
+    return cluster(rows, DBSCAN_COLUMNS, eps, min_samples)
