@@ -50,15 +50,18 @@ def fixed_decile(p: Column | str, edges: Sequence[float] = DECILE_EDGES, best: i
     if any(b < a for a, b in zip(edges, edges[1:])):
         raise ValueError("edges must be ascending")
     p = _col(p)
-
-    def label(i: int) -> Column:
-        return F.lit(11 - i if best == 1 else i)
-
-    expr = F.when(p.isNull() | F.isnan(p), F.lit(None))
-    expr = expr.when(p == F.lit(float(edges[0])), label(1))
-    for i in range(1, 11):
-        expr = expr.when((p > F.lit(float(edges[i - 1]))) & (p <= F.lit(float(edges[i]))), label(i))
-    return expr.otherwise(F.lit(None)).cast("long")
+    # Number of edges strictly below p: 0 for p <= edges[0], 11 above edges[-1] (and for NaN).
+    # Written so that p appears once, which keeps a large score expression from being
+    # copied into every branch when Catalyst substitutes it.
+    below = F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges]), lambda e: e < p))
+    label = (F.lit(11) - below) if best == 1 else below
+    first = F.lit(10 if best == 1 else 1)
+    return (
+        F.when(below == 0, F.when(p == F.lit(float(edges[0])), first))
+        .when(below <= 10, label)
+        .otherwise(F.lit(None))
+        .cast("long")
+    )
 
 
 def range_label(

@@ -22,10 +22,10 @@ DEFAULT_BUCKETS = 64
 
 
 def _bucket_expr(key: Column, edges: Sequence[float]) -> Column:
-    expr = F.lit(0)
-    for e in edges:
-        expr = expr + F.when(key > F.lit(float(e)), 1).otherwise(0)
-    return expr
+    """Number of edges strictly below ``key`` (the key appears once in the expression)."""
+    if not edges:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges]), lambda e: e < key))
 
 
 def _bucket_edges(df: DataFrame, order_col: str, buckets: int) -> list[float]:

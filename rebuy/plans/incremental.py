@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebuy.constants import DEFAULT_AS_OF
@@ -24,15 +24,12 @@ from rebuy.streaming.jobs import source_key
 def latest_versions(txns: DataFrame, key: str = "transaction_guid", order: str = "load_ts") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``, all columns unchanged.
 
-    A single aggregate with a partial ``max_by`` before the shuffle, so
-    re-deliveries collapse map-side.
+    A top-1 window per key; Spark applies the group limit within each
+    partition before the shuffle, so re-deliveries collapse map-side.
+    Rows equal in (key, order) are identical, so ties need no tie-break.
     """
-    cols = txns.columns
-    return (
-        txns.groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_row"))
-        .select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-    )
+    latest_first = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return txns.withColumn("_version", F.row_number().over(latest_first)).filter(F.col("_version") == 1).drop("_version")
 
 
 def dedupe_transactions(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
