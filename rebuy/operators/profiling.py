@@ -123,10 +123,14 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     aggregate per column.
     """
     cols = list(cols or df.columns)
+
+    def key(c: str) -> Column:
+        # Adding 0.0 turns -0.0 into 0.0, so the two zeros count as one value.
+        col = F.col(f"`{c}`")
+        return (col + F.lit(0.0)).cast("string") if _is_double(df, c) else col.cast("string")
+
     pairs = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("COLUMN"), F.col(f"`{c}`").cast("string").alias("v")) for c in cols])
-        ).alias("_p")
+        F.explode(F.array(*[F.struct(F.lit(c).alias("COLUMN"), key(c).alias("v")) for c in cols])).alias("_p")
     ).select("_p.COLUMN", "_p.v")
     return pairs.distinct().groupBy("COLUMN").agg(F.count(F.lit(1)).alias("DISTINCT"))
 

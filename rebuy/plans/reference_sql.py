@@ -301,6 +301,7 @@ WHERE rn = 1"""
     q["stream_latest_purchase"] = q["latest_purchase"]
     q["stream_score_extract"] = q["score_cohort_extract"]
     q["refresh_features_incremental"] = feature_table
+    q.update(more_reference_sql(feature_table))
     q["null_profile"] = _null_profile_sql()
     q["score_customers"] = _score_customers_sql(feature_table)
     return {k: v for k, v in q.items() if v}
@@ -366,3 +367,243 @@ probs AS (
 SELECT r.CUSTOMER_ID, CAST(r.PREVIOUS_PURCHASE AS TIMESTAMP) AS PREVIOUS_PURCHASE,
        CAST({_DECILE_CASE.replace('P ', 'p.P ').replace('(P)', '(p.P)')} AS BIGINT) AS DECILE, p.P
 FROM numbered r JOIN probs p ON p.rid = r.rid"""
+
+
+_NUMERIC_EXTRACT = [c for c, _ in _EXTRACT_COLUMNS if c not in ("CUSTOMER_ID", "COHORT", "ADDRESS_ID", "PREVIOUS_PURCHASE", "FP")]
+_DOUBLE_EXTRACT = {c for c, dbl in _EXTRACT_COLUMNS if dbl}
+
+
+def _present(c: str) -> str:
+    """The column as DOUBLE with NaN as NULL."""
+    return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+
+
+def _describe_sql() -> str:
+    parts = [
+        f"""SELECT '{c}' AS COLUMN, count(v) AS COUNT, avg(v) AS MEAN, stddev_samp(v) AS STD, min(v) AS MIN,
+       quantile_cont(v, 0.25) AS Q25, quantile_cont(v, 0.5) AS Q50, quantile_cont(v, 0.75) AS Q75, max(v) AS MAX
+FROM (SELECT {_present(c)} AS v FROM cohort_extract)"""
+        for c in _NUMERIC_EXTRACT
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+def _long_features(source: str, extra: str = "") -> str:
+    """One row per (row, model feature): FEATURE, x (DOUBLE, NaN as NULL) and ``extra`` columns."""
+    e = f", {extra}" if extra else ""
+    return "\nUNION ALL ".join(f"SELECT '{f}' AS FEATURE, {_present(f)} AS x{e} FROM {source}" for f in MODEL_FEATURES)
+
+
+def _histogram_sql() -> str:
+    return f"""WITH long AS ({_long_features('cohort_extract')}),
+vals AS (SELECT * FROM long WHERE x IS NOT NULL),
+r AS (SELECT FEATURE, min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 50.0 AS w FROM vals GROUP BY FEATURE),
+bins AS (SELECT r.*, b FROM r, range(1, 51) t(b))
+SELECT bins.FEATURE, CAST(b AS INTEGER) AS BIN, lo + (b - 1) * w AS LOWER, lo + b * w AS UPPER,
+       count(vals.x) AS COUNT
+FROM bins LEFT JOIN vals ON vals.FEATURE = bins.FEATURE AND (
+    (w = 0 AND b = 1)
+    OR (w > 0 AND vals.x >= lo + (b - 1) * w AND (vals.x < lo + b * w OR b = 50))
+)
+GROUP BY bins.FEATURE, b, lo, w"""
+
+
+def _pearson(y: str, x: str) -> str:
+    return (
+        f"CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) * regr_syy({y}, {x}) > 0 "
+        f"THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END"
+    )
+
+
+def _corr_sql() -> str:
+    feats = list(MODEL_FEATURES)
+    cols = ", ".join(f"{_present(f)} AS {f}" for f in feats)
+    aggs = ", ".join(f"{_pearson(a, b)} AS r_{i}_{j}" for i, a in enumerate(feats) for j, b in enumerate(feats) if i <= j)
+    rows = "\nUNION ALL ".join(
+        f"SELECT '{a}' AS A, '{b}' AS B, r_{min(i, j)}_{max(i, j)} AS R FROM m"
+        for i, a in enumerate(feats)
+        for j, b in enumerate(feats)
+    )
+    return f"WITH v AS (SELECT {cols} FROM cohort_extract), m AS (SELECT {aggs} FROM v)\n{rows}"
+
+
+def _target_corr_sql() -> str:
+    parts = "\nUNION ALL ".join(
+        f"SELECT '{f}' AS FEATURE, {_pearson('CAST(TARGET AS DOUBLE)', _present(f))} AS R FROM cohort_extract WHERE TARGET IS NOT NULL"
+        for f in MODEL_FEATURES
+    )
+    return f"""WITH c AS ({parts})
+SELECT FEATURE, R, abs(R) AS ABS_R,
+       CAST(row_number() OVER (ORDER BY abs(R) DESC NULLS LAST, FEATURE) AS INTEGER) AS RANK
+FROM c"""
+
+
+def _drift_sql() -> str:
+    return f"""WITH long AS ({_long_features('cohort_extract', 'COHORT, TARGET')}),
+rates AS (SELECT COHORT, avg(CAST(TARGET AS DOUBLE)) AS POSITIVE_RATE FROM cohort_extract GROUP BY COHORT)
+SELECT l.COHORT, l.FEATURE, count(*) AS ROWS, avg(CAST(x IS NULL AS DOUBLE)) AS MISSING_SHARE, avg(x) AS MEAN,
+       any_value(r.POSITIVE_RATE) AS POSITIVE_RATE
+FROM long l JOIN rates r ON r.COHORT = l.COHORT GROUP BY l.COHORT, l.FEATURE"""
+
+
+def _column_kinds_sql() -> str:
+    parts = []
+    for c, dbl in _EXTRACT_COLUMNS:
+        if dbl:
+            distinct = (
+                f"count(DISTINCT CASE WHEN isnan({c}) THEN NULL ELSE {c} END) + max(CASE WHEN isnan({c}) THEN 1 ELSE 0 END)"
+                f" + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)"
+            )
+        else:
+            distinct = f"count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)"
+        numeric = c not in ("CUSTOMER_ID", "ADDRESS_ID", "COHORT", "PREVIOUS_PURCHASE", "FP")
+        kind = (
+            "'Other'"
+            if not numeric
+            else f"CASE WHEN d >= 12 THEN 'Continuous' WHEN {'1' if 'DECILE' not in c else '0'} = 1 THEN 'Categorical' ELSE 'Other' END"
+        )
+        parts.append(f"SELECT '{c}' AS COLUMN, CAST(d AS BIGINT) AS DISTINCT, {kind} AS KIND FROM (SELECT {distinct} AS d FROM cohort_extract)")
+    return "\nUNION ALL ".join(parts)
+
+
+def _selection_ctes() -> str:
+    """Cleaned labelled rows in long form, with each feature's kind."""
+    return (
+        CLEAN_EXTRACT_CTE
+        + f""",
+lab AS (SELECT * FROM clean WHERE TARGET IS NOT NULL),
+long AS ({_long_features('lab', 'TARGET')}),
+kinds AS (
+    SELECT FEATURE, CASE WHEN count(DISTINCT x) >= 12 THEN 'Continuous'
+                         WHEN FEATURE NOT LIKE '%DECILE%' THEN 'Categorical' ELSE 'Other' END AS KIND
+    FROM long GROUP BY FEATURE
+),
+cls AS (SELECT FEATURE, TARGET, count(*) AS n, sum(x) AS s, avg(x) AS m FROM long GROUP BY FEATURE, TARGET),
+tot AS (SELECT FEATURE, sum(n) AS n, sum(s) AS s FROM cls GROUP BY FEATURE),
+chi AS (
+    SELECT c.FEATURE, CASE WHEN any_value(t.s) = 0 THEN NULL
+           ELSE sum((c.s - c.n / t.n * t.s) * (c.s - c.n / t.n * t.s) / (c.n / t.n * t.s)) END AS CHI2
+    FROM cls c JOIN tot t USING (FEATURE) GROUP BY c.FEATURE
+),
+ssw AS (SELECT l.FEATURE, sum((l.x - c.m) * (l.x - c.m)) AS ssw FROM long l JOIN cls c USING (FEATURE, TARGET) GROUP BY l.FEATURE),
+ssb AS (SELECT c.FEATURE, sum(c.n * (c.m - t.s / t.n) * (c.m - t.s / t.n)) AS ssb, count(*) AS g, any_value(t.n) AS n
+        FROM cls c JOIN tot t USING (FEATURE) GROUP BY c.FEATURE),
+anova AS (SELECT b.FEATURE, CASE WHEN w.ssw > 0 THEN (b.ssb / (b.g - 1)) / (w.ssw / (b.n - b.g)) END AS F
+          FROM ssb b JOIN ssw w USING (FEATURE))"""
+    )
+
+
+def _select_sql(score_cte: str, value: str, kind: str, k: int) -> str:
+    return f"""WITH {_selection_ctes()}
+SELECT s.FEATURE, s.{value},
+       CAST(row_number() OVER (ORDER BY s.{value} DESC NULLS LAST, s.FEATURE) AS INTEGER) AS RANK,
+       row_number() OVER (ORDER BY s.{value} DESC NULLS LAST, s.FEATURE) <= {k} AS SELECTED
+FROM {score_cte} s JOIN kinds USING (FEATURE) WHERE kinds.KIND = '{kind}'"""
+
+
+def _univariate_auc_sql() -> str:
+    return f"""WITH {_selection_ctes()},
+counts AS (SELECT FEATURE, x, count(*) FILTER (WHERE TARGET = 1) AS pos, count(*) FILTER (WHERE TARGET = 0) AS neg
+           FROM long GROUP BY FEATURE, x),
+cum AS (SELECT *, sum(pos) OVER (PARTITION BY FEATURE ORDER BY x DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS above
+        FROM counts),
+a AS (SELECT FEATURE, CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN NULL
+                           ELSE sum(neg * (coalesce(above, 0) + pos / 2.0)) / (sum(pos) * sum(neg)) END AS A,
+             sum(x * pos) / nullif(sum(pos), 0) AS m1, sum(x * neg) / nullif(sum(neg), 0) AS m0
+      FROM cum GROUP BY FEATURE),
+auc AS (SELECT FEATURE, CASE WHEN A IS NULL THEN NULL WHEN m1 > m0 THEN A WHEN m1 < m0 THEN 1 - A ELSE 0.5 END AS AUC FROM a)
+SELECT FEATURE, AUC, CAST(row_number() OVER (ORDER BY AUC DESC NULLS LAST, FEATURE) AS INTEGER) AS RANK FROM auc"""
+
+
+def _robust_scale_sql() -> str:
+    stats = ", ".join(
+        f"quantile_cont({f}, 0.5) AS m_{i}, quantile_cont({f}, 0.75) - quantile_cont({f}, 0.25) AS q_{i}"
+        for i, f in enumerate(MODEL_FEATURES)
+    )
+    cols = ", ".join(
+        f"CASE WHEN q_{i} = 0 THEN CAST({f} AS DOUBLE) - m_{i} ELSE (CAST({f} AS DOUBLE) - m_{i}) / q_{i} END AS {f}"
+        for i, f in enumerate(MODEL_FEATURES)
+    )
+    return f"""WITH {CLEAN_EXTRACT_CTE},
+s AS (SELECT {stats} FROM clean)
+SELECT CUSTOMER_ID, COHORT, PREVIOUS_PURCHASE, {cols} FROM clean, s"""
+
+
+def _quantile_decile_sql() -> str:
+    e = "e"
+    cases = " ".join(f"WHEN P > {e}[{i}] AND P <= {e}[{i + 1}] THEN {11 - i}" for i in range(1, 11))
+    return _with(
+        f""", edges AS (SELECT quantile_cont(P, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS e FROM scored)
+SELECT CUSTOMER_ID, COHORT, PREVIOUS_PURCHASE, P,
+       CAST(CASE WHEN P = e[1] THEN 10 {cases} END AS BIGINT) AS DECILE
+FROM scored, edges"""
+    )
+
+
+def _snapshot_coverage_sql(feature_table: str) -> str:
+    parts = "\nUNION ALL ".join(
+        f"""SELECT '{t}' AS SNAPSHOT, a.FP, count(*) AS ANCHORS,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM {t} s WHERE s.address_guid = a.ADDRESS_ID AND s.fiscal_period_name = a.FP)) AS MATCHED
+FROM anchors a GROUP BY a.FP"""
+        for t in ("address_seasonality", "address_promo_history", "address_rfm", "address_shopping_metrics", "address_demographics")
+    )
+    return f"""WITH f AS ({feature_table}),
+anchors AS (SELECT DISTINCT CUSTOMER_ID, ADDRESS_ID, FP FROM f WHERE ADDRESS_ID IS NOT NULL),
+cov AS ({parts})
+SELECT SNAPSHOT, FP, ANCHORS, MATCHED, MATCHED / ANCHORS AS MATCH_RATE FROM cov"""
+
+
+def _validate_forest_sql() -> str:
+    allowed = ", ".join(f"'{f.lower()}'" for f in MODEL_FEATURES)
+    return f"""WITH RECURSIVE edges AS (
+    SELECT tree, node AS parent, left_child AS child FROM forest_nodes WHERE left_child <> -1
+    UNION ALL SELECT tree, node, right_child FROM forest_nodes WHERE left_child <> -1 AND right_child <> -1
+),
+walk AS (
+    SELECT tree, node, 0 AS depth FROM forest_nodes WHERE node = 0
+    UNION ALL
+    SELECT e.tree, e.child, w.depth + 1 FROM walk w JOIN edges e ON e.tree = w.tree AND e.parent = w.node
+    WHERE w.depth < 1000
+),
+per AS (
+    SELECT tree, count(*) AS NODES, count(*) FILTER (WHERE left_child = -1) AS LEAVES,
+           count(*) FILTER (WHERE node = 0) AS roots,
+           count(*) FILTER (WHERE left_child <> -1 AND (feature IS NULL OR lower(feature) NOT IN ({allowed})
+                                                        OR threshold IS NULL OR right_child = -1)) AS bad_splits,
+           count(*) FILTER (WHERE left_child = -1 AND (weight0 IS NULL OR weight1 IS NULL OR weight0 < 0 OR weight1 < 0
+                                                       OR NOT weight0 + weight1 > 0)) AS bad_leaves
+    FROM forest_nodes GROUP BY tree
+),
+missing AS (
+    SELECT e.tree, count(*) AS n FROM edges e
+    WHERE NOT EXISTS (SELECT 1 FROM forest_nodes f WHERE f.tree = e.tree AND f.node = e.child) GROUP BY e.tree
+),
+parents AS (
+    SELECT f.tree, count(*) FILTER (WHERE coalesce(p.n, 0) <> 1) AS bad
+    FROM forest_nodes f LEFT JOIN (SELECT tree, child, count(*) AS n FROM edges GROUP BY tree, child) p
+      ON p.tree = f.tree AND p.child = f.node
+    WHERE f.node <> 0 GROUP BY f.tree
+),
+depths AS (SELECT tree, max(depth) AS d FROM walk GROUP BY tree)
+SELECT p.tree AS TREE, p.NODES, p.LEAVES, CAST(coalesce(d.d, 0) AS INTEGER) AS DEPTH,
+       p.roots >= 1 AND p.bad_splits = 0 AND p.bad_leaves = 0 AND coalesce(m.n, 0) = 0 AND coalesce(q.bad, 0) = 0 AS VALID
+FROM per p LEFT JOIN missing m USING (tree) LEFT JOIN parents q USING (tree) LEFT JOIN depths d USING (tree)"""
+
+
+def more_reference_sql(feature_table: str) -> dict[str, str]:
+    """Statements for profiling, selection, coverage and model-table jobs."""
+    return {
+        "describe_columns": _describe_sql(),
+        "histogram": _histogram_sql(),
+        "corr_matrix": _corr_sql(),
+        "target_correlation": _target_corr_sql(),
+        "feature_drift_by_cohort": _drift_sql(),
+        "column_kinds": _column_kinds_sql(),
+        "chi2_select": _select_sql("chi", "CHI2", "Categorical", 5),
+        "anova_select": _select_sql("anova", "F", "Continuous", 6),
+        "univariate_auc": _univariate_auc_sql(),
+        "robust_scale": _robust_scale_sql(),
+        "quantile_decile": _quantile_decile_sql(),
+        "snapshot_coverage": _snapshot_coverage_sql(feature_table),
+        "validate_forest_model": _validate_forest_sql(),
+    }
