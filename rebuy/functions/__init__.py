@@ -9,6 +9,7 @@ from rebuy.functions.cleaning import (
     replace_sentinel,
     resolve_columns,
     select_features,
+    union_cohorts,
 )
 from rebuy.functions.columns import (
     decode_flags,
@@ -32,4 +33,5 @@ __all__ = [
     "replace_sentinel",
     "resolve_columns",
     "select_features",
+    "union_cohorts",
 ]

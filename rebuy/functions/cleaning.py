@@ -151,3 +151,25 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns by ``mapping``; keys that are absent are ignored."""
     present = {k: v for k, v in mapping.items() if k in df.columns}
     return df.withColumnsRenamed(present) if present else df
+
+
+def union_cohorts(
+    frames: Sequence[DataFrame], mapping: Mapping[str, str] | None = None, tags: Sequence[str] | None = None, tag_col: str = "COHORT"
+) -> DataFrame:
+    """Stack cohort extracts by column name, keeping duplicates.
+
+    Each frame is first renamed with ``mapping`` (absent keys ignored); columns
+    missing from some frames become NULL. ``tags`` adds a cohort label per frame.
+    """
+    if not frames:
+        raise ValueError("no frames to stack")
+    prepared = []
+    for i, df in enumerate(frames):
+        df = rename_columns(df, mapping or {})
+        if tags is not None:
+            df = df.withColumn(tag_col, F.lit(tags[i]))
+        prepared.append(df)
+    out = prepared[0]
+    for df in prepared[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

@@ -10,13 +10,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rebuy.constants import DEFAULT_AS_OF, HORIZON_DAYS
 from rebuy.operators import features as ft
 from rebuy.sources.sinks import materialize
-from rebuy.sources.store import output_path, run_path
+from rebuy.sources.store import output_path
 from rebuy.sources.tables import read_source
 
 log = logging.getLogger(__name__)
@@ -178,8 +178,9 @@ def validate_transactions(
 
     Rules, in order: booked after ``as_of``; format not 1; gross sales NULL;
     type code not exactly S or M; no link to a known customer. The link check
-    is a left join to the distinct linked ids (a left-semi existence test that
-    keeps every sales row, repeats included).
+    is a left join to the distinct linked ids (an existence test that keeps
+    every sales row, repeats included). One pass: the per-rule counts are
+    observed while the failing rows are written.
     """
     as_of = _as_date(as_of)
     tables = load_sources(spark, source_dir, SALES_TABLES)
@@ -196,9 +197,12 @@ def validate_transactions(
         .when(F.col("_linked").isNull(), "unlinked")
         .otherwise("ok"),
     ).drop("_linked")
-    stored = materialize(checked, run_path(spark, "transaction_checks"))
-    failures = stored.filter(F.col("REASON") != "ok")
-    failures.write.mode("overwrite").parquet(quarantine or output_path(spark, "transactions_quarantine"))
-    counts = stored.groupBy("REASON").agg(F.count(F.lit(1)).alias("ROWS"))
-    log.info("transaction checks: %s", {r["REASON"]: r["ROWS"] for r in counts.collect()})
-    return counts
+    counts = Observation("transaction_checks")
+    observed = checked.observe(counts, *[F.count_if(F.col("REASON") == r).alias(r) for r in TRANSACTION_CHECKS])
+    observed.filter(F.col("REASON") != "ok").write.mode("overwrite").parquet(
+        quarantine or output_path(spark, "transactions_quarantine")
+    )
+    found = counts.get
+    log.info("transaction checks: %s", found)
+    rows = [(r, int(found[r])) for r in TRANSACTION_CHECKS if found.get(r)]
+    return spark.createDataFrame(rows, "REASON string, ROWS long")

@@ -302,6 +302,7 @@ WHERE rn = 1"""
     q["stream_score_extract"] = q["score_cohort_extract"]
     q["refresh_features_incremental"] = feature_table
     q.update(more_reference_sql(feature_table))
+    q["build_training_rows"] = (_SQL_DIR / "training_rows.sql").read_text()
     q["null_profile"] = _null_profile_sql()
     q["score_customers"] = _score_customers_sql(feature_table)
     return {k: v for k, v in q.items() if v}

@@ -211,3 +211,13 @@ def test_forest_scoring_paths_agree(spark):
     expr = [r[0] for r in df.select(model.probability(df)).collect()]
     arrow = [r[0] for r in df.select(model.probability(df, max_expression_nodes=0)).collect()]
     assert expr == arrow == [(16 / 64 + 24 / 64) / 2, (16 / 64 + 56 / 64) / 2, (48 / 64 + 24 / 64) / 2]
+
+
+def test_union_cohorts_keeps_duplicates(spark):
+    from rebuy.functions.cleaning import union_cohorts
+
+    a = spark.createDataFrame([(1, 2.0), (1, 2.0)], "customer_id long, Sales_6M double")
+    b = spark.createDataFrame([(3, 4)], "CUSTOMER_ID long, FREQUENCY_6M long")
+    out = union_cohorts([a, b], {"Sales_6M": "SALES_6M", "customer_id": "CUSTOMER_ID"}, ["2021-03", "2021-04"])
+    rows = sorted(out.select("CUSTOMER_ID", "SALES_6M", "FREQUENCY_6M", "COHORT").collect())
+    assert [tuple(r) for r in rows] == [(1, 2.0, None, "2021-03"), (1, 2.0, None, "2021-03"), (3, None, 4, "2021-04")]
