@@ -138,3 +138,27 @@ def cross_validate(
         for i, s in pool.map(run, tasks):
             scores[i].append(s)
     return [sum(v) / len(v) for _, v in sorted(scores.items())]
+
+
+def staged_recall(model, held: DataFrame, rounds: Sequence[int], label: str = "TARGET") -> dict[int, float]:
+    """Class-1 recall of the first ``r`` boosting rounds, for each ``r``, in one pass over ``held``.
+
+    Boosting builds trees in order and, without subsampling, the first ``r``
+    trees of a longer fit are exactly an ``r``-round fit. The margin of the
+    first ``r`` trees is the weighted sum of their predictions; class 1 when
+    it is positive (probability above 0.5).
+    """
+    df = assemble(held)
+    trees = model.trees
+    for i, tree in enumerate(trees):
+        df = tree.copy().setFeaturesCol(_VEC).setPredictionCol(f"_t{i}").transform(df)
+    weights = model.treeWeights
+    y = F.col(label) == 1
+    aggs = [F.count_if(y).alias("_pos")]
+    for r in rounds:
+        margin = F.lit(0.0)
+        for i in range(min(r, len(trees))):
+            margin = margin + F.col(f"_t{i}") * F.lit(float(weights[i]))
+        aggs.append(F.count_if(y & (margin > 0)).alias(f"_tp{r}"))
+    row = df.agg(*aggs).first()
+    return {r: (row[f"_tp{r}"] / row["_pos"] if row["_pos"] else 0.0) for r in rounds}

@@ -167,18 +167,36 @@ def random_search(spark: SparkSession, source_dir: str, n_iter: int = 3, folds:
 
 
 def grid_search(spark: SparkSession, source_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
-    """Exhaustive 5-fold grid search of the boosted-trees rival over depth and rounds, scored by class-1 recall."""
+    """Exhaustive 5-fold grid search of the boosted-trees rival over depth and rounds, scored by class-1 recall.
+
+    One fit per (depth, fold) with the largest round count; the smaller
+    round counts are its leading trees, scored in the same pass.
+    """
     _, train = _training_folds(spark, source_dir, folds, seed)
     train = train.persist()
-    settings = [{"depth": d, "rounds": r} for d, r in BOOSTED_GRID]
+    depths = sorted({d for d, _ in BOOSTED_GRID})
+    rounds = sorted({r for _, r in BOOSTED_GRID})
 
-    def fit_score(tr: DataFrame, held: DataFrame, s: dict) -> float:
-        m = md.fit_boosted_trees(tr, FEATURES, "TARGET", s["depth"], s["rounds"])
-        return md.recall_class1(md.class1_probability(m, md.assemble(held)))
+    def fit_score(tr: DataFrame, held: DataFrame, s: dict) -> dict[int, float]:
+        m = md.fit_boosted_trees(tr, FEATURES, "TARGET", s["depth"], max(rounds))
+        return md.staged_recall(m, held, rounds)
+
+    tasks = [(d, f) for d in depths for f in range(folds)]
+
+    def run(task):
+        d, f = task
+        return d, fit_score(train.filter(F.col("FOLD") != f), train.filter(F.col("FOLD") == f), {"depth": d})
+
+    from concurrent.futures import ThreadPoolExecutor
 
-    means = md.cross_validate(train, settings, fit_score, folds)
+    per_setting: dict[tuple[int, int], list[float]] = {}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for d, recalls in pool.map(run, tasks):
+            for r, v in recalls.items():
+                per_setting.setdefault((d, r), []).append(v)
     table = spark.createDataFrame(
-        [(s["depth"], s["rounds"], float(v)) for s, v in zip(settings, means)], "MAX_DEPTH int, ROUNDS int, MEAN_RECALL double"
+        [(d, r, float(sum(v) / len(v))) for (d, r), v in sorted(per_setting.items())],
+        "MAX_DEPTH int, ROUNDS int, MEAN_RECALL double",
     )
     ranked = table.withColumn(
         "RANK", F.row_number().over(Window.orderBy(F.col("MEAN_RECALL").desc(), "MAX_DEPTH", "ROUNDS")).cast("int")
