@@ -86,7 +86,11 @@ def fit_boosted_trees(
 def forest_importance(
     df: DataFrame, features: Sequence[str] = MODEL_FEATURES, label: str = "TARGET", trees: int = 30, seed: int = 0
 ) -> list[float]:
-    """Gini importance from a random forest grown as deep as MLlib allows (per-tree normalised, averaged)."""
+    """Gini importance from a random forest grown as deep as MLlib allows (per-tree normalised, averaged).
+
+    256 bins keep candidate thresholds close to the exact split points of an
+    unbinned forest.
+    """
     rf = RandomForestClassifier(
         featuresCol=_VEC,
         labelCol=label,
@@ -95,7 +99,7 @@ def forest_importance(
         maxDepth=30,
         featureSubsetStrategy="sqrt",
         seed=seed,
-        maxBins=64,
+        maxBins=256,
         minInstancesPerNode=1,
     )
     model = rf.fit(assemble(df, features))
