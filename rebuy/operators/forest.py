@@ -234,10 +234,14 @@ class ForestModel:
     def _arrow_probability(self, spark: SparkSession, cols: Sequence[Column]) -> Column:
         shipped = spark.sparkContext.broadcast(self.to_pandas())
         features = self.features
+        built: dict = {}
 
         @F.pandas_udf(T.DoubleType())
         def forest_score(*series: pd.Series) -> pd.Series:
-            model = ForestModel.from_pandas(shipped.value, features)
+            # Built once per task from the broadcast node table, reused for every batch.
+            model = built.get("model")
+            if model is None:
+                model = built["model"] = ForestModel.from_pandas(shipped.value, features)
             X = np.column_stack([s.to_numpy(dtype="float64", na_value=np.nan) for s in series])
             return pd.Series(model.predict_numpy(X))
 

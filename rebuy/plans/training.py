@@ -242,11 +242,15 @@ def _fold_log_loss(rows: DataFrame, models: list[ForestModel], n_settings: int,
     cols = [F.col(f"`{c}`").cast("double") for c in FEATURES]
     shipped = rows.sparkSession.sparkContext.broadcast([m.to_pandas() for m in models])
 
+    built: dict = {}
+
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def held_out(*cs: pd.Series) -> pd.Series:
         fold = cs[0].to_numpy(dtype="int64")
         X = np.column_stack([c.to_numpy(dtype="float64") for c in cs[1:]])
-        forests = [ForestModel.from_pandas(t, FEATURES) for t in shipped.value]
+        forests = built.get("forests")
+        if forests is None:
+            forests = built["forests"] = [ForestModel.from_pandas(t, FEATURES) for t in shipped.value]
         out = np.zeros((len(fold), n_settings))
         for s in range(n_settings):
             for f in range(folds):
