@@ -108,3 +108,29 @@ def top_customers_by_score(spark: SparkSession, source_dir: str, k: int = 100) -
     s = scored_extract(spark, source_dir).select(*IDS, "P")
     top = ev.rank_by_score(s, "P", list(IDS), k)
     return top.select("RANK", *IDS, "P")
+
+
+def backtest_forest_by_month(spark: SparkSession, source_dir: str, as_of: str = "2021-09-30") -> DataFrame:
+    """Back-test the frozen forest on point-in-time rows built from raw sales.
+
+    Every qualifying purchase day with full follow-up becomes a labelled row
+    (features as of that day, label looking strictly after it); rows are
+    cleaned and scored like the nightly job. Per anchor month: rows, observed
+    repurchase rate, mean score, and AUC with ties counting one half. A drop
+    in AUC or a gap between rate and mean score flags drift of the model
+    against the current feature pipeline.
+    """
+    from rebuy.plans.features import build_training_table, load_sources
+
+    model = load_forest(spark, source_dir)
+    rows = build_training_table(load_sources(spark, source_dir), as_of)
+    scored = predict_class(preprocess(rows), model).withColumn(
+        "ANCHOR_MONTH", F.date_format("PREVIOUS_PURCHASE", "yyyy-MM")
+    )
+    summary = scored.groupBy("ANCHOR_MONTH").agg(
+        F.count(F.lit(1)).alias("ROWS"),
+        F.avg(F.col("TARGET").cast("double")).alias("REPURCHASE_RATE"),
+        F.avg("P").alias("MEAN_P"),
+    )
+    auc = ev.roc_auc(scored, by="ANCHOR_MONTH").filter(F.col("ANCHOR_MONTH") != "ALL").select("ANCHOR_MONTH", "AUC")
+    return summary.join(auc, "ANCHOR_MONTH", "left").select("ANCHOR_MONTH", "ROWS", "REPURCHASE_RATE", "MEAN_P", "AUC")
