@@ -166,3 +166,16 @@ def staged_recall(model, held: DataFrame, rounds: Sequence[int], label: str = "T
         aggs.append(F.count_if(y & (margin > 0)).alias(f"_tp{r}"))
     row = df.agg(*aggs).first()
     return {r: (row[f"_tp{r}"] / row["_pos"] if row["_pos"] else 0.0) for r in rounds}
+
+
+def logistic_probability(model, features: Sequence[str] = MODEL_FEATURES) -> F.Column:
+    """P(class 1) of a fitted binary logistic model as a column expression.
+
+    sigmoid(intercept + sum of coefficient x feature), built from the fitted
+    numbers: no model object travels with the tasks and the expression stays
+    in generated code.
+    """
+    margin = F.lit(float(model.intercept))
+    for name, w in zip(features, model.coefficients.toArray()):
+        margin = margin + F.col(f"`{name}`").cast("double") * F.lit(float(w))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))

@@ -112,7 +112,7 @@ def fit_logistic(spark: SparkSession, source_dir: str, C: float = 1.0) -> DataFr
     rows = split_rows(spark, source_dir)
     scaled = _scaled(rows, rows.filter(~F.col("IS_TEST")), (*IDS, "IS_TEST", "TARGET"))
     model = md.fit_logistic(scaled.filter(~F.col("IS_TEST")), FEATURES, "TARGET", C)
-    return md.class1_probability(model, md.assemble(scaled)).select(*IDS, "IS_TEST", "P")
+    return scaled.select(*IDS, "IS_TEST", md.logistic_probability(model, FEATURES).alias("P"))
 
 
 def fit_boosted_trees(spark: SparkSession, source_dir: str, max_depth: int = 5, rounds: int = 100) -> DataFrame:
@@ -150,7 +150,7 @@ def random_search(spark: SparkSession, source_dir: str, n_iter: int = 3, folds:
 
     def fit_score(tr: DataFrame, held: DataFrame, s: dict) -> float:
         m = md.fit_logistic(tr, FEATURES, "TARGET", s["C"], (s["w0"], 1.0 - s["w0"]))
-        return md.f1_class1(md.class1_probability(m, md.assemble(held)))
+        return md.f1_class1(held.select("TARGET", md.logistic_probability(m, FEATURES).alias("P")))
 
     means = md.cross_validate(scaled, settings, fit_score, folds)
     table = spark.createDataFrame(
@@ -350,10 +350,9 @@ def compare_models_out_of_time(
     keep = ("TARGET",)
     scaler = sel.robust_scaler(train, FEATURES)
     logit = md.fit_logistic(sel.robust_scale(train, FEATURES, scaler, keep=keep), FEATURES, "TARGET", 1.0)
+    scaled_valid = sel.robust_scale(valid, FEATURES, scaler, keep=keep)
     parts.append(
-        md.class1_probability(logit, md.assemble(sel.robust_scale(valid, FEATURES, scaler, keep=keep)))
-        .select("TARGET", "P")
-        .withColumn("MODEL", F.lit("logistic"))
+        scaled_valid.select("TARGET", md.logistic_probability(logit, FEATURES).alias("P")).withColumn("MODEL", F.lit("logistic"))
     )
     gbt = md.fit_boosted_trees(train, FEATURES, "TARGET", 5, 100)
     parts.append(md.class1_probability(gbt, md.assemble(valid)).select("TARGET", "P").withColumn("MODEL", F.lit("boosted")))

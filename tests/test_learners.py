@@ -99,3 +99,14 @@ def test_rivals_learn(planted):
 def test_search_space_draws_are_distinct():
     drawn = draw_settings(EXTRA_TREES_SPACE, 10, 42)
     assert len({tuple(sorted(d.as_dict().items(), key=str)) for d in drawn}) == 10
+
+
+def test_logistic_scores_after_an_observation(spark, planted):
+    # An observation made earlier in the session must not break scoring of a fitted logistic model.
+    from pyspark.sql import Observation
+
+    seen = Observation("rows")
+    planted.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    model = md.fit_logistic(planted, FEATURES, "TARGET", 1.0)
+    scored = planted.select("TARGET", md.logistic_probability(model, FEATURES).alias("P"))
+    assert ev.roc_auc(scored, by=None).first()["AUC"] > 0.5
