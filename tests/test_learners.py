@@ -10,6 +10,7 @@ import math
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,8 +34,6 @@ def planted(spark):
     signal = (cols["FREQUENCY_6M"] >= 6) ^ (cols["PH_PFREQ90D"] >= 9)
     flip = (np.arange(n) * 2654435761 % 97) < 10
     cols["TARGET"] = (signal ^ flip).astype(int)
-    import pandas as pd
-
     return spark.createDataFrame(pd.DataFrame(cols)).withColumn("TARGET", F.col("TARGET").cast("int")).persist()
 
 
@@ -110,3 +109,28 @@ def test_logistic_scores_after_an_observation(spark, planted):
     model = md.fit_logistic(planted, FEATURES, "TARGET", 1.0)
     scored = planted.select("TARGET", md.logistic_probability(model, FEATURES).alias("P"))
     assert ev.roc_auc(scored, by=None).first()["AUC"] > 0.5
+
+
+def test_logistic_is_the_penalised_optimum(planted):
+    # Newton's method on C * sum(log loss) + 1/2 |w|^2 (intercept not penalised) gives the same probabilities.
+    C = 1.0
+    pdf = planted.select(*FEATURES, "TARGET").toPandas()
+    X = pdf[FEATURES].to_numpy(float)
+    X = (X - X.mean(axis=0)) / X.std(axis=0)
+    y = pdf["TARGET"].to_numpy(float)
+    scaled = planted.sparkSession.createDataFrame(
+        pd.DataFrame(np.column_stack([X, y]), columns=[*FEATURES, "TARGET"])
+    ).withColumn("TARGET", F.col("TARGET").cast("int"))
+    model = md.fit_logistic(scaled, FEATURES, "TARGET", C)
+    got = np.array([r["P"] for r in scaled.select(md.logistic_probability(model, FEATURES).alias("P")).collect()])
+    A = np.column_stack([np.ones(len(y)), X])
+    beta = np.zeros(A.shape[1])
+    penalty = np.eye(A.shape[1])
+    penalty[0, 0] = 0.0
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-A @ beta))
+        grad = C * A.T @ (p - y) + penalty @ beta
+        hess = C * (A.T * (p * (1 - p))) @ A + penalty
+        beta -= np.linalg.solve(hess, grad)
+    want = 1 / (1 + np.exp(-A @ beta))
+    assert np.max(np.abs(got - want)) < 1e-4
