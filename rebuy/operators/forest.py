@@ -249,18 +249,29 @@ class ForestModel:
 
     # ------------------------------------------------------------- persistence
     def save(self, spark: SparkSession, path: str) -> None:
-        """Node table plus metadata (feature order, decile edges, parameters) under ``path``."""
-        self.to_table(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/nodes")
+        """Store node table plus metadata (feature order, decile edges, parameters) as a new version of ``path``."""
+        from rebuy.sources.versioned import VersionedTable
+
         meta = {"features": list(self.features), "edges": list(self.edges), "params": self.params}
-        spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.mode("overwrite").json(
-            f"{path}/metadata"
-        )
+
+        def write(target: str) -> None:
+            self.to_table(spark).coalesce(1).write.mode("errorifexists").parquet(f"{target}/nodes")
+            spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.mode("errorifexists").json(
+                f"{target}/metadata"
+            )
+
+        VersionedTable(spark, path).commit(None, "model", writer=write)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ForestModel":
-        """Reload a saved forest; a missing path raises."""
-        meta = json.loads(spark.read.json(f"{path}/metadata").first()["metadata"])
-        nodes = spark.read.parquet(f"{path}/nodes")
+        """Reload the current version of a saved forest; a missing model raises."""
+        from rebuy.sources.versioned import VersionedTable
+
+        target = VersionedTable(spark, path).current_path()
+        if target is None:
+            raise FileNotFoundError(f"no model saved at {path}")
+        meta = json.loads(spark.read.json(f"{target}/metadata").first()["metadata"])
+        nodes = spark.read.parquet(f"{target}/nodes")
         return cls.from_table(nodes, meta["features"], edges=tuple(meta["edges"]), params=meta.get("params", {}))
 
 

@@ -18,6 +18,7 @@ from rebuy.operators import features as ft
 from rebuy.sources.sinks import materialize
 from rebuy.sources.store import output_path
 from rebuy.sources.tables import read_source
+from rebuy.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -88,9 +89,7 @@ def build_training_rows(
     table = build_training_table(load_sources(spark, source_dir), as_of, horizon_days)
     path = output or output_path(spark, "training_rows")
     stored = materialize(
-        table.withColumn("ANCHOR_MONTH", F.date_format("PREVIOUS_PURCHASE", "yyyy-MM")),
-        path,
-        partition_by=["ANCHOR_MONTH"],
+        table.withColumn("ANCHOR_MONTH", F.date_format("PREVIOUS_PURCHASE", "yyyy-MM")), path, partition_by=["ANCHOR_MONTH"]
     )
     return stored.select(*ft.FEATURE_COLUMNS, "TARGET")
 
@@ -199,8 +198,8 @@ def validate_transactions(
     ).drop("_linked")
     counts = Observation("transaction_checks")
     observed = checked.observe(counts, *[F.count_if(F.col("REASON") == r).alias(r) for r in TRANSACTION_CHECKS])
-    observed.filter(F.col("REASON") != "ok").write.mode("overwrite").parquet(
-        quarantine or output_path(spark, "transactions_quarantine")
+    VersionedTable(spark, quarantine or output_path(spark, "transactions_quarantine")).commit(
+        observed.filter(F.col("REASON") != "ok"), "replace", read_back=False
     )
     found = counts.get
     log.info("transaction checks: %s", found)

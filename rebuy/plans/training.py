@@ -29,6 +29,7 @@ from rebuy.operators.sampling import stratified_folds, train_test_split
 from rebuy.plans.extract import labelled, read_extract
 from rebuy.sources.sinks import materialize
 from rebuy.sources.store import output_path, run_path
+from rebuy.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -131,6 +132,11 @@ def forest_screen(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- search
+def save_mllib(spark: SparkSession, model, path: str) -> None:
+    """Store an MLlib model as a new version of ``path`` (earlier versions are kept)."""
+    VersionedTable(spark, path).commit(None, "model", writer=lambda target: model.write().save(target))
+
+
 LOGISTIC_SPACE = [(c, w / 100) for c in (0.01, 1.0) for w in range(5, 100, 10)]
 BOOSTED_GRID = [(d, r) for d in (5, 10, 15) for r in (100, 110, 120, 130, 140)]
 
@@ -161,7 +167,7 @@ def random_search(spark: SparkSession, source_dir: str, n_iter: int = 3, folds:
     )
     best = ranked.filter(F.col("RANK") == 1).first()
     model = md.fit_logistic(scaled, FEATURES, "TARGET", best["C"], (best["CLASS0_WEIGHT"], 1.0 - best["CLASS0_WEIGHT"]))
-    model.write().overwrite().save(output_path(spark, "models/logistic_search_best"))
+    save_mllib(spark, model, output_path(spark, "models/logistic_search_best"))
     scaled.unpersist()
     return ranked
 
@@ -203,7 +209,7 @@ def grid_search(spark: SparkSession, source_dir: str, folds: int = 5, seed: int
     )
     best = ranked.filter(F.col("RANK") == 1).first()
     model = md.fit_boosted_trees(train, FEATURES, "TARGET", best["MAX_DEPTH"], best["ROUNDS"])
-    model.write().overwrite().save(output_path(spark, "models/boosted_search_best"))
+    save_mllib(spark, model, output_path(spark, "models/boosted_search_best"))
     train.unpersist()
     return ranked
 

@@ -1,6 +1,6 @@
 """Reading source tables and user SQL, and writing sinks."""
 
-from rebuy.sources.sinks import materialize, write_csv, write_scores
+from rebuy.sources.sinks import materialize, read_scores, write_csv, write_scores
 from rebuy.sources.store import output_path, shared_dir
 from rebuy.sources.tables import read_query, read_source, read_table, register_sources
 
@@ -8,6 +8,7 @@ __all__ = [
     "materialize",
     "output_path",
     "read_query",
+    "read_scores",
     "read_source",
     "read_table",
     "register_sources",

@@ -8,28 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebuy.constants import SCORE_COLUMNS
+from rebuy.sources.versioned import VersionedTable
 
-# User-facing write modes mapped to Spark save modes.
-_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
+# Write modes of the scores table.
+_MODES = ("append", "replace", "fail")
 
 
 def materialize(
     df: DataFrame,
     path: str,
-    mode: str = "overwrite",
     partition_by: Sequence[str] | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """``CREATE OR REPLACE TABLE ... AS``: write ``df`` and return the stored table.
+    """``CREATE OR REPLACE TABLE ... AS``: store ``df`` as the new version of ``path`` and return it.
 
-    Returning the re-read table cuts the lineage, so later consumers do not
-    recompute the plan and a lost executor only costs a re-read.
+    The new version goes to a fresh folder and becomes current once logged,
+    so nothing is deleted. Returning the stored table cuts the lineage: later
+    consumers do not recompute the plan, and a lost executor costs a re-read.
     """
-    writer = df.write.mode(mode).format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    return VersionedTable(df.sparkSession, path, fmt).commit(df, "replace", partition_by=partition_by)
 
 
 def format_scores(df: DataFrame) -> DataFrame:
@@ -45,15 +42,27 @@ def format_scores(df: DataFrame) -> DataFrame:
 def write_scores(df: DataFrame, path: str, if_exists: str = "append") -> None:
     """Write scores with the fixed four-column schema.
 
-    ``append`` (the default) adds rows on every run, so a rerun duplicates
-    them; ``replace`` overwrites and is the repeatable mode; ``fail`` refuses
-    to touch an existing table.
+    ``append`` (the default) adds a part on every run, so a rerun duplicates
+    rows; ``replace`` starts a new current table and is the repeatable mode;
+    ``fail`` refuses to touch an existing table. Read the table with
+    ``read_scores``.
     """
     if if_exists not in _MODES:
         raise ValueError(f"if_exists must be one of {sorted(_MODES)}, got {if_exists!r}")
-    format_scores(df).select(*SCORE_COLUMNS).write.mode(_MODES[if_exists]).parquet(path)
+    table = VersionedTable(df.sparkSession, path)
+    if if_exists == "fail" and table.head() is not None:
+        raise FileExistsError(f"scores table {path} already exists")
+    marker = "replace" if if_exists in ("replace", "fail") else "append"
+    table.commit(format_scores(df).select(*SCORE_COLUMNS), marker, read_back=False)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV with a header line and no index column, one file per partition."""
-    df.write.mode(mode).option("header", True).csv(path)
+def read_scores(spark, path: str) -> DataFrame | None:
+    """The current scores table: the parts appended since the last replace."""
+    return VersionedTable(spark, path).read_all()
+
+
+def write_csv(df: DataFrame, path: str) -> str:
+    """CSV with a header line and no index column, one file per partition; returns the folder written."""
+    table = VersionedTable(df.sparkSession, path, "csv")
+    table.commit(df, "replace", options={"header": "true"}, read_back=False)
+    return table.current_path()

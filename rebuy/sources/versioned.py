@@ -1,15 +1,19 @@
 """Tables replaced by writing a new version and then logging it.
 
-A job writes its full new state to ``<path>/v=<n>`` and only afterwards
-appends one row to ``<path>/_log``. Readers take the highest logged version,
-so a job stopped mid-write leaves the previous state visible, and rerunning
-it rewrites the same version. The log row also carries the job's progress
-marker (a micro-batch id or the last processed load time), which is how
-restarts resume and how replayed micro-batches are recognised.
+A job writes its full new state to a fresh, uniquely named folder
+``<path>/v-<n>-<id>`` and only afterwards appends one row to ``<path>/_log``.
+Readers take the highest logged version. Nothing is ever overwritten or
+deleted: a job stopped mid-write leaves an unlogged folder that no reader
+sees, and the previous state stays visible. The log row also carries the
+job's progress marker (a micro-batch id or the last processed load time),
+which is how restarts resume and how replayed micro-batches are recognised.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +23,17 @@ LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("marker", T.StringType()),
+        T.StructField("folder", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.fmt = fmt
 
     def _log(self) -> DataFrame | None:
         try:
@@ -46,22 +52,58 @@ class VersionedTable:
         log = self._log()
         return set() if log is None else {r["marker"] for r in log.select("marker").collect()}
 
+    def _folder(self, row: Row) -> str:
+        return f"{self.path}/{row['folder'] or 'v-' + str(row['version'])}"
+
+    def current_path(self) -> str | None:
+        head = self.head()
+        return None if head is None else self._folder(head)
+
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
         """The current version, or None when nothing is committed yet."""
-        head = self.head()
-        if head is None:
+        target = self.current_path()
+        if target is None:
             return None
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{self.path}/v={head['version']}")
+        reader = self.spark.read.format(self.fmt)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load(target)
 
-    def commit(self, df: DataFrame, marker: str) -> DataFrame:
-        """Write ``df`` as the next version, then log it; returns the stored version."""
+    def read_all(self) -> DataFrame | None:
+        """Parts committed since the last ``replace`` marker, stacked (tables that grow by appends)."""
+        log = self._log()
+        if log is None:
+            return None
+        rows = sorted(log.collect(), key=lambda r: r["version"])
+        last_replace = max((r["version"] for r in rows if r["marker"] == "replace"), default=0)
+        folders = [self._folder(r) for r in rows if r["version"] >= last_replace]
+        return self.spark.read.format(self.fmt).load(folders) if folders else None
+
+    def commit(
+        self,
+        df: DataFrame | None,
+        marker: str,
+        partition_by: Sequence[str] | None = None,
+        options: dict | None = None,
+        writer: Callable[[str], None] | None = None,
+        read_back: bool = True,
+    ) -> DataFrame | None:
+        """Write the next version to a fresh folder, then log it; returns the stored version."""
         head = self.head()
         version = 1 if head is None else head["version"] + 1
-        target = f"{self.path}/v={version}"
-        df.write.mode("overwrite").parquet(target)
-        entry = self.spark.createDataFrame([(version, marker)], "version long, marker string").withColumn(
-            "committed_at", F.current_timestamp()
+        folder = f"v-{version}-{uuid.uuid4().hex[:12]}"
+        target = f"{self.path}/{folder}"
+        if writer is not None:
+            writer(target)
+        else:
+            w = df.write.mode("errorifexists").format(self.fmt).options(**(options or {}))
+            if partition_by:
+                w = w.partitionBy(*partition_by)
+            w.save(target)
+        entry = self.spark.createDataFrame([(version, marker, folder)], "version long, marker string, folder string")
+        entry.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/_log"
         )
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
-        return self.spark.read.parquet(target)
+        if not read_back or df is None:
+            return None
+        return self.spark.read.format(self.fmt).load(target)

@@ -136,16 +136,23 @@ def stream_score_extract(
 ) -> DataFrame:
     """Score feature rows as they arrive and append them to the scores table exactly once.
 
-    Each micro-batch overwrites its own ``batch=<id>`` folder, so a replayed
-    batch rewrites the same rows instead of appending them again.
+    Each micro-batch is committed as one logged part under its batch id; a
+    batch replayed after a restart finds its id in the log and is skipped.
     """
     table, checkpoint = _locations(spark, "scores", source_dir, table, checkpoint)
     model = load_forest(spark, source_dir)
     rows = table_stream(spark, source_dir, "cohort_extract", read_source(spark, source_dir, "cohort_extract").schema)
     scored = scores_table(score_rows(rows, model))
 
+    target = VersionedTable(spark, table)
+
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        if str(batch_id) in target.markers():
+            return
+        target.commit(batch, str(batch_id), read_back=False)
 
     _run(scored, append, checkpoint)
-    return spark.read.parquet(table).select("CUSTOMER_ID", "PREVIOUS_PURCHASE", "DECILE", "P")
+    parts = target.read_all()
+    if parts is None:
+        return spark.createDataFrame([], "CUSTOMER_ID long, PREVIOUS_PURCHASE timestamp_ntz, DECILE long, P double")
+    return parts.select("CUSTOMER_ID", "PREVIOUS_PURCHASE", "DECILE", "P")
