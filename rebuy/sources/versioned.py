@@ -53,7 +53,8 @@ class VersionedTable:
         return set() if log is None else {r["marker"] for r in log.select("marker").collect()}
 
     def _folder(self, row: Row) -> str:
-        return f"{self.path}/{row['folder'] or 'v-' + str(row['version'])}"
+        # Log rows without a folder name come from tables written before versions had unique folders.
+        return f"{self.path}/{row['folder'] or 'v=' + str(row['version'])}"
 
     def current_path(self) -> str | None:
         head = self.head()

@@ -35,11 +35,9 @@ def source_key(source_dir: str) -> str:
 
 
 def _locations(spark: SparkSession, name: str, source_dir: str, table: str | None, checkpoint: str | None):
-    key = source_key(source_dir)
-    return (
-        table or output_path(spark, f"streams/{name}-{key}"),
-        checkpoint or output_path(spark, f"streams/_checkpoints/{name}-{key}"),
-    )
+    # A table and its stream checkpoint live side by side, so they always describe the same progress.
+    base = output_path(spark, f"streaming/{name}/{source_key(source_dir)}")
+    return table or f"{base}/table", checkpoint or f"{base}/_checkpoint"
 
 
 def sales_stream(spark: SparkSession, source_dir: str, table: str = "transactions") -> DataFrame:
