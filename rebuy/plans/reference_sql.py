@@ -591,6 +591,49 @@ SELECT p.tree AS TREE, p.NODES, p.LEAVES, CAST(coalesce(d.d, 0) AS INTEGER) AS D
 FROM per p LEFT JOIN missing m USING (tree) LEFT JOIN parents q USING (tree) LEFT JOIN depths d USING (tree)"""
 
 
+def _tree_importance_sql() -> str:
+    names = ", ".join(f"'{f}'" for f in MODEL_FEATURES)
+    return f"""WITH RECURSIVE edges AS (
+    SELECT tree, node AS parent, left_child AS child FROM forest_nodes WHERE left_child <> -1
+    UNION ALL SELECT tree, node, right_child FROM forest_nodes WHERE left_child <> -1 AND right_child <> -1
+),
+up AS (
+    SELECT tree, node AS anc, node AS leaf, 0 AS hops FROM forest_nodes WHERE left_child = -1
+    UNION ALL
+    SELECT u.tree, e.parent, u.leaf, u.hops + 1 FROM up u JOIN edges e ON e.tree = u.tree AND e.child = u.anc
+    WHERE u.hops < 1000
+),
+w AS (
+    SELECT u.tree, u.anc AS node, sum(coalesce(f.weight0, 0)) AS w0, sum(coalesce(f.weight1, 0)) AS w1
+    FROM up u JOIN forest_nodes f ON f.tree = u.tree AND f.node = u.leaf GROUP BY u.tree, u.anc
+),
+h AS (
+    SELECT tree, node, w0 + w1 AS w,
+           CASE WHEN w0 + w1 > 0 THEN
+               -(CASE WHEN w0 > 0 THEN w0 / (w0 + w1) * ln(w0 / (w0 + w1)) ELSE 0 END
+                 + CASE WHEN w1 > 0 THEN w1 / (w0 + w1) * ln(w1 / (w0 + w1)) ELSE 0 END)
+           ELSE 0 END AS e
+    FROM w
+),
+dec AS (
+    SELECT s.tree, upper(s.feature) AS FEATURE, sum(p.w * p.e - l.w * l.e - r.w * r.e) AS d
+    FROM forest_nodes s
+    JOIN h p ON p.tree = s.tree AND p.node = s.node
+    JOIN h l ON l.tree = s.tree AND l.node = s.left_child
+    JOIN h r ON r.tree = s.tree AND r.node = s.right_child
+    WHERE s.left_child <> -1 GROUP BY s.tree, upper(s.feature)
+),
+tot AS (SELECT tree, sum(d) AS t FROM dec GROUP BY tree),
+share AS (SELECT d.FEATURE, CASE WHEN t.t > 0 THEN d.d / t.t ELSE 0 END AS s FROM dec d JOIN tot t USING (tree)),
+trees AS (SELECT count(DISTINCT tree) AS n FROM forest_nodes),
+feats AS (SELECT unnest([{names}]) AS FEATURE),
+imp AS (
+    SELECT f.FEATURE, coalesce(sum(s.s), 0) / any_value(trees.n) AS IMPORTANCE
+    FROM feats f LEFT JOIN share s USING (FEATURE), trees GROUP BY f.FEATURE
+)
+SELECT FEATURE, IMPORTANCE, CAST(row_number() OVER (ORDER BY IMPORTANCE DESC, FEATURE) AS INTEGER) AS RANK FROM imp"""
+
+
 def more_reference_sql(feature_table: str) -> dict[str, str]:
     """Statements for profiling, selection, coverage and model-table jobs."""
     return {
@@ -607,4 +650,5 @@ def more_reference_sql(feature_table: str) -> dict[str, str]:
         "quantile_decile": _quantile_decile_sql(),
         "snapshot_coverage": _snapshot_coverage_sql(feature_table),
         "validate_forest_model": _validate_forest_sql(),
+        "tree_importance": _tree_importance_sql(),
     }
