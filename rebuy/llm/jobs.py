@@ -6,10 +6,15 @@ page or match.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rebuy.llm.mixing import mix_sources, prose_quality
 from rebuy.llm.near_duplicates import near_duplicates
+from rebuy.llm.token_store import read_tokens, write_tokens
+from rebuy.sources.store import run_path
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -21,3 +26,16 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     groups = near_duplicates(_table(spark, source_dir, "documents"), words=2, percent=80)
     kept = F.col("component_id").isNull() | (F.col("doc_id") == F.col("component_id"))
     return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words a 5:2:1 mix of the sources takes of each document, cleaner prose first."""
+    docs = _table(spark, source_dir, "documents")
+    return mix_sources(docs, prose_quality(F.col("text")), weights=(5.0, 2.0, 1.0), epochs=3)
+
+
+def tokenized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the files written."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    manifest = write_tokens(_table(spark, source_dir, "documents"), run_path(spark, "tokens"), tokenizer, end_id=1)
+    return read_tokens(manifest, digest=True)
