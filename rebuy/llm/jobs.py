@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rebuy.llm.mixing import mix_sources, prose_quality
 from rebuy.llm.near_duplicates import near_duplicates
 from rebuy.llm.token_store import read_tokens, write_tokens
+from rebuy.llm.web_archives import read_archives, write_archives
 from rebuy.sources.store import run_path
 
 
@@ -39,3 +40,10 @@ def tokenized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     manifest = write_tokens(_table(spark, source_dir, "documents"), run_path(spark, "tokens"), tokenizer, end_id=1)
     return read_tokens(manifest, digest=True)
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What web archives of all pages hold: one record per page, equal payloads stored once."""
+    packages = write_archives(_table(spark, source_dir, "pages"), run_path(spark, "archives"))
+    records = read_archives(packages, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

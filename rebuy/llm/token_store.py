@@ -36,12 +36,16 @@ from rebuy.llm.words import text_bytes, word_spans
 SEEK_MAGIC, IDS_MAGIC, FOOTER_MAGIC = 0x184D2A5E, 0x184D2A50, 0x8F92EAB1
 NULL_ID = -(2**63)
 #: Words whose ids a worker remembers at a time.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_500_000
 _ENTRY = np.dtype([("stored", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
 MANIFEST = "part int, file string, documents long, tokens long"
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
     """Encodes texts, by word where the tokenizer treats every word alike wherever it stands."""
 
@@ -55,7 +59,7 @@ class Encoder:
         self.by_word = self._ids([sample]) == [b"".join(self._ids(sample.lower().split()))]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [_packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of every text as bytes."""
@@ -64,13 +68,17 @@ class Encoder:
         hashes, starts, ends, counts = word_spans(texts)
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        distinct, first = np.unique(hashes, return_index=True)
-        new = [(h, i) for h, i in zip(distinct.tolist(), first.tolist(), strict=True) if h not in self.words]
-        data = text_bytes(texts)[0]
+        distinct, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        keys, data = distinct.tolist(), text_bytes(texts)[0]
+        new = [(h, i) for h, i in zip(keys, first.tolist(), strict=True) if h not in self.words]
         spelled = [data[starts[i] : ends[i]].tobytes().decode() for _, i in new]
         self.words.update(zip((h for h, _ in new), self._ids(spelled), strict=True))
-        known, stops = list(map(self.words.__getitem__, hashes.tolist())), np.cumsum(counts).tolist()
-        return [b"".join(known[b - n : b]) for b, n in zip(stops, counts.tolist(), strict=True)]
+        known = [self.words[h] for h in keys]
+        ids, lengths = np.frombuffer(b"".join(known), dtype="<u4"), np.array([len(k) // 4 for k in known], dtype=np.int64)
+        many, stops = lengths[word], np.cumsum(lengths[word])
+        ids = ids[np.arange(many.sum()) + np.repeat((np.cumsum(lengths) - lengths)[word] - stops + many, many)]
+        ends_of_texts = np.append(0, stops)[np.cumsum(counts)].tolist()
+        return [ids[a:b].tobytes() for a, b in zip([0, *ends_of_texts], ends_of_texts, strict=False)]
 
 
 @lru_cache(maxsize=1)
@@ -80,7 +88,7 @@ def _encoder(path: str) -> Encoder:
 
 def _write(folder: str, tokenizer: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One file with all documents of the partition, in their order."""
-    encoder, compressor, end = _encoder(tokenizer), zstandard.ZstdCompressor(level=3), struct.pack("<I", end_id)
+    encoder, compressor, end = _encoder(tokenizer), zstandard.ZstdCompressor(level=1), struct.pack("<I", end_id)
     file, out, part, ids, entries, tokens = "", None, None, [], [], 0
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
@@ -169,6 +177,7 @@ def _read(digest: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def read_tokens(manifest: DataFrame, digest: bool = False) -> DataFrame:
     """The documents of the files in a manifest: doc_id, start, n_tokens and ids, or with ``digest`` their CRC-32."""
-    files = manifest.select("file", "start").repartition("file")
+    files = manifest.select("file", "start")
+    files = files.repartition(max(1, files.count()), "file")
     last = "ids_crc32 long" if digest else "ids array<int>"
     return files.mapInArrow(partial(_read, digest), f"doc_id long, start long, n_tokens long, {last}")
