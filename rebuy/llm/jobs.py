@@ -11,9 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rebuy.llm.language import fit_languages, held_out, identify_languages
 from rebuy.llm.mixing import mix_sources, prose_quality
 from rebuy.llm.near_duplicates import near_duplicates
 from rebuy.llm.token_store import read_tokens, write_tokens
+from rebuy.llm.toxicity import fit_toxicity, score_toxicity
 from rebuy.llm.web_archives import read_archives, write_archives
 from rebuy.sources.store import run_path
 
@@ -47,3 +49,20 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     packages = write_archives(_table(spark, source_dir, "pages"), run_path(spark, "archives"))
     records = read_archives(packages, payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, source_dir, "documents")
+    kept_out = held_out(F.col("doc_id"), 4, 2)
+    found = identify_languages(docs, fit_languages(docs.filter(~kept_out)))
+    return found.select("doc_id", kept_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The toxicity of every document and the labelled ones most like it, learned from four fifths of the labels."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    kept_out = held_out(F.col("doc_id"), 5, 0)
+    labels = _table(spark, source_dir, "labels").filter(~kept_out).select("doc_id", "toxic")
+    scored = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", kept_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")

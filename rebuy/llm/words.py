@@ -14,6 +14,9 @@ import pyarrow as pa
 PIECE = 1 << 17
 _WORD = np.ones(256, dtype=bool)
 _WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
+#: Bytes of words that end at any ASCII punctuation mark.
+LETTERS = np.arange(256) >= 128
+LETTERS[48:58] = LETTERS[65:91] = LETTERS[97:123] = True
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE[65:91] = _BYTE[97:123]
@@ -45,13 +48,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> list[int]:
+def _cuts(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> list[int]:
     """Ends of pieces of about PIECE bytes that split no word."""
     cuts, pos, total = [], 0, len(data)
     while pos < total:
         size, end = PIECE, total
         while pos + size < total:
-            spaces = np.flatnonzero(~_WORD[data[pos : pos + size]])
+            spaces = np.flatnonzero(~in_word[data[pos : pos + size]])
             begins = offsets[np.searchsorted(offsets, pos + size, side="right") - 1]
             end = max(int(begins), pos + int(spaces[-1]) + 1 if len(spaces) else pos)
             if end > pos:
@@ -62,15 +65,18 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> list[int]:
     return cuts
 
 
-def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first byte and end byte of every word, and the number of words of every text."""
+def word_spans(texts: pa.Array, in_word: np.ndarray = _WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end byte of every word, and the number of words of every text.
+
+    ``in_word`` says of each of the 256 bytes whether it belongs to words.
+    """
     data, offsets = text_bytes(texts)
     hashes, starts, ends, pos = [], [], [], 0
-    for cut in _cuts(data, offsets):
+    for cut in _cuts(data, offsets, in_word):
         piece = data[pos:cut]
         n = len(piece)
         power, inverse = (_POWER, _INVERSE) if n <= PIECE else (_powers(_BASE, n), _powers(pow(_BASE, -1, 2**64), n))
-        word = _WORD[piece]
+        word = in_word[piece]
         first = word.copy()
         first[1:] &= ~word[:-1]
         last = word.copy()
