@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.llm.components import connected_components
+from rebuy.llm.components import linked_in_buckets
 from rebuy.llm.tables import saved
 from rebuy.llm.words import mix, runs, word_spans
 
@@ -157,23 +157,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     small = max(1, -(-percent // (100 - percent))) if percent < 100 else 2**31
     bucket = F.expr(f"explode(transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, substring(registers, i * {2 * BAND} + 1, {2 * BAND}))))")
     banded = nodes.filter(F.col("n_shingles") >= small).select("node", bucket.alias("bucket"))
-    crowded = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("_last"), F.count("*").alias("size")).filter("pivot != _last")
-    members = saved(banded.join(crowded.select("bucket", "pivot", "size"), "bucket"), "members")
-
-    tried = members.filter("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = _links(tried, nodes, docs, words, percent)
-    components = connected_components(links)
-
-    # What a pivot didn't connect: members outside their bucket's largest component, against the rest of the bucket.
-    placed = members.filter("size > 2").join(components, "node", "left").select("bucket", "node", "pivot", F.coalesce("component", "node").alias("component"))
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    split = parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
-    apart = placed.join(split.select("bucket", "main"), "bucket").filter("component != main AND node != pivot")
-    others = placed.filter("node != pivot").select("bucket", F.col("node").alias("b"), F.col("component").alias("_component"))
-    rest = apart.join(others, "bucket").filter("component != _component").select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
-    more = _links(rest, nodes, docs, words, percent)
-    if not more.isEmpty():
-        components = connected_components(links.union(more))
+    components = linked_in_buckets(banded, lambda pairs: _links(pairs, nodes, docs, words, percent))
 
     named = sets.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     return (
