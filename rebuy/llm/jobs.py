@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rebuy.llm.contamination import find_contamination
 from rebuy.llm.language import fit_languages, held_out, identify_languages
+from rebuy.llm.line_dedup import deduplicate_lines
+from rebuy.llm.main_text import extract_main_text
 from rebuy.llm.mixing import mix_sources, prose_quality
 from rebuy.llm.near_duplicates import near_duplicates
 from rebuy.llm.token_store import read_tokens, write_tokens
@@ -66,3 +69,18 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = _table(spark, source_dir, "labels").filter(~kept_out).select("doc_id", "toxic")
     scored = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
     return scored.select("doc_id", kept_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has too, exactly or nearly."""
+    return deduplicate_lines(_table(spark, source_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return extract_main_text(_table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the passage and how much of the item it covers."""
+    return find_contamination(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
