@@ -1,9 +1,7 @@
-"""Connected components, of a link table and of candidates that share buckets."""
+"""Connected components of a link table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,31 +27,3 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = step.select("node", "component")
         if step.filter("component != _old").isEmpty():
             return labels
-
-
-def linked_in_buckets(placed: DataFrame, confirmed: Callable[[DataFrame], DataFrame], rest: bool = True) -> DataFrame:
-    """(node, component) of the links among nodes that share a ``bucket``; nodes without links may be missing.
-
-    ``placed`` has one row (bucket, node) for each bucket of a node, and
-    ``confirmed`` keeps the true links of a table of distinct pairs (a, b).
-    Every node is tried with the smallest one of each bucket. Pairs of other
-    nodes are only tried if that left them in different components, so a large
-    group of copies costs a few pairs per member and loses no link. Without
-    ``rest`` those other pairs are left out.
-    """
-    crowded = placed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("_last"), F.count("*").alias("size")).filter("pivot != _last")
-    members = saved(placed.join(crowded.select("bucket", "pivot", "size"), "bucket").select("bucket", "node", "pivot", "size"), "members")
-    tried = members.filter("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = confirmed(tried)
-    components = connected_components(links)
-    if not rest:
-        return components
-
-    left = members.filter("size > 2").join(components, "node", "left").select("bucket", "node", "pivot", F.coalesce("component", "node").alias("component"))
-    parts = left.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    split = parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
-    apart = left.join(split.select("bucket", "main"), "bucket").filter("component != main AND node != pivot")
-    others = left.filter("node != pivot").select("bucket", F.col("node").alias("b"), F.col("component").alias("_component"))
-    rest = apart.join(others, "bucket").filter("component != _component").select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
-    more = confirmed(rest)
-    return components if more.isEmpty() else connected_components(links.union(more))

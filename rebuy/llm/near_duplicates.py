@@ -9,8 +9,10 @@ full shingle sets decide.
 
 Copies are grouped by a hash of the whole set before any of this, so a group
 of equal documents costs one row. Inside a band bucket no pairs are listed:
-members are compared with one pivot, and only members that are then still in
-different components are compared with each other.
+members are compared with one pivot. Only members that are then still in
+different components are compared with each other, in blocks and by what they
+differ in from their pivot: of two edited copies that is little, and it gives
+their exact similarity.
 
 Defined results: texts that are null or have no words have an empty set and no
 links; rows with a null ``doc_id`` are passed through without links; rows that
@@ -24,10 +26,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.llm.components import linked_in_buckets
+from rebuy.llm.components import connected_components
 from rebuy.llm.tables import saved
 from rebuy.llm.words import mix, runs, word_spans
 
@@ -35,6 +38,8 @@ REGISTERS = 256
 BAND = 6
 BANDS = REGISTERS // BAND
 MANTISSA = 10
+#: Members of a pivot that are compared at a time, and the shingles that they differ in.
+BLOCK, BLOCK_SHINGLES = 256, 1 << 15
 _EMPTY = np.uint16(0xFFFF)
 _FLOOR = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(56)
 #: Buckets that an empty bucket asks for a value, in this order, the same for every document.
@@ -138,6 +143,80 @@ def _links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, p
     return saved(paired.mapInArrow(partial(_confirmed, words, percent), "a long, b long"), "confirmed")
 
 
+def _tried(banded: DataFrame) -> DataFrame:
+    """(node, pivot) for the buckets of every node that others share.
+
+    The pivot of a bucket is the member that meets most nodes in all its
+    buckets: of a group of edited copies the one closest to all.
+    """
+    crowded = banded.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    shared = saved(banded.join(crowded, "bucket").select("bucket", "node", "size"), "shared-buckets")
+    met = shared.groupBy("node").agg(F.sum("size").alias("met"))
+    pivots = shared.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("pivot"))
+    return saved(shared.join(pivots, "bucket").filter("node != pivot").select("node", "pivot").distinct(), "tried")
+
+
+def _differences(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles that only one of a document and its pivot has."""
+    for batch in batches:
+        for part in _slices(batch, 200):
+            sets, last, known, out = shingle_sets(part["text"], words), None, None, []
+            for own, text, pivot in zip(sets, part["pivot_text"], part["pivot"].to_pylist(), strict=True):
+                if last != pivot:
+                    last, known = pivot, shingle_sets(pa.array([text.as_py()], pa.large_string()), words)[0]
+                out.append(np.setxor1d(own, known, assume_unique=True).view(np.int64))
+            columns = [*(part[c] for c in ("pivot", "node", "component", "apart")), pa.array([len(s) for s in sets], pa.int64()), pa.array(out, pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, names=["pivot", "node", "component", "apart", "size", "difference"])
+
+
+def _between(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the documents of two blocks with the same pivot that lie in different components."""
+    for batch in batches:
+        for sides in zip(batch["members"], batch["others"], strict=True):
+            (a, part_a, size_a, many_a, held_a, row_a), (b, part_b, size_b, many_b, held_b, row_b) = map(_block, sides)
+            common, overlap = np.intersect1d(held_a, held_b), np.zeros((len(a), len(b)), dtype=np.float32)
+            for low in range(0, len(common), 4096):
+                some = common[low : low + 4096]
+                overlap += _marks(some, held_a, row_a, len(a)) @ _marks(some, held_b, row_b, len(b)).T
+            total = size_a[:, None] + size_b
+            both = (total - many_a[:, None] - many_b + 2 * overlap.astype(np.int64)) // 2
+            i, j = np.nonzero((100 * both >= percent * (total - both)) & (part_a[:, None] != part_b))
+            yield pa.record_batch([pa.array(np.maximum(a[i], b[j])), pa.array(np.minimum(a[i], b[j]))], names=["a", "b"])
+
+
+def _block(members: pa.ListScalar) -> tuple[np.ndarray, ...]:
+    rows = members.values
+    node, component, size, difference = (rows.field(c) if not rows.offset else pc.struct_field(rows, c) for c in ("node", "component", "size", "difference"))
+    many = pc.list_value_length(difference).to_numpy().astype(np.int64)
+    return node.to_numpy(), component.to_numpy(), size.to_numpy(), many, difference.flatten().to_numpy(), np.repeat(np.arange(len(many)), many)
+
+
+def _marks(shingles: np.ndarray, held: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    at = np.searchsorted(shingles, held).clip(0, len(shingles) - 1)
+    hit = shingles[at] == held
+    out = np.zeros((rows, len(shingles)), dtype=np.float32)
+    out[row[hit], at[hit]] = 1
+    return out
+
+
+def _other_links(tried: DataFrame, components: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between documents with the same pivot that the links with pivots left in different components."""
+    named = tried.join(components, "node", "left").select("pivot", "node", F.coalesce("component", "node").alias("component"))
+    parts = named.groupBy("pivot", "component").agg(F.count("*").alias("n"))
+    split = parts.groupBy("pivot").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")).filter("parts > 1")
+    members = named.join(split, "pivot").select("pivot", "node", "component", (F.col("component") != F.col("main")).alias("apart"))
+    texts = members.join(docs.select(F.col("doc_id").alias("node"), "text"), "node").join(docs.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+    schema = "pivot long, node long, component long, apart boolean, size long, difference array<long>"
+    differing = saved(texts.mapInArrow(partial(_differences, words), schema), "differences")
+
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum(F.size("difference")) / BLOCK_SHINGLES)).alias("blocks")
+    placed = differing.join(differing.groupBy("pivot").agg(blocks), "pivot").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    packed = placed.groupBy("pivot", "apart", "block").agg(F.collect_list(F.struct("node", "component", "size", "difference")).alias("members"))
+    packed = saved(packed, "blocks")
+    pairs = packed.filter("apart").select("pivot", "members").join(packed.select("pivot", F.col("members").alias("others")), "pivot")
+    return saved(pairs.select("members", "others").mapInArrow(partial(_between, percent), "a long, b long").distinct(), "other-links")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, set_key, component_id.
 
@@ -157,7 +236,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     small = max(1, -(-percent // (100 - percent))) if percent < 100 else 2**31
     bucket = F.expr(f"explode(transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, substring(registers, i * {2 * BAND} + 1, {2 * BAND}))))")
     banded = nodes.filter(F.col("n_shingles") >= small).select("node", bucket.alias("bucket"))
-    components = linked_in_buckets(banded, lambda pairs: _links(pairs, nodes, docs, words, percent))
+    tried = _tried(banded)
+    links = _links(tried.select(F.col("node").alias("a"), F.col("pivot").alias("b")), nodes, docs, words, percent)
+    components = connected_components(links)
+    more = _other_links(tried, components, docs, words, percent)
+    if not more.isEmpty():
+        components = connected_components(links.union(more))
 
     named = sets.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     return (
