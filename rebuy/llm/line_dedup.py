@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.llm.components import linked_in_buckets
+from rebuy.llm.components import connected_components
 from rebuy.llm.tables import saved
 from rebuy.llm.words import LETTERS, mix, text_bytes, word_spans
 
@@ -36,7 +36,9 @@ EDITED_SHARE = 0.1
 EDITS = 100
 #: Letters in a run. Shorter runs are so common that the hashes of unrelated lines agree.
 GRAM = 6
-PIECE = 1 << 17
+#: Bytes hashed at a time; fewer than a counter of 16 bits can count.
+PIECE = 60_000
+_COUNTERS = np.uint64(0x0001000100010001)
 _SPELLED = np.full(256, 32, dtype=np.uint64)
 _SPELLED[LETTERS] = np.flatnonzero(LETTERS)
 _SPELLED[65:91] = np.arange(97, 123)
@@ -57,8 +59,9 @@ def _simhashes(lines: pa.Array) -> np.ndarray:
         hashes, line = mix(grams[use]), line[:n][use]
         if len(line):
             starts = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
-            bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-            ones[first + line[starts]] += np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
+            # Each sum holds four counters: those of the bits i, i + 16, i + 32 and i + 48.
+            sums = [np.add.reduceat((hashes >> np.uint64(i)) & _COUNTERS, starts) for i in range(16)]
+            ones[first + line[starts]] += np.stack(sums, axis=1).view(np.uint16)
             total[first + line[starts]] += np.diff(np.append(starts, len(line)))
     return np.packbits(2 * ones > total[:, None], axis=1).view(np.uint64).ravel()
 
@@ -147,10 +150,24 @@ def _buckets(lines: int) -> Column:
     return F.explode(F.array(*[F.xxhash64(F.lit(i), F.col("near").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)]))
 
 
+def _near_pairs(distinct: DataFrame) -> DataFrame:
+    """Pairs (a, b) of keys whose hashes differ in few bits: each line with the first one of its hash, and those with each other."""
+    # Shorter lines may not differ at all.
+    distinct = distinct.filter(F.col("size") * EDITED_SHARE * 2 >= 1)
+    first = saved(distinct.groupBy("near").agg(F.min("key").alias("leader"), F.count("*").alias("n")), "line-hashes")
+    same = distinct.join(first.filter("n > 1"), "near").filter("key != leader").select(F.col("key").alias("a"), F.col("leader").alias("b"))
+    placed = first.select("near", _buckets(first.count()).alias("bucket"))
+    pivots = placed.groupBy("bucket").agg(F.min("near").alias("pivot"), F.count("*").alias("n")).filter("n > 1").select("bucket", "pivot")
+    close = F.bit_count(F.col("near").bitwiseXOR(F.col("pivot"))).between(1, MOST_BITS)
+    close = placed.join(pivots, "bucket").filter(close).select("near", "pivot").distinct()
+    named = lambda hash_, c: first.select(F.col("near").alias(hash_), F.col("leader").alias(c))
+    return same.union(close.join(named("near", "a"), "near").join(named("pivot", "b"), "pivot").select("a", "b"))
+
+
 def _confirmed(pairs: DataFrame, distinct: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs (a, b) of keys whose lines are near."""
-    near = lambda c: distinct.select(F.col("key").alias(c), F.col("near").alias(f"near_{c}"), F.col("size").alias(f"size_{c}"))
-    pairs = pairs.join(near("a"), "a").join(near("b"), "b").filter(F.bit_count(F.col("near_a").bitwiseXOR(F.col("near_b"))) <= MOST_BITS)
+    size = lambda c: distinct.select(F.col("key").alias(c), F.col("size").alias(f"size_{c}"))
+    pairs = pairs.join(size("a"), "a").join(size("b"), "b")
     # Twice the limit, as sizes are in bytes.
     most = F.least(F.greatest("size_a", "size_b") * EDITED_SHARE, F.lit(EDITS)) * 2
     pairs = pairs.filter(F.abs(F.col("size_a") - F.col("size_b")) <= most)
@@ -174,8 +191,7 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
 
     place = F.struct("rank", "document", "number")
     distinct = saved(lines.groupBy("key").agg(F.min(place).alias("first"), F.min("near").alias("near"), F.min("size").alias("size"), F.count("*").alias("n")), "distinct-lines")
-    placed = distinct.select(F.col("key").alias("node"), _buckets(distinct.count()).alias("bucket"))
-    groups = linked_in_buckets(placed, lambda pairs: _confirmed(pairs, distinct, lines), rest=False).withColumnRenamed("node", "key")
+    groups = connected_components(_confirmed(_near_pairs(distinct), distinct, lines)).withColumnRenamed("node", "key")
     # Lines of a group share the first place that any of them has.
     grouped = distinct.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("stays"), F.sum("n").alias("all")).filter("all > 1")
