@@ -51,11 +51,11 @@ def neighbour_pairs(points: DataFrame, cols: Sequence[str], eps: float) -> DataF
     return left.join(right, "cell").filter(dist2 <= F.lit(float(eps) * float(eps))).select("a", "b", "b_rows")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label): smallest node of each component, by min-label propagation and pointer jumping."""
     ensure_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         pulled = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), "label")
         step = labels.unionByName(pulled).groupBy("node").agg(F.min("label").alias("label"))
         hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
@@ -64,8 +64,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
         labels = jumped
         if changed.isEmpty():
-            break
-    return labels
+            return labels
 
 
 def dbscan(df: DataFrame, cols: Sequence[str], eps: float = 1.0, min_samples: int = 5) -> DataFrame:

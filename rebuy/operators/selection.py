@@ -59,7 +59,7 @@ def chi2_scores(df: DataFrame, cols: Sequence[str], label: str = "TARGET") -> Da
     totals = per_class.groupBy("FEATURE").agg(F.sum("s").alias("_total"), F.sum("n").alias("_rows"))
     j = per_class.join(totals, "FEATURE")
     expected = F.col("n") / F.col("_rows") * F.col("_total")
-    term = (F.col("s") - expected) * (F.col("s") - expected) / expected
+    term = F.try_divide((F.col("s") - expected) * (F.col("s") - expected), expected)
     return j.groupBy("FEATURE").agg(
         F.when(F.first("_total") != 0, F.sum(term)).alias("CHI2"),
     )
@@ -128,20 +128,25 @@ def gram(df: DataFrame, cols: Sequence[str], intercept: bool = False, y: str | N
     return out
 
 
-def _is_singular(G: np.ndarray) -> bool:
-    if G.size == 0:
-        return True
-    s = np.linalg.svd(G, compute_uv=False)
-    return bool(s[-1] <= s[0] * G.shape[0] * np.finfo(float).eps * 16)
+def _scaled_inverse(G: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+    """Column lengths and the inverse of ``G`` scaled to a unit diagonal; None when ``G`` is singular.
+
+    Scaling first keeps one column of large values from making the others look collinear.
+    """
+    lengths = np.sqrt(np.diag(G))
+    if G.size == 0 or not lengths.all():
+        return None
+    scaled = G / np.outer(lengths, lengths)
+    s = np.linalg.svd(scaled, compute_uv=False)
+    if s[-1] <= s[0] * G.shape[0] * np.finfo(float).eps * 16:
+        return None
+    return lengths, np.linalg.inv(scaled)
 
 
 def vif_values(df: DataFrame, cols: Sequence[str]) -> list[float | None]:
     """Uncentred VIF of each feature: G[i,i] x inv(G)[i,i] with G = X'X and no constant."""
-    G = gram(df, cols)["G"]
-    if _is_singular(G):
-        return [None] * len(cols)
-    inv = np.linalg.inv(G)
-    return [float(G[i, i] * inv[i, i]) for i in range(len(cols))]
+    found = _scaled_inverse(gram(df, cols)["G"])
+    return [None] * len(cols) if found is None else [float(v) for v in np.diag(found[1])]
 
 
 def vif(spark: SparkSession, df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -192,9 +197,11 @@ def ols_fit(df: DataFrame, cols: Sequence[str], label: str = "TARGET") -> dict:
     s = gram(df, cols, intercept=True, y=label)
     G, Xy, n = s["G"], s["Xy"], s["n"]
     k = G.shape[0]
-    if n <= k or _is_singular(G):
+    found = _scaled_inverse(G)
+    if n <= k or found is None:
         raise ValueError("singular design: the features are collinear or there are too few rows")
-    inv = np.linalg.inv(G)
+    lengths, inv = found
+    inv = inv / np.outer(lengths, lengths)
     beta = inv @ Xy
     ssr = max(s["yy"] - 2 * beta @ Xy + beta @ G @ beta, 0.0)
     tss = s["yy"] - s["sy"] ** 2 / n

@@ -50,13 +50,12 @@ def load_cuts(txns: DataFrame, loads: int) -> list[dt.datetime]:
     """Upper load-time bounds splitting the table into about ``loads`` successive loads."""
     probs = [i / loads for i in range(1, loads)]
     row = txns.agg(
-        F.percentile_approx(F.col("load_ts").cast("double"), probs, 1000).alias("q"), F.max("load_ts").alias("hi")
+        F.percentile_approx(F.unix_micros("load_ts"), probs, 1000).alias("q"), F.unix_micros(F.max("load_ts")).alias("hi")
     ).first()
     if row["hi"] is None:
         return []
-    cuts = sorted({dt.datetime.fromtimestamp(v, tz=dt.timezone.utc) for v in (row["q"] or [])})
-    hi = row["hi"] if row["hi"].tzinfo else row["hi"].replace(tzinfo=dt.timezone.utc)
-    return [c for c in cuts if c < hi] + [hi]
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return [epoch + dt.timedelta(microseconds=v) for v in sorted({*(row["q"] or []), row["hi"]})]
 
 
 def refresh_once(
@@ -89,9 +88,12 @@ def refresh_features_incremental(
     loads: int = 4,
     table: str | None = None,
 ) -> DataFrame:
-    """Apply the loads not yet processed, one refresh each, resuming after the last committed one."""
+    """Apply the loads not yet processed, one refresh each, resuming after the last committed one.
+
+    Every ``as_of`` has a feature table of its own, as a new day moves every customer's window.
+    """
     tables = load_sources(spark, source_dir)
-    target = VersionedTable(spark, table or output_path(spark, f"features_incremental-{source_key(source_dir)}"))
+    target = VersionedTable(spark, table or output_path(spark, f"features_incremental-{source_key(source_dir)}-{as_of}"))
     head = target.head()
     done = dt.datetime.fromisoformat(head["marker"]) if head is not None else None
     for cut in load_cuts(tables["transactions"], loads):

@@ -1,11 +1,10 @@
 """Structured Streaming jobs that keep daily spend, anchors and scores current.
 
 Sales rows are read as a file stream (in load order) and joined to the static
-customer links. Each micro-batch is folded into a versioned table inside
-``foreachBatch``: the batch's partial totals are merged with the current
-table and committed together with the batch id. A batch replayed after a
-restart finds its id in the log and is skipped, so rows are neither lost nor
-counted twice, and late rows simply update their own day. No watermark is
+customer links. Each micro-batch appends its partial totals to a versioned table inside
+``foreachBatch``, under the batch id; readers add the parts up. A batch replayed
+after a restart finds its id in the log and is skipped, so rows are neither lost
+nor counted twice, and late rows simply update their own day. No watermark is
 needed because no state is kept in the stream: the table is the state.
 """
 
@@ -27,6 +26,8 @@ from rebuy.sources.tables import SOURCE_SCHEMAS, read_source
 from rebuy.sources.versioned import VersionedTable
 
 _SUM = "decimal(28,2)"
+#: New files that one micro-batch takes.
+FILES_PER_BATCH = 1000
 
 
 def source_key(source_dir: str) -> str:
@@ -41,17 +42,16 @@ def _locations(spark: SparkSession, name: str, source_dir: str, table: str | Non
 
 
 def sales_stream(spark: SparkSession, source_dir: str, table: str = "transactions") -> DataFrame:
-    """Sales rows as a stream, one file per micro-batch, with the declared schema."""
+    """Sales rows as a stream with the declared schema."""
     return table_stream(spark, source_dir, table, SOURCE_SCHEMAS[table])
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str, schema) -> DataFrame:
-    """Files of ``table`` in ``source_dir`` as a stream, one file per micro-batch."""
+    """``table`` in ``source_dir`` as a stream, be it stored as files or as folders of files."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .parquet(source_dir.rstrip("/"))
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
+        .parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
     )
 
 
@@ -65,13 +65,10 @@ def _run(stream: DataFrame, fold, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def merge_daily(current: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Add a batch's per-(customer, day) totals into the running totals."""
-    if current is None:
-        return delta
+def merge_daily(parts: DataFrame) -> DataFrame:
+    """Add up the per-(customer, day) totals of all batches."""
     return (
-        current.unionByName(delta)
-        .groupBy("CUSTOMER_ID", "DAY")
+        parts.groupBy("CUSTOMER_ID", "DAY")
         .agg(
             F.sum("SALES").cast(_SUM).alias("SALES"),
             F.sum("COUPON_EXPENSE").cast(_SUM).alias("COUPON_EXPENSE"),
@@ -84,7 +81,7 @@ def stream_daily_rollup(
     spark: SparkSession, source_dir: str, table: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Keep per-customer daily spend current as sales rows load, late rows included."""
-    table, checkpoint = _locations(spark, "daily_rollup", source_dir, table, checkpoint)
+    table, checkpoint = _locations(spark, "daily_totals", source_dir, table, checkpoint)
     target = VersionedTable(spark, table)
     links = read_source(spark, source_dir, "txn_customer")
     paired = ft.customer_sales(sales_stream(spark, source_dir), links)
@@ -92,11 +89,11 @@ def stream_daily_rollup(
     def fold(batch: DataFrame, batch_id: int) -> None:
         if str(batch_id) in target.markers():
             return
-        target.commit(merge_daily(target.read(), ft.daily_rollup(batch)), str(batch_id))
+        target.commit(ft.daily_rollup(batch), str(batch_id), read_back=False)
 
     _run(paired, fold, checkpoint)
-    current = target.read()
-    return current if current is not None else ft.daily_rollup(ft.customer_sales(read_source(spark, source_dir, "transactions").limit(0), links))
+    parts = target.read_all()
+    return merge_daily(parts) if parts is not None else ft.daily_rollup(ft.customer_sales(read_source(spark, source_dir, "transactions").limit(0), links))
 
 
 def stream_latest_purchase(
@@ -106,8 +103,8 @@ def stream_latest_purchase(
     table: str | None = None,
     checkpoint: str | None = None,
 ) -> DataFrame:
-    """Keep each customer's latest qualifying day in the active year, one state row per customer."""
-    table, checkpoint = _locations(spark, "latest_purchase", source_dir, table, checkpoint)
+    """Keep each customer's latest qualifying day in the year before ``as_of``; every ``as_of`` has its own state."""
+    table, checkpoint = _locations(spark, f"latest_purchases-{as_of}", source_dir, table, checkpoint)
     target = VersionedTable(spark, table)
     links = read_source(spark, source_dir, "txn_customer")
     paired = ft.active_window(ft.customer_sales(sales_stream(spark, source_dir), links), as_of)
@@ -116,16 +113,13 @@ def stream_latest_purchase(
         if str(batch_id) in target.markers():
             return
         delta = batch.groupBy("CUSTOMER_ID").agg(F.max("DAY").alias("PREVIOUS_PURCHASE"))
-        current = target.read()
-        merged = delta if current is None else current.unionByName(delta).groupBy("CUSTOMER_ID").agg(
-            F.max("PREVIOUS_PURCHASE").alias("PREVIOUS_PURCHASE")
-        )
-        target.commit(merged, str(batch_id))
+        target.commit(delta, str(batch_id), read_back=False)
 
     _run(paired, fold, checkpoint)
-    current = target.read()
-    if current is None:
-        current = spark.createDataFrame([], "CUSTOMER_ID long, PREVIOUS_PURCHASE date")
+    parts = target.read_all()
+    if parts is None:
+        parts = spark.createDataFrame([], "CUSTOMER_ID long, PREVIOUS_PURCHASE date")
+    current = parts.groupBy("CUSTOMER_ID").agg(F.max("PREVIOUS_PURCHASE").alias("PREVIOUS_PURCHASE"))
     return current.select("CUSTOMER_ID", "PREVIOUS_PURCHASE", period_key("PREVIOUS_PURCHASE").alias("FP"))
 
 
