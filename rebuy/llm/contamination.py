@@ -120,6 +120,8 @@ def _matches(items: Items, least: float, batches: Iterator[pa.RecordBatch]) -> I
             words, begins, ends, counts = word_spans(rows["text"], LETTERS)
             grams, at, many = runs(words, counts, SEED_WORDS)
             place, hit = _lookup(distinct, grams)
+            if not hit.any():
+                continue
             text, at, place = np.repeat(np.arange(len(rows)), many)[hit], at[hit], place[hit]
             # One row per hit and item that has the seed.
             n = (last - first)[place]

@@ -20,6 +20,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,13 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[int, bytes] = {}
         sample = "Ab's  CD,\n e1\t\x0bxY. ab's \r\x0c(cd),"
-        self.by_word = self._ids([sample]) == [b"".join(self._ids(sample.lower().split()))]
+        # Words are told apart without the case of A-Z, so the tokenizer has to drop it too.
+        normalizer = self.tokenizer.normalizer
+        self.by_word = (
+            normalizer is not None
+            and normalizer.normalize_str(ascii_uppercase) == normalizer.normalize_str(ascii_lowercase)
+            and self._ids([sample]) == [b"".join(self._ids(sample.lower().split()))]
+        )
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [_packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
