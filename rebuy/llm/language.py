@@ -15,6 +15,7 @@ and rejected; without any labelled row every text is.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -96,8 +97,9 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = [t or "" for t in rows["text"].to_pylist()]
             pieces = [t[len(t) // 3 :][: 4 << (i % 9)] for i, t in enumerate(texts)]
             for short, part in ((False, texts), (True, pieces)):
-                counts = trigram_counts(pa.array(part, pa.large_string())).astype(np.float32)
-                yield pa.record_batch([rows["lang"], pa.array([short] * len(part)), pa.array([c.tobytes() for c in counts])], names=["lang", "short", "counts"])
+                counts = trigram_counts(pa.array(part, pa.large_string())).clip(0, 65535).astype(np.uint16)
+                packed = pa.array([zlib.compress(c.tobytes(), 1) for c in counts])
+                yield pa.record_batch([rows["lang"], pa.array([short] * len(part)), packed], names=["lang", "short", "counts"])
 
 
 def fit_languages(docs: DataFrame, per_language: int = 1000, clusters: int = 3) -> LanguageModel | None:
@@ -107,20 +109,21 @@ def fit_languages(docs: DataFrame, per_language: int = 1000, clusters: int = 3)
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) * F.col("_n") < per_language * 1_000_003
     sample = labelled.select("text", "lang").join(sizes, "lang").filter(drawn).select("text", "lang")
     rows = sample.mapInArrow(_examples, "lang string, short boolean, counts binary").toPandas().sort_values(["lang", "counts"])
-    counts = np.frombuffer(b"".join(rows["counts"]), dtype=np.float32).reshape(-1, FEATURES)
+    counts = np.frombuffer(b"".join(map(zlib.decompress, rows.pop("counts"))), dtype=np.uint16).reshape(-1, FEATURES)
     filled = counts.any(axis=1)
     rows, counts = rows[filled], counts[filled]
     short, lang = rows["short"].to_numpy(dtype=bool), rows["lang"].to_numpy()
     languages = sorted(set(lang[~short]))
     if not languages:
         return None
-    whole = counts[~short]
+    whole = counts[~short].astype(np.float32)
     idf = np.log((1 + len(whole)) / (1 + (whole > 0).sum(axis=0))).astype(np.float32) + 0.1
     vectors = _unit(np.log1p(whole) * idf)
     groups = [_clustered(vectors[lang[~short] == name], clusters) for name in languages]
     of_centroid = np.repeat(np.arange(len(groups)), [len(g) for g in groups])
     model = LanguageModel(languages, of_centroid, np.concatenate(groups).astype(np.float32), idf, np.zeros(16, np.float32))
-    best, size = model.cosines(counts).max(axis=1), _size_class(counts)
+    best = np.concatenate([model.cosines(counts[i : i + 500]).max(axis=1) for i in range(0, len(counts), 500)])
+    size = _size_class(counts)
     seen = np.array([best[size == i].min() if (size == i).any() else np.inf for i in range(16)])
     # Longer texts come closer to their centroid, so a size never asks for more than the next larger one shows.
     least = np.minimum.accumulate(seen[::-1])[::-1] / 2
