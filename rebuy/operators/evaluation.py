@@ -346,13 +346,13 @@ def approx_quantile_edges(
     ).select(F.col("z.Q").cast("int").alias("Q"), F.col("z.EDGE").alias("EDGE"))
 
 
-def data_edges(scored: DataFrame, p: str = "P") -> list[float]:
-    """Eleven exact decile edges of ``p`` (0th to 100th percentile); raises on duplicate edges."""
+def data_edges(scored: DataFrame, p: str = "P", repeated: bool = False) -> list[float]:
+    """Eleven exact decile edges of ``p`` (0th to 100th percentile); raises on duplicate edges unless ``repeated``."""
     rows = quantile_edges(scored, p, PERCENT_STEPS).collect()
     edges = [r["EDGE"] for r in sorted(rows, key=lambda r: r["Q"])]
     if len(edges) != 11 or any(e is None for e in edges):
         raise ValueError("no scores to take decile edges from")
-    if len(set(edges)) < 11:
+    if not repeated and len(set(edges)) < 11:
         raise ValueError(f"decile edges are not unique: {edges}")
     return edges
 

@@ -298,8 +298,8 @@ def train_model(spark: SparkSession, source_dir: str, n_iter: int = 10, folds: i
     scored = rows.select(*IDS, "IS_TEST", "TARGET", model.probability(rows).alias("P"))
     path = output_path(spark, "models/extra_trees_tuned")
     model.save(spark, path)  # before its edges, so that no later step can lose a finished fit
-    # Later rows may score outside the range of the training rows.
-    edges = [0.0, *data_edges(scored.filter(~F.col("IS_TEST")), "P")[1:-1], 1.0]
+    # Later rows may score outside the range of the training rows. A decile between equal edges stays empty.
+    edges = [0.0, *data_edges(scored.filter(~F.col("IS_TEST")), "P", repeated=True)[1:-1], 1.0]
     model.edges = tuple(edges)
     model.save(spark, path)
     stored = materialize(scored, run_path(spark, "train_model_scores"))
