@@ -44,6 +44,8 @@ _EMPTY = np.uint16(0xFFFF)
 _FLOOR = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(56)
 #: Buckets that an empty bucket asks for a value, in this order, the same for every document.
 _DONORS = np.random.default_rng(7).integers(0, REGISTERS, (24, REGISTERS))
+#: One more hash function for each register that finds no value there, as in short texts.
+_SALTS = np.random.default_rng(8).integers(1, 2**63, REGISTERS, dtype=np.uint64)
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -55,19 +57,25 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
         stop = np.append(at[1:], len(s))
         filled[i] = at < stop
         least[i] = s[np.minimum(at, len(s) - 1)]
-    # A double's exponent counts the leading zeros and its fraction starts after the first one.
-    bits = ((least << np.uint64(8)) | np.uint64(1)).astype(np.float64).view(np.uint64)
-    zeros = np.uint64(1023 + 64) - (bits >> np.uint64(52))
-    fraction = (bits >> np.uint64(52 - MANTISSA)) & np.uint64(2**MANTISSA - 1)
-    out = ((np.minimum(zeros, np.uint64(62)) << np.uint64(MANTISSA)) | fraction).astype(np.uint16)
-    own = np.where(filled, out, _EMPTY)
+    own = np.where(filled, _codes(least), _EMPTY)
     out = own.copy()
     for donors in _DONORS:
         if not (out == _EMPTY).any():
             return out
         out = np.where(out == _EMPTY, own[:, donors], out)
-    first = own[np.arange(len(own)), filled.argmax(axis=1)][:, None]
-    return np.where(out == _EMPTY, first, out)
+    for i in np.flatnonzero((out == _EMPTY).any(axis=1)):
+        empty = np.flatnonzero(out[i] == _EMPTY)
+        out[i, empty] = _codes(mix(sets[i][:, None] ^ _SALTS[empty]).min(axis=0))
+    return out
+
+
+def _codes(least: np.ndarray) -> np.ndarray:
+    """Leading zeros and the bits after the first one, of hashes without their upper eight bits."""
+    # A double's exponent counts the leading zeros and its fraction starts after the first one.
+    bits = ((least << np.uint64(8)) | np.uint64(1)).astype(np.float64).view(np.uint64)
+    zeros = np.uint64(1023 + 64) - (bits >> np.uint64(52))
+    fraction = (bits >> np.uint64(52 - MANTISSA)) & np.uint64(2**MANTISSA - 1)
+    return ((np.minimum(zeros, np.uint64(62)) << np.uint64(MANTISSA)) | fraction).astype(np.uint16)
 
 
 def estimated_jaccard(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> np.ndarray:

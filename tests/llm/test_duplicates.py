@@ -44,6 +44,17 @@ def test_groups_of_edited_copies_equal_brute_force(spark):
     assert len(set(found.values())) > 3
 
 
+def test_short_copies_with_a_word_added_are_linked(spark):
+    # Made-up texts of 5 to 20 words, each with a copy that has one word more.
+    texts = {}
+    for i in range(400):
+        words = [f"w{i}x{k}" for k in range(5 + i % 16)]
+        texts[2 * i], texts[2 * i + 1] = " ".join(words), " ".join([*words, "more"])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, words=2, percent=80).collect()}
+    assert found == {i: i - i % 2 for i in texts}
+
+
 def test_odd_rows_keep_their_place(odd_docs, no_docs):
     found = [(r["doc_id"], r["n_shingles"], r["component_id"]) for r in near_duplicates(odd_docs, words=2).collect()]
     assert len(found) == odd_docs.count()
