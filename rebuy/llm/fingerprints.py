@@ -6,7 +6,7 @@ paragraphs doesn't matter, and a paragraph is put in or taken out by adding or
 subtracting its vector.
 
 The first lanes are hashes of whole paragraphs and tell documents apart. The
-others count, over the paragraph's word pairs, one bit of each pair's hash; seen
+others count, over all pairs of adjacent words of the paragraph, one bit of each pair's hash; seen
 as sums of +1 and -1 they keep angles, so two fingerprints also say how alike
 their documents are.
 
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 PARAGRAPH_LANES = 8
 LIKENESS_LANES = 64
 _LOW = 2**32 - 1
-_PAIR = r"[^\s]+(?:\s+[^\s]+)?"
 
 
 def document_lanes(docs: DataFrame, keys: list[str]) -> DataFrame:
@@ -30,12 +29,17 @@ def document_lanes(docs: DataFrame, keys: list[str]) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(*keys, F.xxhash64(text).alias("_text"), F.posexplode(F.split(text, "\n")).alias("_number", "_paragraph"))
     hashes = [F.xxhash64(F.lit(i), "_paragraph").alias(f"_h{i}") for i in range(PARAGRAPH_LANES // 2)]
-    pairs = F.posexplode_outer(F.regexp_extract_all("_paragraph", F.lit(_PAIR), F.lit(0))).alias("_place", "_pair")
-    rows = rows.select(*keys, "_text", "_number", *hashes, pairs)
+    rows = rows.select(*keys, "_text", "_number", *hashes, F.regexp_extract_all("_paragraph", F.lit(r"\S+"), F.lit(0)).alias("_words"))
+    # Every word with the next one; a single word stands alone.
+    word = F.slice("_words", F.lit(1), F.greatest(F.size("_words") - 1, F.lit(1))).alias("_word")
+    after = F.slice("_words", F.lit(2), F.size("_words")).alias("_after")
+    rows = rows.select(*keys, "_text", "_number", *[f"_h{i}" for i in range(PARAGRAPH_LANES // 2)], word, after)
+    pairs = F.posexplode_outer(F.arrays_zip("_word", "_after")).alias("_place", "_pair")
+    rows = rows.select(*keys, "_text", "_number", *[f"_h{i}" for i in range(PARAGRAPH_LANES // 2)], pairs)
 
     first = F.coalesce(F.col("_place") == 0, F.lit(True))
     whole = [F.sum(F.when(first, half)).alias(f"_w{i}{j}") for i in range(PARAGRAPH_LANES // 2) for j, half in enumerate(_halves(F.col(f"_h{i}")))]
-    rows = rows.withColumn("_bits", F.coalesce(F.when(F.col("_pair").isNotNull(), F.xxhash64("_pair")), F.lit(0)))
+    rows = rows.withColumn("_bits", F.coalesce(F.when(F.col("_pair").isNotNull(), F.xxhash64("_pair._word", "_pair._after")), F.lit(0)))
     # Each sum holds two counters of 32 bits.
     ones = [F.sum(F.shiftrightunsigned("_bits", i).bitwiseAND(F.lit(2**32 + 1))).alias(f"_c{i}") for i in range(LIKENESS_LANES // 2)]
     summed = rows.groupBy(*keys, "_text").agg(

@@ -81,6 +81,14 @@ def test_fingerprints_add_up(spark, odd_docs, no_docs):
     assert document_lanes(no_docs, ["doc_id"]).count() == 0
 
 
+def test_a_word_put_in_first_keeps_a_long_paragraph_alike(spark):
+    text = prose(1, 301)
+    docs = spark.createDataFrame([(1, text), (2, f"new {text}")], "doc_id long, text string")
+    lanes = {r["doc_id"]: r["lanes"] for r in document_lanes(docs, ["doc_id"]).collect()}
+    both = spark.createDataFrame([(lanes[1], lanes[2])], "a array<long>, b array<long>")
+    assert both.select(likeness(F.col("a"), F.col("b"))).first()[0] > 0.9
+
+
 def test_repeated_lines_stay_once(spark, odd_docs, no_docs):
     line = prose(4, 40)
     near = line[:200] + "x" + line[201:]
