@@ -22,6 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -144,9 +145,9 @@ def _predict(model: LanguageModel | None, batches: Iterator[pa.RecordBatch]) ->
                 score = 1 / shares.sum(axis=1)
                 names = [model.languages[i] for i in best]
                 rejected = cosines.max(axis=1) < model.least[_size_class(counts)]
-                for i in np.flatnonzero(counts.sum(axis=1) < 200):
-                    if not any(map(str.isalpha, rows["text"][int(i)].as_py() or "")):
-                        names[i], score[i], rejected[i] = UNKNOWN, 0.0, True
+                lettered = pc.match_substring_regex(rows["text"], r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+                for i in np.flatnonzero(~lettered):
+                    names[i], score[i], rejected[i] = UNKNOWN, 0.0, True
             columns = [rows[c] for c in rows.schema.names if c != "text"]
             yield pa.record_batch(
                 [*columns, pa.array(names, pa.string()), pa.array(score, pa.float64()), pa.array(rejected)],

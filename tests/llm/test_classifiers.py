@@ -29,6 +29,14 @@ def test_odd_texts_have_no_language(odd_docs, no_docs):
     assert {r["lang_pred"] for r in identify_languages(odd_docs, None).collect()} == {"und"}
 
 
+def test_long_texts_without_letters_have_no_language(spark, odd_docs):
+    signs = ["\u2014" * 100, "\U0001f600 " * 300, "\u2500\u2502" * 5000]
+    docs = spark.createDataFrame([*enumerate(signs), (3, signs[2] + "\u00e9")], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in identify_languages(docs, fit_languages(odd_docs)).collect()}
+    assert all(found[i]["lang_pred"] == "und" and found[i]["rejected"] and found[i]["score"] == 0 for i in range(3))
+    assert found[3]["lang_pred"] == "en"
+
+
 def test_held_out_toxic_texts_score_high(spark):
     # Made-up labels: texts with an invented insult are toxic.
     rows = [(i, prose(i, 30) + (" zorgblat grumpf" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(300)]
