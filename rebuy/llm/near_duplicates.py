@@ -263,8 +263,13 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     """``docs`` with one document of each group of near duplicates: that with the smallest ``doc_id``.
 
     Repeated rows with the same id and text leave one row. Documents without
-    words and rows with a null id all stay.
+    words are no duplicates of each other, and rows with a null id all stay.
     """
-    groups = near_duplicates(docs, words, percent)
-    gone = groups.filter("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    groups = near_duplicates(docs, words, percent).filter("doc_id IS NOT NULL")
+    seen = groups.groupBy("doc_id").agg(F.max(F.col("component_id") != F.col("doc_id")).alias("gone"), F.count("*").alias("n"))
+    seen = saved(seen.filter("gone OR n > 1"), "repeated-documents")
+    kept = docs.join(seen.select("doc_id"), "doc_id", "left_anti")
+    repeated = seen.filter("NOT gone").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -66,6 +66,13 @@ def test_odd_rows_keep_their_place(odd_docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_a_repeated_row_that_is_kept_stays_once(spark):
+    rows = [(1, prose(1), "a"), (1, prose(1), "a"), (2, prose(1), "a"), (3, prose(2), "b"), (3, prose(2), "b"), (4, None, "b"), (4, None, "b"), (None, prose(1), "c"), (None, prose(1), "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = without_near_duplicates(docs)
+    assert sorted((r["doc_id"] or 0, r["source"]) for r in kept.collect()) == [(0, "c"), (0, "c"), (1, "a"), (3, "b"), (4, "b")]
+
+
 def test_fingerprints_add_up(spark, odd_docs, no_docs):
     one, two = prose(1), prose(2)
     docs = spark.createDataFrame([(1, f"{one}\n{two}"), (2, f"{two}\n{one}"), (3, one), (4, two)], "doc_id long, text string")
