@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebuy.llm.contamination import find_contamination
 from rebuy.llm.language import fit_languages, held_out, identify_languages
+from rebuy.llm.license_scan import find_licenses
 from rebuy.llm.line_dedup import deduplicate_lines
 from rebuy.llm.main_text import extract_main_text
 from rebuy.llm.mixing import mix_sources, prose_quality
@@ -84,3 +85,24 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the passage and how much of the item it covers."""
     return find_contamination(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licences that every document names or quotes, and where their usual phrases stand."""
+    found = find_licenses(_table(spark, source_dir, "documents")).withColumn("phrases", F.filter("matches", lambda m: m["exact"]))
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(matches)["label"])), ",")
+
+    starts = F.col("phrases")["first_word"]
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels("phrases").alias("base_labels"),
+        labels("matches").alias("labels"),
+        F.coalesce(F.array_max(F.col("matches")["share"]), F.lit(0.0)).alias("score"),
+        "matches",
+    )
