@@ -19,7 +19,7 @@ import sys
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark import cloudpickle
@@ -103,6 +103,20 @@ class ForestModel:
     def n_nodes(self) -> int:
         return sum(t.n_nodes for t in self.trees)
 
+    def with_used_features(self) -> "ForestModel":
+        """The same forest with only the features that its splits name, so rows may lack the others."""
+        used = sorted({int(f) for t in self.trees for f in t.feature[t.left >= 0] if f < len(self.features)})
+        # The number after the last feature stands for a split without one.
+        place = np.full(len(self.features) + 2, -1)
+        place[used] = np.arange(len(used))
+        place[len(self.features)] = len(used)
+        trees = [replace(t, feature=place[t.feature]) for t in self.trees]
+        return replace(self, trees=trees, features=tuple(self.features[i] for i in used))
+
+    def tree(self, number: int) -> "ForestModel":
+        """A forest of one of the trees, counted from 0."""
+        return replace(self, trees=[self.trees[number]])
+
     # ----------------------------------------------------------------- tables
     @classmethod
     def from_pandas(cls, nodes: pd.DataFrame, features: Sequence[str] = MODEL_FEATURES, **kw) -> "ForestModel":
@@ -248,31 +262,29 @@ class ForestModel:
         return forest_score(*cols)
 
     # ------------------------------------------------------------- persistence
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store node table plus metadata (feature order, decile edges, parameters) as a new version of ``path``."""
-        from rebuy.sources.versioned import VersionedTable
+    def save(self, spark: SparkSession, table: str) -> None:
+        """Replace the catalog table ``table`` with this forest's nodes.
 
-        meta = {"features": list(self.features), "edges": list(self.edges), "params": self.params}
-
-        def write(target: str) -> None:
-            self.to_table(spark).coalesce(1).write.mode("errorifexists").parquet(f"{target}/nodes")
-            spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.mode("errorifexists").json(
-                f"{target}/metadata"
-            )
+        The root of the first tree also carries feature order, decile edges and
+        parameters as JSON in ``metadata``.
+        """
+        from rebuy.sources.sinks import replace_table
 
-        VersionedTable(spark, path).commit(None, "model", writer=write)
+        meta = json.dumps({"features": list(self.features), "edges": list(self.edges), "params": self.params})
+        first = (F.col("tree") == 0) & (F.col("node") == 0)
+        replace_table(self.to_table(spark).withColumn("metadata", F.when(first, F.lit(meta))).coalesce(1), table)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ForestModel":
-        """Reload the current version of a saved forest; a missing model raises."""
-        from rebuy.sources.versioned import VersionedTable
-
-        target = VersionedTable(spark, path).current_path()
-        if target is None:
-            raise FileNotFoundError(f"no model saved at {path}")
-        meta = json.loads(spark.read.json(f"{target}/metadata").first()["metadata"])
-        nodes = spark.read.parquet(f"{target}/nodes")
-        return cls.from_table(nodes, meta["features"], edges=tuple(meta["edges"]), params=meta.get("params", {}))
+    def load(cls, spark: SparkSession, table: str) -> "ForestModel":
+        """Reload the forest that ``save`` stored; a missing model raises."""
+        from rebuy.sources.sinks import open_table
+
+        stored = open_table(spark, table, T.StructType([*NODE_SCHEMA.fields, T.StructField("metadata", T.StringType())]))
+        first = stored.filter("metadata IS NOT NULL").first()
+        if first is None:
+            raise FileNotFoundError(f"no model saved as {table}")
+        meta = json.loads(first["metadata"])
+        return cls.from_table(stored, meta["features"], edges=tuple(meta["edges"]), params=meta.get("params", {}))
 
 
 def score_frame(df: DataFrame, model: ForestModel, prob_col: str = "P") -> DataFrame:

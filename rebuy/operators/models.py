@@ -13,10 +13,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebuy.constants import MODEL_FEATURES
+from rebuy.sources.sinks import replace_table
 
 _VEC = "_features"
 
@@ -179,3 +180,25 @@ def logistic_probability(model, features: Sequence[str] = MODEL_FEATURES) -> F.C
     for name, w in zip(features, model.coefficients.toArray()):
         margin = margin + F.col(f"`{name}`").cast("double") * F.lit(float(w))
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+def save_logistic(spark: SparkSession, model, scaler: dict[str, tuple[float, float]], features: Sequence[str], table: str) -> None:
+    """Replace the catalog table ``table`` with one row per feature: centre, scale and coefficient.
+
+    The intercept is the row without a feature.
+    """
+    rows = [(f, *scaler[f], float(w)) for f, w in zip(features, model.coefficients.toArray(), strict=True)]
+    rows.append((None, None, None, float(model.intercept)))
+    replace_table(spark.createDataFrame(rows, "FEATURE string, CENTER double, SCALE double, COEFFICIENT double").coalesce(1), table)
+
+
+def load_logistic(spark: SparkSession, table: str) -> F.Column:
+    """P(class 1) of a saved logistic model as an expression over features as delivered, not yet scaled."""
+    margin = F.lit(0.0)
+    for row in spark.table(table).collect():
+        value = F.lit(row["COEFFICIENT"])
+        if row["FEATURE"] is not None:
+            centred = F.col(f"`{row['FEATURE']}`").cast("double") - F.lit(row["CENTER"])
+            value = value * (centred / F.lit(row["SCALE"]) if row["SCALE"] else centred)
+        margin = margin + value
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))

@@ -6,7 +6,7 @@ batch and streaming DataFrames alike.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,18 @@ def predict_class(df: DataFrame, model: ForestModel, threshold: float = CLASS_TH
     return scored.withColumn("P0", F.lit(1.0) - F.col("P")).withColumn("PREDICTED", predicted_class("P", threshold))
 
 
+def compare_models(df: DataFrame, models: Mapping[str, ForestModel]) -> DataFrame:
+    """Every row once per model, with ``MODEL``, ``P`` and ``PREDICTED``; all models score in one pass over the rows.
+
+    A model needs only the features that its own splits name. ``ValueError``
+    names every feature that any of them needs and ``df`` lacks.
+    """
+    models = {name: model.with_used_features() for name, model in models.items()}
+    resolve_columns(df, list(dict.fromkeys(f for model in models.values() for f in model.features)))
+    scores = F.array(*[F.struct(F.lit(name).alias("MODEL"), model.probability(df).alias("P")) for name, model in models.items()])
+    return df.withColumn("_score", F.explode(scores)).select(*[F.col(f"`{c}`") for c in df.columns], "_score.*", predicted_class("_score.P").alias("PREDICTED"))
+
+
 def score_rows(
     df: DataFrame,
     model: ForestModel,

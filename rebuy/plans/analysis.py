@@ -110,6 +110,11 @@ def sample_rows(spark: SparkSession, source_dir: str, n: int = 20_000, seed: int
     return sm.sample_rows(df, n, seed).select(*IDS, "TARGET")
 
 
+def sample_fraction(spark: SparkSession, source_dir: str, fraction: float = 0.4, seed: int = 42) -> DataFrame:
+    """A seeded uniform sample of exactly ``fraction`` of all extract rows, for clustering and costly diagnostics."""
+    return sm.sample_fraction(read_extract(spark, source_dir), fraction, seed).select(*IDS, "TARGET")
+
+
 def train_test_split(spark: SparkSession, source_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     df = labelled(read_extract(spark, source_dir)).select(*IDS, "TARGET")
     return sm.train_test_split(df, "CUSTOMER_ID", test_size, seed)

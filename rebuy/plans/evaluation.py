@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy.functions.cleaning import preprocess
+from rebuy.functions.cleaning import preprocess, rename_columns, resolve_columns, union_cohorts
 from rebuy.functions.columns import fixed_decile
 from rebuy.operators import evaluation as ev
-from rebuy.operators.scoring import predict_class
+from rebuy.operators.forest import ForestModel
+from rebuy.operators.scoring import compare_models, predict_class
 from rebuy.plans.extract import labelled, read_extract
 from rebuy.plans.scoring import load_forest
 
@@ -56,6 +59,23 @@ def validate_out_of_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.classification_report(scored_extract(spark, source_dir, True), by=["COHORT"])
 
 
+def validate_models_out_of_time(
+    deliveries: Sequence[DataFrame], models: Mapping[str, ForestModel], renames: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Classification report of several frozen models per labelled cohort of stacked deliveries.
+
+    ``renames`` gives the model's name of columns that some deliveries call
+    otherwise. Every delivery must have all features that a model needs; the
+    error names the missing ones. Rows are cleaned as for scoring, after their
+    columns have the names that the cleaning rules go by.
+    """
+    needed = list(dict.fromkeys(f for model in models.values() for f in model.with_used_features().features))
+    for delivery in deliveries:
+        resolve_columns(rename_columns(delivery, renames or {}), needed)
+    rows = preprocess(labelled(union_cohorts(deliveries, renames)))
+    return ev.classification_report(compare_models(rows, models), by=["COHORT", "MODEL"])
+
+
 def class_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.class_mix(scored_extract(spark, source_dir, True))
 

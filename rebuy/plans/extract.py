@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from rebuy.constants import MODEL_FEATURES
 from rebuy.functions.cleaning import preprocess, replace_sentinel, select_features
-from rebuy.sources.sinks import materialize
-from rebuy.sources.store import output_path
+from rebuy.functions.columns import range_label
+from rebuy.sources.sinks import replace_table
 from rebuy.sources.tables import read_source
 
 log = logging.getLogger(__name__)
@@ -32,14 +32,14 @@ def clean_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return preprocess(read_extract(spark, source_dir))
 
 
-def preprocess_features(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+def preprocess_features(spark: SparkSession, source_dir: str, table: str = "clean_extract") -> DataFrame:
     """Clean the extract, store it, and report how many money values were clamped.
 
     The clamp counts are collected by an ``Observation`` during the write
     itself, so reporting costs no extra pass.
     """
     report = Observation("clamped")
-    stored = materialize(preprocess(read_extract(spark, source_dir), report), output or output_path(spark, "clean_extract"))
+    stored = replace_table(preprocess(read_extract(spark, source_dir), report), table)
     log.info("clamped negative values: %s", report.get)
     return stored
 
@@ -50,6 +50,16 @@ def replace_recency_sentinel(spark: SparkSession, source_dir: str) -> DataFrame:
     return replace_sentinel(df, "RECENCY_6M", 0, 366)
 
 
+#: Days since the purchase before, by how easily such customers come back; a later range wins.
+RECENCY_RANGES = ((0, 30, "Easy", False, False), (30, 60, "Medium", True, True))
+
+
+def label_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every extract row with the name of its recency range; unknown and longer recencies are 'Unknown'."""
+    rows = read_extract(spark, source_dir)
+    return rows.select("CUSTOMER_ID", "COHORT", "PREVIOUS_PURCHASE", "RECENCY_6M", range_label("RECENCY_6M", RECENCY_RANGES).alias("P_TYPE"))
+
+
 def select_model_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 14 model features in their fixed order, as delivered; fails naming any missing one."""
     return select_features(read_extract(spark, source_dir), MODEL_FEATURES)

@@ -1,24 +1,23 @@
 """Jobs over the raw sales tables: features, training rows, anchors, labels, checks.
 
 Each job reads a folder of source tables (``<name>.parquet``) and returns a
-DataFrame; jobs that publish a table write it under ``output`` (default: the
-session's shared checkpoint folder) and return the stored copy.
+DataFrame; jobs that publish a catalog table return the rows they wrote.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rebuy.constants import DEFAULT_AS_OF, HORIZON_DAYS
 from rebuy.operators import features as ft
-from rebuy.sources.sinks import materialize
-from rebuy.sources.store import output_path
+from rebuy.sources.sinks import replace_table, stage
 from rebuy.sources.tables import read_source
-from rebuy.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +25,7 @@ SALES_TABLES = ("transactions", "txn_customer")
 FEATURE_SOURCES = ("transactions", "txn_customer", "customer_address", *ft.SNAPSHOT_TABLES)
 
 
-def _as_date(as_of: dt.date | str) -> dt.date:
+def as_date(as_of: dt.date | str) -> dt.date:
     return as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
 
 
@@ -43,7 +42,7 @@ def daily_sales(
     return ft.daily_rollup(paired)
 
 
-def _feature_day_bounds(as_of: dt.date) -> tuple[dt.date, dt.date]:
+def feature_day_bounds(as_of: dt.date) -> tuple[dt.date, dt.date]:
     """Earliest booking day the feature job can read: six months before the active year."""
     y, m = divmod(as_of.year * 12 + as_of.month - 1 - 18, 12)
     return dt.date(y, m + 1, 1), as_of
@@ -51,26 +50,35 @@ def _feature_day_bounds(as_of: dt.date) -> tuple[dt.date, dt.date]:
 
 def build_feature_table(tables: dict[str, DataFrame], as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """The 21-column point-in-time feature table at ``as_of`` (one plan, no actions)."""
-    as_of = _as_date(as_of)
-    low, high = _feature_day_bounds(as_of)
+    as_of = as_date(as_of)
+    low, high = feature_day_bounds(as_of)
     anchors = ft.trailing_features(daily_sales(tables, low, high), as_of)
     snapshots = {name: tables[name] for name in ft.SNAPSHOT_TABLES if name in tables}
     return ft.feature_rows(anchors, tables["customer_address"], snapshots, ft.period_bounds(as_of))
 
 
+def build_feature_history(tables: dict[str, DataFrame], days: Sequence[dt.date]) -> DataFrame:
+    """The feature tables of several ``days`` stacked, with ``AS_OF``; the sources are joined once for all of them."""
+    low, high = feature_day_bounds(min(days))[0], max(days)
+    daily = stage(daily_sales(tables, low, high), "daily_sales")
+    anchors = reduce(DataFrame.unionByName, [ft.trailing_features(daily, day).withColumn("AS_OF", F.lit(day)) for day in days])
+    snapshots = {name: tables[name] for name in ft.SNAPSHOT_TABLES if name in tables}
+    periods = (ft.period_bounds(min(days))[0], ft.period_bounds(high)[1])
+    return ft.feature_rows(anchors, tables["customer_address"], snapshots, periods, extra=("AS_OF",))
+
+
 def build_features(
-    spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, output: str | None = None
+    spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, table: str = "customer_features"
 ) -> DataFrame:
-    """Build the customer feature table at ``as_of`` and replace the stored table with it."""
-    table = build_feature_table(load_sources(spark, source_dir), as_of)
-    return materialize(table, output or output_path(spark, "features"))
+    """Build the customer feature table at ``as_of`` and replace the stored one with it."""
+    return replace_table(build_feature_table(load_sources(spark, source_dir), as_of), table)
 
 
 def build_training_table(
     tables: dict[str, DataFrame], as_of: dt.date | str = DEFAULT_AS_OF, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Features at every qualifying purchase day with full follow-up, plus the 90-day label."""
-    as_of = _as_date(as_of)
+    as_of = as_date(as_of)
     daily = daily_sales(tables, None, as_of)
     anchors = ft.rolling_features(daily, as_of, horizon_days)
     snapshots = {name: tables[name] for name in ft.SNAPSHOT_TABLES if name in tables}
@@ -83,15 +91,10 @@ def build_training_rows(
     source_dir: str,
     as_of: dt.date | str = DEFAULT_AS_OF,
     horizon_days: int = HORIZON_DAYS,
-    output: str | None = None,
+    table: str = "training_rows",
 ) -> DataFrame:
-    """Write the labelled training table partitioned by anchor month, replacing earlier output."""
-    table = build_training_table(load_sources(spark, source_dir), as_of, horizon_days)
-    path = output or output_path(spark, "training_rows")
-    stored = materialize(
-        table.withColumn("ANCHOR_MONTH", F.date_format("PREVIOUS_PURCHASE", "yyyy-MM")), path, partition_by=["ANCHOR_MONTH"]
-    )
-    return stored.select(*ft.FEATURE_COLUMNS, "TARGET")
+    """Build the labelled training table and replace the stored one with it."""
+    return replace_table(build_training_table(load_sources(spark, source_dir), as_of, horizon_days), table)
 
 
 def daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,7 +104,7 @@ def daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_purchase(spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Each active customer's latest qualifying day in the year before ``as_of`` and its period key."""
-    as_of = _as_date(as_of)
+    as_of = as_date(as_of)
     daily = daily_sales(load_sources(spark, source_dir, SALES_TABLES), dt.date(as_of.year - 1, 1, 1), as_of)
     return ft.latest_purchase(daily, as_of).select("CUSTOMER_ID", "PREVIOUS_PURCHASE", "FP")
 
@@ -110,7 +113,7 @@ def repurchase_label(
     spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Every qualifying purchase day with full follow-up, labelled by a repurchase within the horizon."""
-    as_of = _as_date(as_of)
+    as_of = as_date(as_of)
     daily = daily_sales(load_sources(spark, source_dir, SALES_TABLES), None, as_of)
     return ft.repurchase_label(daily, as_of, horizon_days).select(
         "CUSTOMER_ID", "PURCHASE_DAY", "NEXT_PURCHASE", F.col("DAYS_TO_NEXT").cast("int"), F.col("TARGET").cast("int")
@@ -119,7 +122,7 @@ def repurchase_label(
 
 def one_and_done_customers(spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Active customers with their number of purchase days; OAD = 1 for exactly one."""
-    as_of = _as_date(as_of)
+    as_of = as_date(as_of)
     daily = daily_sales(load_sources(spark, source_dir, SALES_TABLES), dt.date(as_of.year - 1, 1, 1), as_of)
     return ft.purchase_days(daily, as_of).select("CUSTOMER_ID", "PURCHASE_DAYS", F.col("OAD").cast("int"))
 
@@ -131,9 +134,9 @@ def snapshot_coverage(spark: SparkSession, source_dir: str, as_of: dt.date | str
     table; each snapshot side is reduced to its distinct keys before a left
     join, so repeated snapshot keys do not inflate the counts.
     """
-    as_of = _as_date(as_of)
+    as_of = as_date(as_of)
     tables = load_sources(spark, source_dir)
-    low, high = _feature_day_bounds(as_of)
+    low, high = feature_day_bounds(as_of)
     anchors = ft.attach_address(ft.trailing_features(daily_sales(tables, low, high), as_of), tables["customer_address"])
     keys = anchors.filter(F.col("ADDRESS_ID").isNotNull()).select("CUSTOMER_ID", "ADDRESS_ID", "FP").distinct()
     plow, phigh = ft.period_bounds(as_of)
@@ -171,7 +174,7 @@ TRANSACTION_CHECKS = ("future", "format", "gross", "type", "unlinked", "ok")
 
 
 def validate_transactions(
-    spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, quarantine: str | None = None
+    spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, quarantine: str = "transactions_quarantine"
 ) -> DataFrame:
     """Count sales rows by their first failed rule and write the failures to a quarantine table.
 
@@ -181,7 +184,7 @@ def validate_transactions(
     every sales row, repeats included). One pass: the per-rule counts are
     observed while the failing rows are written.
     """
-    as_of = _as_date(as_of)
+    as_of = as_date(as_of)
     tables = load_sources(spark, source_dir, SALES_TABLES)
     linked = (
         tables["txn_customer"].filter(F.col("customer_id") > 0).select(F.col("trans_id").alias("_linked")).distinct()
@@ -198,9 +201,7 @@ def validate_transactions(
     ).drop("_linked")
     counts = Observation("transaction_checks")
     observed = checked.observe(counts, *[F.count_if(F.col("REASON") == r).alias(r) for r in TRANSACTION_CHECKS])
-    VersionedTable(spark, quarantine or output_path(spark, "transactions_quarantine")).commit(
-        observed.filter(F.col("REASON") != "ok"), "replace", read_back=False
-    )
+    replace_table(observed.filter(F.col("REASON") != "ok"), quarantine)
     found = counts.get
     log.info("transaction checks: %s", found)
     rows = [(r, int(found[r])) for r in TRANSACTION_CHECKS if found.get(r)]

@@ -3,7 +3,7 @@
 ``dedupe_transactions`` keeps one current row per sale (the latest delivered
 version) and upserts it into the current-transactions table.
 ``refresh_features_incremental`` rebuilds feature rows only for customers
-touched by each new load and swaps them into the feature table.
+touched by each new load and adds them to the feature table as its newest part.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from rebuy.constants import DEFAULT_AS_OF
 from rebuy.plans.features import build_feature_table, load_sources
-from rebuy.sources.store import output_path
+from rebuy.sources.sinks import open_table, replace_partitions, upsert
 from rebuy.sources.tables import read_source
-from rebuy.sources.versioned import VersionedTable
 from rebuy.streaming.jobs import source_key
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 
 def latest_versions(txns: DataFrame, key: str = "transaction_guid", order: str = "load_ts") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``, all columns unchanged.
@@ -33,17 +34,13 @@ def latest_versions(txns: DataFrame, key: str = "transaction_guid", order: str =
 
 
 def dedupe_transactions(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
-    """Merge re-delivered and restated sales into one current row each; upsert the current table.
+    """Merge re-delivered and restated sales into one current row each; upsert the table of current sales.
 
-    The upsert is a merge of the stored table and the new rows by the same
-    latest-version rule, committed as a new version: rerunning after a stop
-    produces the same rows.
+    Old and new rows are merged by the same latest-version rule, so rerunning
+    after a stop produces the same rows.
     """
     incoming = latest_versions(read_source(spark, source_dir, "transactions"))
-    target = VersionedTable(spark, table or output_path(spark, f"current_transactions-{source_key(source_dir)}"))
-    current = target.read()
-    merged = incoming if current is None else latest_versions(current.unionByName(incoming))
-    return target.commit(merged, "upsert")
+    return upsert(incoming, table or f"current_transactions_{source_key(source_dir)}", "transaction_guid", latest_versions)
 
 
 def load_cuts(txns: DataFrame, loads: int) -> list[dt.datetime]:
@@ -54,14 +51,13 @@ def load_cuts(txns: DataFrame, loads: int) -> list[dt.datetime]:
     ).first()
     if row["hi"] is None:
         return []
-    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    return [epoch + dt.timedelta(microseconds=v) for v in sorted({*(row["q"] or []), row["hi"]})]
+    return [_EPOCH + dt.timedelta(microseconds=v) for v in sorted({*(row["q"] or []), row["hi"]})]
 
 
 def refresh_once(
-    target: VersionedTable, tables: dict[str, DataFrame], low: dt.datetime | None, high: dt.datetime, as_of
-) -> DataFrame:
-    """Rebuild rows of customers touched by loads in ``(low, high]`` and commit with ``high`` as marker."""
+    table: str, tables: dict[str, DataFrame], low: dt.datetime | None, high: dt.datetime, as_of: dt.date
+) -> None:
+    """Write the rows of customers touched by loads in ``(low, high]`` as partition ``high`` of ``table``."""
     txns = tables["transactions"]
     loaded = txns.filter(F.col("load_ts") <= F.lit(high))
     new = loaded if low is None else loaded.filter(F.col("load_ts") > F.lit(low))
@@ -76,9 +72,17 @@ def refresh_once(
     their_ids = their_links.select(F.col("trans_id").alias("_tid")).distinct()
     their_txns = loaded.join(their_ids, loaded["transaction_guid"] == their_ids["_tid"], "left_semi")
     rebuilt = build_feature_table({**tables, "transactions": their_txns, "txn_customer": their_links}, as_of)
-    current = target.read()
-    table = rebuilt if current is None else current.join(touched, "CUSTOMER_ID", "left_anti").unionByName(rebuilt)
-    return target.commit(table, high.isoformat())
+    replace_partitions(rebuilt.withColumn("LOADED_TO", F.lit(_micros(high))), table, ["LOADED_TO"])
+
+
+def _micros(moment: dt.datetime) -> int:
+    return (moment - _EPOCH) // dt.timedelta(microseconds=1)
+
+
+def current_features(rows: DataFrame) -> DataFrame:
+    """The feature rows that the latest refresh of each customer wrote."""
+    latest = F.max("LOADED_TO").over(Window.partitionBy("CUSTOMER_ID"))
+    return rows.withColumn("_latest", latest).filter("LOADED_TO = _latest").drop("_latest", "LOADED_TO")
 
 
 def refresh_features_incremental(
@@ -88,18 +92,20 @@ def refresh_features_incremental(
     loads: int = 4,
     table: str | None = None,
 ) -> DataFrame:
-    """Apply the loads not yet processed, one refresh each, resuming after the last committed one.
+    """Apply the loads not yet processed, one refresh each, resuming after the last complete one.
 
-    Every ``as_of`` has a feature table of its own, as a new day moves every customer's window.
+    A refresh writes only the customers that its load touched, as a partition of
+    their own; ``current_features`` gives each customer's newest rows. Every
+    ``as_of`` has a table of its own, as a new day moves every customer's window.
     """
     tables = load_sources(spark, source_dir)
-    target = VersionedTable(spark, table or output_path(spark, f"features_incremental-{source_key(source_dir)}-{as_of}"))
-    head = target.head()
-    done = dt.datetime.fromisoformat(head["marker"]) if head is not None else None
+    table = table or f"features_by_load_{source_key(source_dir)}_{as_of:%Y%m%d}"
+    nothing = build_feature_table(tables, as_of).limit(0).withColumn("LOADED_TO", F.lit(0).cast("long"))
+    newest = open_table(spark, table, nothing.schema, ["LOADED_TO"]).agg(F.max("LOADED_TO")).first()[0]
+    done = None if newest is None else _EPOCH + dt.timedelta(microseconds=newest)
     for cut in load_cuts(tables["transactions"], loads):
         if done is not None and cut <= done:
             continue
-        refresh_once(target, tables, done, cut, as_of)
+        refresh_once(table, tables, done, cut, as_of)
         done = cut
-    current = target.read()
-    return current if current is not None else build_feature_table(tables, as_of).limit(0)
+    return current_features(spark.table(table))

@@ -188,6 +188,9 @@ r AS (
 SELECT REASON, count(*) AS ROWS FROM r GROUP BY REASON""",
         "replace_sentinel": """SELECT CUSTOMER_ID, COHORT, PREVIOUS_PURCHASE,
        CASE WHEN RECENCY_6M = 0 THEN 366 ELSE RECENCY_6M END AS RECENCY_6M
+FROM cohort_extract""",
+        "range_label": """SELECT CUSTOMER_ID, COHORT, PREVIOUS_PURCHASE, RECENCY_6M,
+       CASE WHEN RECENCY_6M BETWEEN 30 AND 60 THEN 'Medium' WHEN RECENCY_6M BETWEEN 1 AND 29 THEN 'Easy' ELSE 'Unknown' END AS P_TYPE
 FROM cohort_extract""",
         "select_model_features": "SELECT " + ", ".join(MODEL_FEATURES) + " FROM cohort_extract",
         "preprocess_features": _with("SELECT * FROM clean", CLEAN_EXTRACT_CTE),

@@ -9,17 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rebuy.constants import DEFAULT_AS_OF
+from rebuy.constants import DEFAULT_AS_OF, SCORE_COLUMNS
 from rebuy.operators.forest import ForestModel
 from rebuy.operators.scoring import score_rows, score_summary, scores_table
-from rebuy.plans.features import build_feature_table, load_sources
-from rebuy.sources.sinks import materialize, write_csv, write_scores
-from rebuy.sources.store import output_path, run_path
+from rebuy.plans.features import as_date, build_feature_history, build_feature_table, load_sources
+from rebuy.sources.sinks import format_scores, replace_partitions, replace_table, stage, write_csv, write_scores
+from rebuy.sources.store import run_path
 from rebuy.sources.tables import read_query, read_source, register_sources
 
 log = logging.getLogger(__name__)
@@ -37,15 +38,18 @@ def publish_scores(
     table: str | None = None,
     csv: str | None = None,
     if_exists: str = "append",
+    as_of: dt.date | None = None,
 ) -> DataFrame:
     """Stage ``scores`` once, then write the scores table and CSV and log a summary.
 
+    ``table`` is a catalog table (default ``<name>_scores``), ``csv`` a folder that doesn't exist yet.
+
     Returns the staged scores of this run (not the whole appended table), so a
     rerun returns the same rows.
     """
-    staged = materialize(scores_table(scores), run_path(spark, name))
-    write_scores(staged, table or output_path(spark, f"{name}_scores"), if_exists)
-    write_csv(staged, csv or output_path(spark, f"{name}_scores_csv"))
+    staged = stage(scores_table(scores), name)
+    write_scores(staged, table or f"{name}_scores", if_exists, as_of)
+    write_csv(staged, csv or run_path(spark, f"{name}_scores_csv"))
     summary = score_summary(staged).first()
     log.info(
         "%s: rows=%s mean_p=%s decile_10_rows=%s decile_1_rows=%s",
@@ -75,18 +79,53 @@ def score_customers(
     spark: SparkSession,
     source_dir: str,
     as_of: dt.date | str = DEFAULT_AS_OF,
-    features: str | None = None,
+    features: str = "customer_features",
     table: str | None = None,
     csv: str | None = None,
     if_exists: str = "append",
 ) -> DataFrame:
-    """The daily job: build features at ``as_of``, replace the feature table, clean, score, publish."""
+    """The daily job: build features at ``as_of``, replace the feature table, clean, score, publish.
+
+    The scores table is partitioned by ``as_of``: ``if_exists="replace"`` replaces that day alone.
+    """
+    as_of = as_date(as_of)
     model = load_forest(spark, source_dir)
-    feature_table = materialize(
-        build_feature_table(load_sources(spark, source_dir), as_of),
-        features or output_path(spark, "features"),
-    )
-    return publish_scores(spark, score_rows(feature_table, model), "customers", table, csv, if_exists)
+    feature_table = replace_table(build_feature_table(load_sources(spark, source_dir), as_of), features)
+    return publish_scores(spark, score_rows(feature_table, model), "customers", table, csv, if_exists, as_of)
+
+
+def month_ends(last: dt.date, months: int) -> list[dt.date]:
+    """The last days of ``months`` months up to that of ``last``, ascending."""
+    firsts = [divmod(last.year * 12 + last.month - i, 12) for i in range(months)]
+    return sorted(dt.date(y, m + 1, 1) - dt.timedelta(days=1) for y, m in firsts)
+
+
+def backfill_scores(
+    spark: SparkSession,
+    source_dir: str,
+    days: Sequence[dt.date] = tuple(month_ends(DEFAULT_AS_OF, 12)),
+    table: str = "score_history",
+    missing_only: bool = False,
+) -> DataFrame:
+    """Score all customers as of each of ``days`` into one history table, and return those days of it.
+
+    Raw sales are read once and rolled up to customer days, from which each of
+    ``days`` takes its own anchors and sums; addresses, snapshots and the forest
+    then serve all of them in one pass. Every day is a partition (``AS_OF``) of
+    its own, so a run replaces only its days. After a stop, ``missing_only``
+    scores those that the table lacks.
+    """
+    days = sorted({as_date(d) for d in days})
+    model = load_forest(spark, source_dir)
+    tables = load_sources(spark, source_dir)
+    wanted = days
+    if missing_only and spark.catalog.tableExists(table):
+        stored = {r["AS_OF"] for r in spark.table(table).select("AS_OF").distinct().collect()}
+        wanted = [d for d in days if d not in stored]
+    if wanted:
+        scored = score_rows(build_feature_history(tables, wanted), model)
+        replace_partitions(format_scores(scored, "AS_OF"), table, ["AS_OF"])
+    return spark.table(table).filter(F.col("AS_OF").isin(days)).select("AS_OF", *SCORE_COLUMNS)
 
 
 LATEST_COHORT_SQL = "SELECT * FROM cohort_extract WHERE COHORT = :cohort"

@@ -27,9 +27,8 @@ from rebuy.operators.forest import ForestModel
 from rebuy.operators.profiling import rank_desc
 from rebuy.operators.sampling import stratified_folds, train_test_split
 from rebuy.plans.extract import labelled, read_extract
-from rebuy.sources.sinks import materialize
-from rebuy.sources.store import output_path, run_path
-from rebuy.sources.versioned import VersionedTable
+from rebuy.sources.sinks import stage
+from rebuy.sources.store import run_path
 
 log = logging.getLogger(__name__)
 
@@ -66,27 +65,25 @@ def _score(rows: DataFrame, model: ForestModel) -> DataFrame:
 
 
 def fit_and_score(
-    spark: SparkSession, source_dir: str, params: et.ExtraTreesParams, name: str, model_path: str | None = None
+    spark: SparkSession, source_dir: str, params: et.ExtraTreesParams, table: str
 ) -> DataFrame:
     """Fit extra trees on the training rows, save and reload the model, score all labelled rows."""
     rows = split_rows(spark, source_dir)
     train = rows.filter(~F.col("IS_TEST"))
     model = et.fit_extra_trees(train, params, FEATURES, "TARGET", row_keys(rows))
-    path = model_path or output_path(spark, f"models/{name}")
-    model.save(spark, path)
-    reloaded = ForestModel.load(spark, path)
-    return _score(rows, reloaded)
+    model.save(spark, table)
+    return _score(rows, ForestModel.load(spark, table))
 
 
 def fit_extra_trees(spark: SparkSession, source_dir: str) -> DataFrame:
     """The production classifier with fixed settings; P for every labelled row."""
-    return fit_and_score(spark, source_dir, PRODUCTION_PARAMS, "extra_trees")
+    return fit_and_score(spark, source_dir, PRODUCTION_PARAMS, "extra_trees_model")
 
 
 def fit_extra_trees_pruned(spark: SparkSession, source_dir: str, ccp_alpha: float = 0.001) -> DataFrame:
     """The production settings with each tree pruned by minimal cost-complexity pruning."""
     params = et.ExtraTreesParams(**{**PRODUCTION_PARAMS.as_dict(), "ccp_alpha": ccp_alpha})
-    return fit_and_score(spark, source_dir, params, "extra_trees_pruned")
+    return fit_and_score(spark, source_dir, params, "extra_trees_pruned_model")
 
 
 def oob_score(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,9 +129,11 @@ def forest_screen(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- search
-def save_mllib(spark: SparkSession, model, path: str) -> None:
-    """Store an MLlib model as a new version of ``path`` (earlier versions are kept)."""
-    VersionedTable(spark, path).commit(None, "model", writer=lambda target: model.write().save(target))
+def save_mllib(model, path: str) -> str:
+    """Store an MLlib model in the new folder ``path`` and log where it is."""
+    model.write().save(path)
+    log.info("model saved in %s", path)
+    return path
 
 
 LOGISTIC_SPACE = [(c, w / 100) for c in (0.01, 1.0) for w in range(5, 100, 10)]
@@ -147,10 +146,16 @@ def _training_folds(spark: SparkSession, source_dir: str, k: int, seed: int = 42
     return rows, stratified_folds(train.drop("IS_TEST"), "TARGET", k, seed)
 
 
-def random_search(spark: SparkSession, source_dir: str, n_iter: int = 3, folds: int = 5, seed: int = 42) -> DataFrame:
-    """Randomised 5-fold search of the logistic rival over C and class-0 weight, scored by class-1 F1."""
+def random_search(
+    spark: SparkSession, source_dir: str, n_iter: int = 3, folds: int = 5, seed: int = 42, table: str = "logistic_model"
+) -> DataFrame:
+    """Randomised 5-fold search of the logistic rival over C and class-0 weight, scored by class-1 F1.
+
+    The best setting is refitted on all training rows and saved with its scaler as ``table``.
+    """
     _, train = _training_folds(spark, source_dir, folds, seed)
-    scaled = _scaled(train, train, (*IDS, "TARGET", "FOLD")).persist()
+    scaler = sel.robust_scaler(train, FEATURES)
+    scaled = sel.robust_scale(train, FEATURES, scaler, keep=(*IDS, "TARGET", "FOLD")).persist()
     picks = np.random.default_rng(seed).choice(len(LOGISTIC_SPACE), size=n_iter, replace=False)
     settings = [{"C": LOGISTIC_SPACE[i][0], "w0": LOGISTIC_SPACE[i][1]} for i in picks]
 
@@ -159,15 +164,15 @@ def random_search(spark: SparkSession, source_dir: str, n_iter: int = 3, folds:
         return md.f1_class1(held.select("TARGET", md.logistic_probability(m, FEATURES).alias("P")))
 
     means = md.cross_validate(scaled, settings, fit_score, folds)
-    table = spark.createDataFrame(
+    means = spark.createDataFrame(
         [(float(s["C"]), float(s["w0"]), float(v)) for s, v in zip(settings, means)], "C double, CLASS0_WEIGHT double, MEAN_F1 double"
     )
-    ranked = table.withColumn(
+    ranked = means.withColumn(
         "RANK", F.row_number().over(Window.orderBy(F.col("MEAN_F1").desc(), "C", "CLASS0_WEIGHT")).cast("int")
     )
     best = ranked.filter(F.col("RANK") == 1).first()
     model = md.fit_logistic(scaled, FEATURES, "TARGET", best["C"], (best["CLASS0_WEIGHT"], 1.0 - best["CLASS0_WEIGHT"]))
-    save_mllib(spark, model, output_path(spark, "models/logistic_search_best"))
+    md.save_logistic(spark, model, scaler, FEATURES, table)
     scaled.unpersist()
     return ranked
 
@@ -209,7 +214,7 @@ def grid_search(spark: SparkSession, source_dir: str, folds: int = 5, seed: int
     )
     best = ranked.filter(F.col("RANK") == 1).first()
     model = md.fit_boosted_trees(train, FEATURES, "TARGET", best["MAX_DEPTH"], best["ROUNDS"])
-    save_mllib(spark, model, output_path(spark, "models/boosted_search_best"))
+    save_mllib(model, run_path(spark, "boosted_search_best"))
     train.unpersist()
     return ranked
 
@@ -276,14 +281,16 @@ def _fold_log_loss(rows: DataFrame, models: list[ForestModel], n_settings: int,
     return [float(r[f"s{s}"]) for s in range(n_settings)]
 
 
-def train_model(spark: SparkSession, source_dir: str, n_iter: int = 10, folds: int = 3, seed: int = 42) -> DataFrame:
+def train_model(
+    spark: SparkSession, source_dir: str, n_iter: int = 10, folds: int = 3, seed: int = 42, table: str = "extra_trees_tuned_model"
+) -> DataFrame:
     """Tune, fit, report on and save the production extra-trees model.
 
     Ten settings are drawn from the search space and scored by 3-fold
     cross-validated log loss; all 30 fold forests grow in the same passes.
     The best setting is refitted on all training rows, reported on train and
-    hold-out rows, and saved with its feature order and its own decile edges
-    (percentiles 0, 10, ..., 100 of training P).
+    hold-out rows, and saved as ``table`` with its feature order and its own decile
+    edges: percentiles 10 to 90 of training P, and 0 and 1 as the outer ones.
     """
     rows, train = _training_folds(spark, source_dir, folds, seed)
     train = train.persist()
@@ -296,13 +303,12 @@ def train_model(spark: SparkSession, source_dir: str, n_iter: int = 10, folds: i
     model = et.fit_extra_trees(train.drop("FOLD"), best, FEATURES, "TARGET", keys)
     train.unpersist()
     scored = rows.select(*IDS, "IS_TEST", "TARGET", model.probability(rows).alias("P"))
-    path = output_path(spark, "models/extra_trees_tuned")
-    model.save(spark, path)  # before its edges, so that no later step can lose a finished fit
+    model.save(spark, table)  # before its edges, so that no later step can lose a finished fit
     # Later rows may score outside the range of the training rows. A decile between equal edges stays empty.
     edges = [0.0, *data_edges(scored.filter(~F.col("IS_TEST")), "P", repeated=True)[1:-1], 1.0]
     model.edges = tuple(edges)
-    model.save(spark, path)
-    stored = materialize(scored, run_path(spark, "train_model_scores"))
+    model.save(spark, table)
+    stored = stage(scored, "train_model_scores")
     _report_training(stored, model)
     return stored.select(*IDS, "IS_TEST", "P", fixed_decile("P", edges).alias("DECILE"))
 
@@ -365,7 +371,7 @@ def compare_models_out_of_time(
     gbt = md.fit_boosted_trees(train, FEATURES, "TARGET", 5, 100)
     parts.append(md.class1_probability(gbt, md.assemble(valid)).select("TARGET", "P").withColumn("MODEL", F.lit("boosted")))
     scored = parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumn("PREDICTED", predicted_class("P"))
-    scored = materialize(scored, run_path(spark, "model_comparison"))
+    scored = stage(scored, "model_comparison")
     metrics = ev.score_metrics(scored, by=["MODEL"])
     auc = ev.roc_auc(scored, by="MODEL").filter(F.col("MODEL") != "ALL").select("MODEL", "AUC")
     return metrics.join(auc, "MODEL").select("MODEL", "ROWS", "AUC", "ACCURACY", "PRECISION", "RECALL", "F1")

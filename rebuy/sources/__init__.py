@@ -1,18 +1,21 @@
 """Reading source tables and user SQL, and writing sinks."""
 
-from rebuy.sources.sinks import materialize, read_scores, write_csv, write_scores
+from rebuy.sources.sinks import open_table, replace_partitions, replace_table, stage, upsert, write_csv, write_scores
 from rebuy.sources.store import output_path, shared_dir
 from rebuy.sources.tables import read_query, read_source, read_table, register_sources
 
 __all__ = [
-    "materialize",
+    "open_table",
     "output_path",
     "read_query",
-    "read_scores",
     "read_source",
     "read_table",
     "register_sources",
+    "replace_partitions",
+    "replace_table",
     "shared_dir",
+    "stage",
+    "upsert",
     "write_csv",
     "write_scores",
 ]

@@ -16,15 +16,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for job outputs and lineage cuts.
 
     ``spark.checkpoint.dir`` when the session sets it (or a checkpoint folder
-    was set on the context); otherwise a ``_rebuy`` folder inside the
-    session's table warehouse, which is shared storage on a cluster.
+    was set on the context). A local session, whose one machine is the cluster,
+    may do without and uses a ``_rebuy`` folder inside its table warehouse.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
-        path = f"{warehouse.rstrip('/')}/_rebuy"
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_rebuy"
     return path.rstrip("/")
 
 
