@@ -68,7 +68,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     kept_out = held_out(F.col("doc_id"), 5, 0)
     labels = _table(spark, source_dir, "labels").filter(~kept_out).select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels))
     return scored.select("doc_id", kept_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 
 

@@ -16,8 +16,8 @@ and rejected; without any labelled row every text is.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -26,11 +26,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rebuy.llm.tables import saved
 from rebuy.llm.words import text_bytes
 
 FEATURES = 4096
 UNKNOWN = "und"
 PIECE = 1 << 18
+#: Tasks that the examples, whose number is bounded, are spread over.
+SAMPLE_PARTS = 16
 #: Sharpness of the confidence: a lead of 0.1 in cosine over one other language gives 0.88.
 SHARPNESS = 20.0
 _SPELLED = np.arange(256, dtype=np.uint32)
@@ -90,8 +93,12 @@ def _clustered(x: np.ndarray, k: int) -> np.ndarray:
     return centroids[sizes >= sizes.max() / 5]
 
 
+def _unpacked(counts: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zlib.decompress, counts.to_pylist())), dtype=np.uint16).reshape(-1, FEATURES)
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Trigram counts of each text, and of a short piece of it for the limits of short texts."""
+    """Trigram counts of each text that has any, and of a short piece of it for the limits of short texts."""
     for batch in batches:
         for start in range(0, batch.num_rows, 64):
             rows = batch.slice(start, 64)
@@ -100,35 +107,67 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for short, part in ((False, texts), (True, pieces)):
                 counts = trigram_counts(pa.array(part, pa.large_string())).clip(0, 65535).astype(np.uint16)
                 packed = pa.array([zlib.compress(c.tobytes(), 1) for c in counts])
-                yield pa.record_batch([rows["lang"], pa.array([short] * len(part)), packed], names=["lang", "short", "counts"])
+                yield pa.record_batch([rows["lang"], pa.array([short] * len(part)), packed], names=["lang", "short", "counts"]).filter(pa.array(counts.any(axis=1)))
+
+
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many examples of the partition there are, and how many hold each trigram."""
+    total, texts = 0, np.zeros(FEATURES, dtype=np.int64)
+    for batch in batches:
+        for start in range(0, batch.num_rows, 256):
+            counts = _unpacked(batch["counts"].slice(start, 256))
+            total, texts = total + len(counts), texts + (counts > 0).sum(axis=0)
+    yield pa.record_batch([pa.array([total]), pa.array([texts.tobytes()])], names=["total", "texts"])
+
+
+def _centroids(idf: np.ndarray, clusters: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that finds the centroids of one language."""
+
+    def cluster(rows: pa.Table) -> pa.Table:
+        counts = _unpacked(rows.sort_by("counts")["counts"]).astype(np.float32)
+        found = _clustered(_unit(np.log1p(counts) * idf), clusters).astype(np.float32)
+        return pa.table({"lang": rows["lang"].slice(0, 1).to_pylist() * len(found), "number": np.arange(len(found)), "centroid": [c.tobytes() for c in found]})
+
+    return cluster
+
+
+def _closest(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The size class of every example and its cosine with the closest centroid."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 256):
+            counts = _unpacked(batch["counts"].slice(start, 256))
+            yield pa.record_batch([pa.array(_size_class(counts)), pa.array(model.cosines(counts).max(axis=1).astype(np.float64))], names=["size", "cosine"])
 
 
 def fit_languages(docs: DataFrame, per_language: int = 1000, clusters: int = 3) -> LanguageModel | None:
-    """Fit on about ``per_language`` rows (text, lang) of each language, chosen by a hash of the text; None without any."""
+    """Fit on about ``per_language`` rows (text, lang) of each language, chosen by a hash of the text; None without any.
+
+    Examples stay on the executors: the driver gets only the model's own parts.
+    """
     labelled = docs.filter("lang IS NOT NULL AND text IS NOT NULL")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("_n"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) * F.col("_n") < per_language * 1_000_003
-    sample = labelled.select("text", "lang").join(sizes, "lang").filter(drawn).select("text", "lang")
-    rows = sample.mapInArrow(_examples, "lang string, short boolean, counts binary").toPandas().sort_values(["lang", "counts"])
-    counts = np.frombuffer(b"".join(map(zlib.decompress, rows.pop("counts"))), dtype=np.uint16).reshape(-1, FEATURES)
-    filled = counts.any(axis=1)
-    rows, counts = rows[filled], counts[filled]
-    short, lang = rows["short"].to_numpy(dtype=bool), rows["lang"].to_numpy()
-    languages = sorted(set(lang[~short]))
-    if not languages:
+    # One row per language, of which the model has several centroids anyway.
+    sample = labelled.select("text", "lang").join(F.broadcast(sizes), "lang").filter(drawn).select("text", "lang")
+    examples = saved(sample.repartition(SAMPLE_PARTS, "text").mapInArrow(_examples, "lang string, short boolean, counts binary"), "language-examples")
+    whole = examples.filter("NOT short")
+    parts = whole.mapInArrow(_frequencies, "total long, texts binary").collect()
+    total = sum(r["total"] for r in parts)
+    if not total:
         return None
-    whole = counts[~short].astype(np.float32)
-    idf = np.log((1 + len(whole)) / (1 + (whole > 0).sum(axis=0))).astype(np.float32) + 0.1
-    vectors = _unit(np.log1p(whole) * idf)
-    groups = [_clustered(vectors[lang[~short] == name], clusters) for name in languages]
-    of_centroid = np.repeat(np.arange(len(groups)), [len(g) for g in groups])
-    model = LanguageModel(languages, of_centroid, np.concatenate(groups).astype(np.float32), idf, np.zeros(16, np.float32))
-    best = np.concatenate([model.cosines(counts[i : i + 500]).max(axis=1) for i in range(0, len(counts), 500)])
-    size = _size_class(counts)
-    seen = np.array([best[size == i].min() if (size == i).any() else np.inf for i in range(16)])
+    idf = np.log((1 + total) / (1 + sum(np.frombuffer(r["texts"], dtype=np.int64) for r in parts))).astype(np.float32) + np.float32(0.1)
+    rows = whole.select("lang", "counts").groupBy("lang").applyInArrow(_centroids(idf, clusters), "lang string, number long, centroid binary").collect()
+    rows = sorted(rows, key=lambda r: (r["lang"], r["number"]))
+    languages = sorted({r["lang"] for r in rows})
+    of_centroid = np.array([languages.index(r["lang"]) for r in rows])
+    model = LanguageModel(languages, of_centroid, np.stack([np.frombuffer(r["centroid"], dtype=np.float32) for r in rows]), idf, np.zeros(16, np.float32))
+    near = examples.select("counts").mapInArrow(partial(_closest, model), "size long, cosine double").groupBy("size").agg(F.min("cosine").alias("cosine"))
+    seen = np.full(16, np.inf)
+    for row in near.collect():
+        seen[row["size"]] = row["cosine"]
     # Longer texts come closer to their centroid, so a size never asks for more than the next larger one shows.
     least = np.minimum.accumulate(seen[::-1])[::-1] / 2
-    return LanguageModel(languages, of_centroid, model.centroids, idf, np.where(np.isfinite(least), least, 0).astype(np.float32))
+    return replace(model, least=np.where(np.isfinite(least), least, 0).astype(np.float32))
 
 
 def _predict(model: LanguageModel | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

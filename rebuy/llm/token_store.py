@@ -16,6 +16,7 @@ can't be a ``doc_id``, as it stands for null.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame, Window
@@ -64,6 +66,9 @@ class Encoder:
             and normalizer.normalize_str(ascii_uppercase) == normalizer.normalize_str(ascii_lowercase)
             and self._ids([sample]) == [b"".join(self._ids(sample.lower().split()))]
         )
+        # Added tokens are found before the text is normalised, so their case counts and they may span words.
+        added = sorted(t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.content)
+        self.added = "|".join(map(re.escape, added))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [_packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -72,6 +77,14 @@ class Encoder:
         """The ids of every text as bytes."""
         if not self.by_word:
             return self._ids(texts.fill_null("").to_pylist())
+        if self.added:
+            marked = pc.match_substring_regex(texts, self.added, ignore_case=True).fill_null(False)
+            if pc.any(marked).as_py():
+                plain, special = iter(self._by_word(texts.filter(pc.invert(marked)))), iter(self._ids(texts.filter(marked).to_pylist()))
+                return [next(special if m else plain) for m in marked.to_pylist()]
+        return self._by_word(texts)
+
+    def _by_word(self, texts: pa.Array) -> list[bytes]:
         hashes, starts, ends, counts = word_spans(texts)
         if len(self.words) > CACHED_WORDS:
             self.words.clear()

@@ -34,6 +34,8 @@ NEIGHBOURS = 15
 BLOCK = 128
 #: How fast a vote falls with distance: at a cosine of 0.9 it is worth a third of one at 1.
 FALL = 11.0
+#: Tasks that the examples, whose number is bounded, are spread over.
+SAMPLE_PARTS = 16
 #: Weight of the term for all words outside the vocabulary.
 BACKGROUND = 0.5
 
@@ -144,12 +146,18 @@ def _example(terms: np.ndarray, idf: np.ndarray, batches: Iterator[pa.RecordBatc
             yield pa.record_batch([rows["doc_id"], rows["toxic"], pa.array([v.tobytes() for v in vectors])], names=["doc_id", "toxic", "vector"])
 
 
-def fit_toxicity(examples: DataFrame, per_label: int = 6000, max_terms: int = 500) -> ToxicityIndex | None:
-    """Index about ``per_label`` rows (doc_id, text, toxic) of each label, chosen by a hash of the text; None without any."""
-    labelled = examples.filter("toxic IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), (F.col("toxic") > 0).cast("double").alias("toxic"))
-    sizes = labelled.groupBy("toxic").agg(F.count("*").alias("_n"))
-    drawn = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_003)) * F.col("_n") < per_label * 1_000_003
-    sample = saved(labelled.join(sizes, "toxic").filter(drawn).select("doc_id", "text", "toxic"), "examples")
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 6000, max_terms: int = 500) -> ToxicityIndex | None:
+    """Index about ``per_label`` documents (doc_id, text) of each of the ``labels`` (doc_id, toxic); None without any.
+
+    The sample is drawn from the labels by a hash of ``doc_id``, so its ids are few
+    enough to send to all tasks, and only the texts of the sample are moved.
+    """
+    labels = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), (F.col("toxic") > 0).cast("double").alias("toxic"))
+    sizes = labels.groupBy("toxic").agg(F.count("*").alias("_n"))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) * F.col("_n") < per_label * 1_000_003
+    chosen = labels.join(F.broadcast(sizes), "toxic").filter(drawn).select("doc_id", "toxic")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    sample = saved(texts.join(F.broadcast(chosen), "doc_id").repartition(SAMPLE_PARTS, "doc_id").select("doc_id", "text", "toxic"), "examples")
     counted = sample.groupBy("toxic").count().collect()
     total, positive = sum(r["count"] for r in counted), sum(r["count"] for r in counted if r["toxic"])
     if not total:

@@ -41,16 +41,16 @@ def test_held_out_toxic_texts_score_high(spark):
     # Made-up labels: texts with an invented insult are toxic.
     rows = [(i, prose(i, 30) + (" zorgblat grumpf" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    index = fit_toxicity(docs.filter("doc_id < 240"))
+    index = fit_toxicity(docs, docs.filter("doc_id < 240"))
     scores = {r["doc_id"]: r["score"] for r in score_toxicity(docs.filter("doc_id >= 240"), index).collect()}
     assert all((s >= 0.5) == (i % 3 == 0) for i, s in scores.items())
 
 
 def test_odd_texts_have_a_toxicity(odd_docs, no_docs):
-    index = fit_toxicity(odd_docs.withColumn("toxic", F.col("doc_id") % 2))
+    index = fit_toxicity(odd_docs, odd_docs.withColumn("toxic", F.col("doc_id") % 2))
     rows = score_toxicity(odd_docs, index).collect()
     assert len(rows) == odd_docs.count() and all(0 <= r["score"] <= 1 for r in rows)
-    assert fit_toxicity(no_docs.withColumn("toxic", F.lit(1))) is None
+    assert fit_toxicity(no_docs, no_docs.withColumn("toxic", F.lit(1))) is None
     assert {r["score"] for r in score_toxicity(odd_docs, None).collect()} == {0.0}
 
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rebuy.llm.main_text import extract_main_text
 from rebuy.llm.mixing import mix_sources
-from rebuy.llm.token_store import TokenFile, read_tokens, write_tokens
+from rebuy.llm.token_store import Encoder, TokenFile, read_tokens, write_tokens
 from rebuy.llm.web_archives import read_archives, write_archives
 from tests.llm.conftest import prose
 
@@ -82,3 +85,30 @@ def test_main_text_leaves_the_template_out(spark):
     assert all(found[i] == f"Title {i} {prose(i)} & bold" for i in range(5))
     assert (found[8], found[None], found[9]) == ("", "loose", "")
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_main_text_goes_by_whole_names_and_by_repetition(spark):
+    # Made-up pages: attributes that only mention such words, and a notice without any name inside every article.
+    kept = [
+        '<div style="overflow:hidden">{}</div>', '<p title="the hidden valley">{}</p>', '<div data-id="comment-policy">{}</div>',
+        '<section class="related-work">{}</section>', '<div class="social-history">{}</div>', "<p>{}</p>",
+    ]
+    notice = "<p>Please read our <i>rules</i> first.</p>"
+    frame = "<body><nav>Home</nav><article><p>{}</p>{}{}<div class='comment-list'>Nice!</div><div class='cookie-notice'>Ok?</div></article></body>"
+    rows = [(i, f"http://host/{i}", frame.format(prose(i), notice, k.format(f"More {i}"))) for i, k in enumerate(kept)]
+    rows += [(10 + i, f"http://small/{i}", frame.format(prose(i), notice, "")) for i in range(2)]
+    rows += [(20 + i, f"http://copies/{i}", frame.format(prose(1), notice, "")) for i in range(8)]
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {i: found[i] for i in range(6)} == {i: f"{prose(i)} More {i}" for i in range(6)}
+    assert found[10] == f"{prose(0)} Please read our rules first."  # two pages don't show a template
+    assert {found[20 + i] for i in range(8)} == {f"{prose(1)} Please read our rules first."}  # copies of one page neither
+
+
+def test_ids_equal_the_tokenizers_whatever_words_came_before():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = Encoder(path)
+    assert encoder.by_word
+    texts = ["a <|ENDOFTEXT|> b", prose(1), "a <|endoftext|> b", "x<|endoftext|>y", None, "", "<|EndOfText|>", prose(1).upper(), "It's 12 caf\u00e9s \U0001f600"]
+    for part in (texts, texts[::-1], texts[:1], texts[2:3]):
+        expected = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in part]
+        assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in encoder.encode(pa.array(part))] == expected
