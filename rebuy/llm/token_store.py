@@ -69,6 +69,7 @@ class Encoder:
         # Added tokens are found before the text is normalised, so their case counts and they may span words.
         added = sorted(t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.content)
         self.added = "|".join(map(re.escape, added))
+        self.opening = os.path.commonprefix([t.lower() for t in added])
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [_packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -77,7 +78,8 @@ class Encoder:
         """The ids of every text as bytes."""
         if not self.by_word:
             return self._ids(texts.fill_null("").to_pylist())
-        if self.added:
+        # Few texts hold what all added tokens begin with, which is quick to look for.
+        if self.added and pc.any(pc.match_substring(texts, self.opening, ignore_case=self.opening.upper() != self.opening)).as_py():
             marked = pc.match_substring_regex(texts, self.added, ignore_case=True).fill_null(False)
             if pc.any(marked).as_py():
                 plain, special = iter(self._by_word(texts.filter(pc.invert(marked)))), iter(self._ids(texts.filter(marked).to_pylist()))
