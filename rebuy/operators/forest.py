@@ -47,8 +47,6 @@ NODE_SCHEMA = T.StructType(
     ]
 )
 
-# Largest node table brought to the driver as a model.
-MAX_MODEL_NODES = 5_000_000
 # Up to this many nodes a forest scores as generated CASE expressions.
 MAX_EXPRESSION_NODES = 4_000
 
@@ -160,13 +158,8 @@ class ForestModel:
         return cls(trees=trees, features=features, **kw)
 
     @classmethod
-    def from_table(
-        cls, nodes: DataFrame, features: Sequence[str] = MODEL_FEATURES, max_nodes: int = MAX_MODEL_NODES, **kw
-    ) -> "ForestModel":
-        """Load a node table, after checking it is of model size."""
-        n = nodes.count()
-        if n > max_nodes:
-            raise ValueError(f"node table has {n} rows, above the model limit of {max_nodes}")
+    def from_table(cls, nodes: DataFrame, features: Sequence[str] = MODEL_FEATURES, **kw) -> "ForestModel":
+        """Load a node table; a model of any size that its growth on the driver allowed loads again."""
         cols = [c.name for c in NODE_SCHEMA.fields]
         return cls.from_pandas(nodes.select(*cols).toPandas(), features, **kw)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -84,29 +84,6 @@ def fit_boosted_trees(
     return gbt.fit(assemble(train, features))
 
 
-def forest_importance(
-    df: DataFrame, features: Sequence[str] = MODEL_FEATURES, label: str = "TARGET", trees: int = 30, seed: int = 0
-) -> list[float]:
-    """Gini importance from a random forest grown as deep as MLlib allows (per-tree normalised, averaged).
-
-    256 bins keep candidate thresholds close to the exact split points of an
-    unbinned forest.
-    """
-    rf = RandomForestClassifier(
-        featuresCol=_VEC,
-        labelCol=label,
-        numTrees=trees,
-        impurity="gini",
-        maxDepth=30,
-        featureSubsetStrategy="sqrt",
-        seed=seed,
-        maxBins=256,
-        minInstancesPerNode=1,
-    )
-    model = rf.fit(assemble(df, features))
-    return [float(v) for v in model.featureImportances.toArray()]
-
-
 def f1_class1(scored: DataFrame, label: str = "TARGET", p: str = "P", threshold: float = 0.5) -> float:
     pred = F.col(p) > threshold
     y = F.col(label) == 1

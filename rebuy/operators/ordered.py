@@ -1,7 +1,7 @@
 """Order statistics without single-task windows: running totals, ranks, exact quantiles.
 
 A window with no partition (or partitioned only by a binary label) runs in one
-task. Instead, the ordering key is cut into ``buckets`` ranges from an
+task. Instead, the ordering key is cut into ranges, more for more rows, from an
 approximate quantile sketch; each bucket is totalled, bucket offsets come from
 a window over the tiny totals table, and the running sum is finished by a
 window partitioned by (group, bucket). Work spreads over ``buckets x groups``
@@ -18,7 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+#: Rows that one range of the ordering key holds about, and the least and most ranges.
+ROWS_PER_RANGE = 1_000_000
+FEWEST_RANGES, MOST_RANGES = 16, 4096
 
 
 def _bucket_expr(key: Column, edges: Sequence[float]) -> Column:
@@ -28,13 +30,17 @@ def _bucket_expr(key: Column, edges: Sequence[float]) -> Column:
     return F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges]), lambda e: e < key))
 
 
-def _bucket_edges(df: DataFrame, order_col: str, buckets: int) -> list[float]:
-    if buckets <= 1:
+def _bucket_edges(df: DataFrame, order_col: str, buckets: int | None) -> list[float]:
+    """Edges of ``buckets`` ranges, or of as many as the number of rows asks for; one pass either way."""
+    if buckets is not None and buckets <= 1:
         return []
-    probs = [i / buckets for i in range(1, buckets)]
+    finest = buckets or MOST_RANGES
+    probs = [i / finest for i in range(1, finest)]
     sketch = df.select(F.col(order_col).cast("double").alias("_k")).filter(F.col("_k").isNotNull() & ~F.isnan("_k"))
-    edges = sketch.agg(F.percentile_approx("_k", probs, 1000).alias("e")).first()["e"]
-    return sorted(set(edges or []))
+    row = sketch.agg(F.percentile_approx("_k", probs, max(1000, 2 * finest)).alias("e"), F.count(F.lit(1)).alias("n")).first()
+    wanted = buckets or min(MOST_RANGES, max(FEWEST_RANGES, row["n"] // ROWS_PER_RANGE))
+    edges = row["e"] or []
+    return sorted({edges[i * finest // wanted - 1] for i in range(1, wanted)}) if edges else []
 
 
 def running_totals(
@@ -43,7 +49,7 @@ def running_totals(
     value_cols: Sequence[str],
     group_cols: Sequence[str] = (),
     descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     tie_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``_cum_<v>`` (inclusive running sum in key order) and ``_total_<v>`` per group.
@@ -91,7 +97,7 @@ def exact_quantiles(
     value_cols: Sequence[str],
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles at position ``(n - 1) q`` of the sorted non-missing values.
 

@@ -120,10 +120,15 @@ def fit_boosted_trees(spark: SparkSession, source_dir: str, max_depth: int = 5,
     return md.class1_probability(model, md.assemble(rows)).select(*IDS, "IS_TEST", "P")
 
 
+# Trees of any depth; each split is the best of many thresholds for a few random features.
+SCREENING_PARAMS = et.ExtraTreesParams(n_estimators=30, max_depth=None, criterion="gini", thresholds=16, class_weight=None, seed=0)
+
+
 def forest_screen(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Features ranked by Gini importance of a 30-tree random forest over all labelled rows."""
+    """Features ranked by Gini importance of a 30-tree random forest without depth limit over all labelled rows."""
     rows = preprocess(labelled(read_extract(spark, source_dir)))
-    values = md.forest_importance(rows, FEATURES)
+    forest = et.fit_extra_trees(rows, SCREENING_PARAMS, FEATURES, "TARGET", list(rows.columns))
+    values = et.importances(forest, "gini").tolist()
     table = spark.createDataFrame(list(zip(FEATURES, values)), "FEATURE string, IMPORTANCE double")
     return rank_desc(table, "IMPORTANCE").select("FEATURE", "IMPORTANCE", "RANK")
 
@@ -325,27 +330,7 @@ def _report_training(scored: DataFrame, model: ForestModel) -> None:
     for r in ev.roc_auc(split).collect():
         log.info("auc %s", r.asDict())
     log.info("roc points on test rows: %s", ev.roc_curve(split.filter(F.col("IS_TEST"))).count())
-    log.info("importances %s", dict(zip(model.features, np.round(forest_importances(model), 4))))
-
-
-def forest_importances(model: ForestModel) -> np.ndarray:
-    """Weighted entropy decrease per feature, normalised per tree and averaged over trees."""
-    p = len(model.features)
-    total = np.zeros(p)
-    for t in model.trees:
-        w0, w1 = t.weight0.copy(), t.weight1.copy()
-        for i in range(t.n_nodes - 1, -1, -1):
-            if t.left[i] >= 0:
-                w0[i] = w0[t.left[i]] + w0[t.right[i]]
-                w1[i] = w1[t.left[i]] + w1[t.right[i]]
-        h = et._entropy(w0, w1) * (w0 + w1)
-        imp = np.zeros(p)
-        for i in np.flatnonzero(t.left >= 0):
-            if t.feature[i] < p:
-                imp[t.feature[i]] += h[i] - h[t.left[i]] - h[t.right[i]]
-        if imp.sum() > 0:
-            total += imp / imp.sum()
-    return total / max(len(model.trees), 1)
+    log.info("importances %s", dict(zip(model.features, np.round(et.importances(model), 4))))
 
 
 def compare_models_out_of_time(

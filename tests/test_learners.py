@@ -7,7 +7,6 @@ the model features, with about 10% of labels flipped by a hash of the key.
 from __future__ import annotations
 
 import math
-import tempfile
 
 import numpy as np
 import pandas as pd
@@ -19,7 +18,7 @@ from rebuy.operators import evaluation as ev
 from rebuy.operators import extra_trees as et
 from rebuy.operators import models as md
 from rebuy.operators.forest import ForestModel
-from rebuy.plans.training import draw_settings, EXTRA_TREES_SPACE, forest_importances
+from rebuy.plans.training import draw_settings, EXTRA_TREES_SPACE, SCREENING_PARAMS
 
 FEATURES = list(MODEL_FEATURES)
 
@@ -52,12 +51,11 @@ def test_extra_trees_learn_and_reproduce(spark, planted):
     p2 = [r[0] for r in planted.select(again.probability(planted)).collect()]
     assert p1 == p2
     assert all(0.0 <= p <= 1.0 for p in p1)
-    path = tempfile.mkdtemp(prefix="rebuy-model-")
-    model.save(spark, path)
-    loaded = ForestModel.load(spark, path)
+    model.save(spark, "learned_forest")
+    loaded = ForestModel.load(spark, "learned_forest")
     p3 = [r[0] for r in planted.select(loaded.probability(planted, max_expression_nodes=0)).collect()]
     assert p1 == p3
-    imp = forest_importances(model)
+    imp = et.importances(model)
     assert math.isclose(imp.sum(), 1.0) and imp.argmax() in (FEATURES.index("FREQUENCY_6M"), FEATURES.index("PH_PFREQ90D"))
 
 
@@ -70,6 +68,61 @@ def test_pruning_never_adds_leaves(planted):
         assert (tb.left < 0).sum() <= (ta.left < 0).sum()
 
 
+def _pruned_step_by_step(tree, alpha):
+    """Leaves left when the weakest link is looked for afresh after every collapse."""
+    left, right = tree.left.copy(), tree.right.copy()
+    total = tree.weight0[0] + tree.weight1[0]
+    risk = (tree.weight0 + tree.weight1) / total * et._entropy(tree.weight0, tree.weight1)
+
+    def below(i):
+        return [i] if left[i] < 0 else below(left[i]) + below(right[i])
+
+    while True:
+        reached, links = [0], []
+        for i in reached:
+            if left[i] >= 0:
+                reached += [left[i], right[i]]
+                leaves = below(i)
+                links.append(((risk[i] - risk[leaves].sum()) / (len(leaves) - 1), i))
+        if not links or min(links)[0] > alpha:
+            return sorted(zip(tree.weight0[below(0)], tree.weight1[below(0)], strict=True))
+        left[min(links)[1]] = -1
+
+
+def test_pruning_equals_the_definition(planted):
+    params = et.ExtraTreesParams(n_estimators=4, max_depth=9, min_samples_leaf=2, seed=5)
+    for tree in et.fit_extra_trees(planted, params, FEATURES, "TARGET", ["CUSTOMER_ID"]).trees:
+        for alpha in (1e-4, 1e-3, 1e-2, 1.0):
+            pruned = et.prune_tree(tree, alpha)
+            leaf = pruned.left < 0
+            assert sorted(zip(pruned.weight0[leaf], pruned.weight1[leaf], strict=True)) == _pruned_step_by_step(tree, alpha)
+
+
+def test_batches_of_nodes_grow_whole_trees(planted):
+    params = et.ExtraTreesParams(n_estimators=5, max_depth=4, min_samples_leaf=2, bootstrap=False, seed=2)
+    train = et.training_table(planted, FEATURES, "TARGET", ["CUSTOMER_ID"]).persist()
+    for batch in (3, 50_000):
+        (model,) = et.ExtraTreesGrower(train, len(FEATURES), batch).grow([et.ForestJob(params)])
+        for tree in model.trees:
+            leaf = tree.left < 0
+            assert leaf.sum() > 4 and (tree.weight0 + tree.weight1)[leaf].sum() == 3000
+
+
+def test_screening_forest_finds_the_signal_at_any_depth(spark, planted):
+    params = et.ExtraTreesParams(**{**SCREENING_PARAMS.as_dict(), "n_estimators": 6})
+    importance = et.importances(et.fit_extra_trees(planted, params, FEATURES, "TARGET", ["CUSTOMER_ID"]), "gini")
+    assert math.isclose(importance.sum(), 1.0)
+    assert {FEATURES[i] for i in np.argsort(-importance)[:2]} == {"FREQUENCY_6M", "PH_PFREQ90D"}
+    # Values so far apart that a split takes off little more than the highest one: 60 of them need a deep tree.
+    steps = spark.createDataFrame([(17.0**i, 0.0, i % 2) for i in range(60) for _ in range(3)], "SALES_6M double, nothing double, TARGET int")
+    deep = et.ExtraTreesParams(**{**params.as_dict(), "n_estimators": 1, "bootstrap": False})
+    (tree,) = et.fit_extra_trees(steps, deep, ["SALES_6M", "nothing"], "TARGET").trees
+    depth = np.zeros(tree.n_nodes, dtype=int)
+    for i in np.flatnonzero(tree.left >= 0):
+        depth[tree.left[i]] = depth[tree.right[i]] = depth[i] + 1
+    assert depth.max() > 30 and set(tree.leaf_value()[tree.left < 0]) == {0.0, 1.0}
+
+
 def test_oob_matches_brute_force(planted):
     params = et.ExtraTreesParams(n_estimators=8, max_depth=5, min_samples_leaf=2, seed=11)
     model = et.fit_extra_trees(planted, params, FEATURES, "TARGET", ["CUSTOMER_ID"])
@@ -90,9 +143,6 @@ def test_rivals_learn(planted):
     gbt = md.fit_boosted_trees(planted, FEATURES, "TARGET", 3, 15)
     scored = md.class1_probability(gbt, md.assemble(planted))
     assert ev.roc_auc(scored, by=None).first()["AUC"] > 0.8
-    imp = md.forest_importance(planted, FEATURES, trees=10)
-    top = sorted(range(len(FEATURES)), key=lambda i: -imp[i])[:2]
-    assert {FEATURES[i] for i in top} == {"FREQUENCY_6M", "PH_PFREQ90D"}
 
 
 def test_search_space_draws_are_distinct():
