@@ -307,7 +307,8 @@ WHERE rn = 1"""
     q.update(more_reference_sql(feature_table))
     q["build_training_rows"] = (_SQL_DIR / "training_rows.sql").read_text()
     q["null_profile"] = _null_profile_sql()
-    q["score_customers"] = _score_customers_sql(feature_table)
+    q["score_customers"] = f"{_scores_ctes(feature_table)}\nSELECT CUSTOMER_ID, PREVIOUS_PURCHASE, DECILE, P FROM scores"
+    q.update(_campaign_sql(feature_table))
     return {k: v for k, v in q.items() if v}
 
 
@@ -334,12 +335,11 @@ def _null_profile_sql() -> str:
     return "\nUNION ALL ".join(parts)
 
 
-def _score_customers_sql(feature_table: str) -> str:
-    """Feature table at as_of, cleaned by name rules and scored by walking forest_nodes."""
-    cols = ", ".join(f"CAST(r.{f} AS DOUBLE) AS {f}" for f in MODEL_FEATURES)
+def _scores_ctes(feature_table: str) -> str:
+    """``scores``: the feature table, cleaned by name rules and scored by walking forest_nodes."""
     return f"""WITH RECURSIVE features AS ({feature_table}),
 clean AS (
-    SELECT CUSTOMER_ID, PREVIOUS_PURCHASE,
+    SELECT CUSTOMER_ID, ADDRESS_ID, PREVIOUS_PURCHASE,
            CAST(trunc(greatest(coalesce(SALES_6M, 0), 0)) AS BIGINT) AS SALES_6M,
            coalesce(FREQUENCY_6M, 0) AS FREQUENCY_6M,
            coalesce(BUYS_Q_03, 0) AS BUYS_Q_03, coalesce(COUPON_Q_03, 0) AS COUPON_Q_03,
@@ -367,10 +367,26 @@ probs AS (
     SELECT w.rid, avg(n.weight1 / (n.weight0 + n.weight1)) AS P
     FROM walk w JOIN forest_nodes n ON n.tree = w.tree AND n.node = w.node
     WHERE n.left_child = -1 GROUP BY w.rid
-)
-SELECT r.CUSTOMER_ID, CAST(r.PREVIOUS_PURCHASE AS TIMESTAMP) AS PREVIOUS_PURCHASE,
-       CAST({_DECILE_CASE.replace('P ', 'p.P ').replace('(P)', '(p.P)')} AS BIGINT) AS DECILE, p.P
-FROM numbered r JOIN probs p ON p.rid = r.rid"""
+),
+scores AS (
+    SELECT r.CUSTOMER_ID, r.ADDRESS_ID, CAST(r.PREVIOUS_PURCHASE AS TIMESTAMP) AS PREVIOUS_PURCHASE,
+           CAST({_DECILE_CASE.replace('P ', 'p.P ').replace('(P)', '(p.P)')} AS BIGINT) AS DECILE, p.P
+    FROM numbered r JOIN probs p ON p.rid = r.rid
+)"""
+
+
+def _campaign_sql(feature_table: str) -> dict[str, str]:
+    """Statements for the campaign jobs, over the scored customers, the scored extract or the paired sales."""
+    text = {f.stem: f.read_text() for f in _SQL_DIR.glob("*.sql")}
+    past = _scores_ctes(feature_table.replace("2021-09-30", "2021-06-30"))
+    paired = f"WITH paired AS ({text['paired_sales']})\n"
+    return {
+        "mailing_list": f"{_scores_ctes(feature_table)}\n{text['mailing_list']}",
+        "campaign_backtest": f"{past}, sold AS ({text['paired_sales']})\n{text['campaign_backtest']}",
+        "return_curve": paired + text["return_curve"],
+        "rfm_snapshots": paired + text["rfm_snapshots"],
+        "calibrate_scores": f"WITH RECURSIVE {SCORED_EXTRACT_CTE}\n{text['calibrate_scores']}",
+    }
 
 
 _NUMERIC_EXTRACT = [c for c, _ in _EXTRACT_COLUMNS if c not in ("CUSTOMER_ID", "COHORT", "ADDRESS_ID", "PREVIOUS_PURCHASE", "FP")]
