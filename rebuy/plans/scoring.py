@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebuy.constants import DEFAULT_AS_OF, SCORE_COLUMNS
+from rebuy.functions.cleaning import preprocess
+from rebuy.operators.explanation import explain
 from rebuy.operators.forest import ForestModel
-from rebuy.operators.scoring import score_rows, score_summary, scores_table
+from rebuy.operators.scoring import ID_COLUMNS, score_rows, score_summary, scores_table
 from rebuy.plans.features import as_date, build_feature_history, build_feature_table, load_sources
 from rebuy.sources.sinks import format_scores, replace_partitions, replace_table, stage, write_csv, write_scores
 from rebuy.sources.store import run_path
@@ -75,6 +77,11 @@ def score_cohort_extract(
     return publish_scores(spark, scored, "cohort_extract", table, csv, if_exists)
 
 
+def explain_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every row of the extract with its score and how much each model feature raises or lowers it."""
+    return explain(preprocess(read_source(spark, source_dir, "cohort_extract")), load_forest(spark, source_dir), ID_COLUMNS)
+
+
 def score_customers(
     spark: SparkSession,
     source_dir: str,
