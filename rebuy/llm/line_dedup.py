@@ -1,13 +1,19 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are compared without case and ASCII punctuation. Equal ones are merged by
-hash first. Of the distinct lines, 64-bit SimHashes over runs of letters find the
-near ones: of n blocks of a hash, three differing bits leave n - 3 alike, so lines
-meet on every choice of n - 3 blocks, and an edit distance of at most a tenth of
-the longer line, and of 100 characters, confirms them. The more lines, the more blocks, which keeps chance
-meetings rare. In each bucket
-lines are compared with the first one only. Of each connected group the occurrence
-in the first document (by ``doc_id``) stays.
+Lines are compared without case and ASCII punctuation. Equal ones share a key.
+Near ones are found by SimHash: the words of a line are dealt into blocks by their
+own hash, and each block has a SimHash of its words. An edited word touches one or
+two blocks, so of near lines some block stays alike (the pigeonhole principle),
+and lines meet where a block is equal. The longer the line, the more blocks, each
+of about WORDS words. Of the lines that meet, those whose whole SimHashes are close
+are candidates, and an edit distance of at most a tenth of the longer line
+confirms them. Of each connected group the occurrence in the first document (by
+``doc_id``) stays.
+
+Lines that meet on a block are not all compared with each other: the first becomes
+a leader and takes in the lines like it, the next one left over is a leader too,
+and so on, and every leader is compared with all lines there. So thousands of
+variants of a line cost one comparison each.
 
 Defined results: lines without letters or digits always stay; a null text stays
 null; a document that loses all its lines becomes an empty text; rows with equal
@@ -17,87 +23,193 @@ id and text count as one document and get the same result; rows with a null
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebuy.llm.components import connected_components
 from rebuy.llm.tables import saved
-from rebuy.llm.words import LETTERS, mix, text_bytes, word_spans
+from rebuy.llm.words import LETTERS, mix, word_spans
 
-#: Bits in which near lines may differ, and their edits as a share of the longer line and in all.
-MOST_BITS = 3
+#: Edits of near lines as a share of the longer one.
 EDITED_SHARE = 0.1
-EDITS = 100
-#: Letters in a run. Shorter runs are so common that the hashes of unrelated lines agree.
-GRAM = 6
-#: Bytes hashed at a time; fewer than a counter of 16 bits can count.
-PIECE = 60_000
+#: Words in a block, about, and the fewest that are compared without those of the next block.
+WORDS = 8
+FEWEST = 3
+#: Bits in which the SimHashes of near lines may differ. A tenth of the words changed makes 9 differ on average.
+MOST_BITS = 16
+#: Edits up to which the method for few edits is tried first.
+MANY_EDITS = 100
+_BETWEEN = re.compile(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _COUNTERS = np.uint64(0x0001000100010001)
-_SPELLED = np.full(256, 32, dtype=np.uint64)
-_SPELLED[LETTERS] = np.flatnonzero(LETTERS)
-_SPELLED[65:91] = np.arange(97, 123)
-
-
-def _simhashes(lines: pa.Array) -> np.ndarray:
-    """Majority of each bit over the hashed runs of GRAM letters of every line."""
-    data, offsets = text_bytes(lines)
-    ones, total = np.zeros((len(lines), 64), dtype=np.int64), np.zeros(len(lines), dtype=np.int64)
-    for low in range(0, len(data), PIECE):
-        letters = _SPELLED[data[low : low + PIECE + GRAM - 1]]
-        first = np.searchsorted(offsets, low, side="right") - 1
-        inner = offsets[first : np.searchsorted(offsets, low + PIECE + GRAM - 1) + 1].clip(low, low + len(letters)) - low
-        line = np.repeat(np.arange(len(inner) - 1), np.diff(inner))
-        n = max(0, len(letters) - GRAM + 1)
-        use = line[:n] == line[GRAM - 1 :]
-        grams = sum(letters[i : i + n] << np.uint64(8 * i) for i in range(GRAM))
-        hashes, line = mix(grams[use]), line[:n][use]
-        if len(line):
-            starts = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
-            # Each sum holds four counters: those of the bits i, i + 16, i + 32 and i + 48.
-            sums = [np.add.reduceat((hashes >> np.uint64(i)) & _COUNTERS, starts) for i in range(16)]
-            ones[first + line[starts]] += np.stack(sums, axis=1).view(np.uint16)
-            total[first + line[starts]] += np.diff(np.append(starts, len(line)))
+_PLACE = "document long, rank long, number long, key long"
+_FOUND = ["a", "b", "bucket", "key", "near"]
+
+
+def _majorities(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """SimHash of each run of hashed words: every bit as most of the words have it."""
+    if not len(starts):
+        return np.zeros(0, dtype=np.uint64)
+    total = np.diff(np.append(starts, len(words)))
+    ones = np.zeros((len(starts), 64), dtype=np.int64)
+    if total.max() < 65_536:
+        # Each sum holds four counters: those of the bits i, i + 16, i + 32 and i + 48.
+        sums = [np.add.reduceat((words >> np.uint64(i)) & _COUNTERS, starts) for i in range(16)]
+        ones[:] = np.stack(sums, axis=1).view(np.uint16).reshape(len(starts), 16, 4).transpose(0, 2, 1).reshape(len(starts), 64)
+    else:
+        for i in range(64):
+            ones[:, i] = np.add.reduceat((words >> np.uint64(i)) & np.uint64(1), starts)
     return np.packbits(2 * ones > total[:, None], axis=1).view(np.uint64).ravel()
 
 
-def _keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the words of every line in their order, and the bytes of the words with a space after each."""
-    words, first, end, counts = word_spans(lines, LETTERS)
-    keys, full = np.zeros(len(lines), dtype=np.uint64), np.flatnonzero(counts)
-    sizes = np.bincount(np.repeat(np.arange(len(lines)), counts), weights=end - first + 1, minlength=len(lines)).astype(np.int64)
+def _keys(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Hash of the words of every line in their order."""
+    keys, full = np.zeros(len(counts), dtype=np.uint64), np.flatnonzero(counts)
     starts = (np.cumsum(counts) - counts)[full]
     if len(full):
         place = (np.arange(len(words)) - np.repeat(starts, counts[full])).astype(np.uint64)
         keys[full] = np.add.reduceat(mix(words + place * np.uint64(0x9E3779B97F4A7C15)), starts)
-    return keys, sizes
+    return keys
+
+
+def _blocks(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The line and the hash of every block of lines with so many words each.
+
+    The number of blocks is a power of two. Lines about as long as where it changes
+    have blocks of both kinds, so that they meet shorter and longer ones.
+    """
+    blocks = [np.maximum(2, np.round(np.log2(np.maximum(counts * f, 1) / WORDS))).astype(np.int64) for f in (0.92, 1.08)]
+    line = np.repeat(np.arange(len(counts)), counts)
+    dealt = mix(words)
+    lines, hashes = [], []
+    for use, power in ((np.ones(len(counts), dtype=bool), blocks[0]), (blocks[0] != blocks[1], blocks[1])):
+        at = np.flatnonzero(use[line])
+        block = (dealt[at] & ((np.uint64(1) << power[line[at]].astype(np.uint64)) - np.uint64(1))).astype(np.int64)
+        # A word counts once, or common words would decide the hash.
+        order = np.lexsort((words[at], block, line[at]))
+        at, block = at[order], block[order]
+        other = np.append(True, (np.diff(words[at]) != 0) | (np.diff(line[at]) != 0))[: len(at)]
+        at, block = at[other], block[other]
+        new = np.append(True, (np.diff(line[at]) != 0) | (np.diff(block) != 0))[: len(at)]
+        starts = np.flatnonzero(new)
+        of, value = line[at[starts]], _majorities(words[at], starts)
+        size = np.diff(np.append(starts, len(at)))
+        # The block after this one; after the last of a line comes its first.
+        following = np.arange(1, len(of) + 1)
+        if len(of):
+            first = np.flatnonzero(np.append(True, np.diff(of) != 0))
+            following[np.append(first[1:], len(of)) - 1] = first
+            value = np.where(size < FEWEST, mix(value) + value[following], value)
+        lines.append(of)
+        hashes.append(mix(value + (power[of] * 64).astype(np.uint64) + block[starts].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+    return np.concatenate(lines), np.concatenate(hashes)
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All lines of the texts, and how many each has."""
+    split = pc.split_pattern(texts.fill_null("").cast(pa.large_string()), "\n")
+    return split.flatten(), pc.list_value_length(split).to_numpy()
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Key and place of every line that has words."""
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             rows = batch.slice(start, 500)
-            split = pc.split_pattern(rows["text"].fill_null("").cast(pa.large_string()), "\n")
-            lines, many = split.flatten(), pc.list_value_length(split).to_numpy()
-            keys, sizes = _keys(lines)
-            near = _simhashes(lines)
+            lines, many = _split(rows["text"])
+            words, _, _, counts = word_spans(lines, LETTERS)
             number = np.arange(len(lines)) - np.repeat(np.cumsum(many) - many, many)
-            at = np.repeat(np.arange(len(rows)), many)
-            keep = pa.array(sizes > 0)
-            columns = [rows["document"].take(pa.array(at)), rows["rank"].take(pa.array(at)), pa.array(number), pa.array(keys.view(np.int64)), pa.array(near.view(np.int64)), pa.array(sizes), lines.cast(pa.string())]
-            yield pa.record_batch(columns, names=["document", "rank", "number", "key", "near", "size", "line"]).filter(keep)
+            at = pa.array(np.repeat(np.arange(len(rows)), many))
+            columns = [rows["document"].take(at), rows["rank"].take(at), pa.array(number), pa.array(_keys(words, counts).view(np.int64))]
+            yield pa.record_batch(columns, names=["document", "rank", "number", "key"]).filter(pa.array(counts > 0))
 
 
-def within_edits(a: str, b: str, most: int) -> bool:
-    """Whether at most ``most`` edits of a character turn ``a`` into ``b``.
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each block of each line, with the key and the SimHash of the line. Lines repeated within a batch come once."""
+    for batch in batches:
+        seen = np.zeros(0, dtype=np.uint64)
+        for start in range(0, batch.num_rows, 500):
+            lines, _ = _split(batch["text"].slice(start, 500))
+            words, _, _, counts = word_spans(lines, LETTERS)
+            keys = _keys(words, counts)
+            new = np.zeros(len(keys), dtype=bool)
+            new[np.unique(keys, return_index=True)[1]] = True
+            new &= (counts > 0) & ~np.isin(keys, seen)
+            seen = np.append(seen, keys[new])
+            words, counts, keys = words[np.repeat(new, counts)], counts[new], keys[new]
+            near = _majorities(words, np.cumsum(counts) - counts)
+            line, bucket = _blocks(words, counts)
+            yield pa.record_batch([pa.array(c.view(np.int64)) for c in (bucket, keys[line], near[line])], names=["bucket", "key", "near"])
+
+
+def _led(bucket: np.ndarray, key: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs (line, leader) of close lines by row, and whether each row is a leader. Rows are sorted by bucket."""
+    leads, free = np.zeros(len(bucket), dtype=bool), np.ones(len(bucket), dtype=bool)
+    lines, leaders = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    rows = np.arange(len(bucket))
+    while len(rows):
+        # The first free row of each bucket leads, and all rows of the bucket are compared with it.
+        group = np.cumsum(np.append(0, bucket[rows[1:]] != bucket[rows[:-1]]))
+        waiting = np.flatnonzero(free[rows])
+        groups, first = np.unique(group[waiting], return_index=True)
+        leader = np.full(group[-1] + 1, -1)
+        leader[groups] = rows[waiting[first]]
+        leads[leader[groups]] = True
+        rows, mine = rows[leader[group] >= 0], leader[group[leader[group] >= 0]]
+        close = np.bitwise_count(near[rows] ^ near[mine]) <= MOST_BITS
+        free[rows[close]] = False
+        pair = close & (key[rows] != key[mine])
+        lines.append(rows[pair])
+        leaders.append(mine[pair])
+        # A bucket without a free row is done.
+        rows = rows[np.isin(mine, mine[free[rows]])]
+    return np.concatenate(lines), np.concatenate(leaders), leads
+
 
-    Ukkonen's method: for each number of edits, how far each diagonal reaches.
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Candidates (a, b) among rows sorted by bucket.
+
+    The leaders of the last bucket of a batch go before the next batch. Those of the
+    first and last bucket of a partition, which others may share, are also returned,
+    as rows (key, bucket, near) without candidates.
     """
+    carried, opening = [np.zeros(0, dtype=np.uint64)] * 3, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        bucket, key, near = (np.concatenate([c, batch[n].to_numpy().view(np.uint64)]) for c, n in zip(carried, ("bucket", "key", "near"), strict=True))
+        a, b, leads = _led(bucket, key, near)
+        pairs = np.unique(np.stack([key[a], key[b]]).view(np.int64), axis=1)
+        yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1]), *[pa.nulls(pairs.shape[1], pa.int64())] * 3], names=_FOUND)
+        if opening is None:
+            opening = bucket[0]
+        if opening not in (False, bucket[-1]):
+            at = leads & (bucket == opening)
+            yield _leaders(bucket[at], key[at], near[at])
+            opening = False
+        at = leads & (bucket == bucket[-1])
+        carried = [bucket[at], key[at], near[at]]
+    yield _leaders(*carried)
+
+
+def _leaders(bucket: np.ndarray, key: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([*[pa.nulls(len(key), pa.int64())] * 2, *[pa.array(c.view(np.int64)) for c in (bucket, key, near)]], names=_FOUND)
+
+
+def within_edits(a: str, b: str, most: int) -> bool:
+    """Whether at most ``most`` edits of a character turn ``a`` into ``b``."""
+    if abs(len(a) - len(b)) > most:
+        return False
+    return _few_edits(a, b, min(most, MANY_EDITS)) or (most > MANY_EDITS and count_edits(a, b) <= most)
+
+
+def _few_edits(a: str, b: str, most: int) -> bool:
+    """Ukkonen's method: for each number of edits, how far each diagonal reaches. Fast for few edits."""
     reach = {0: -1}
     for edits in range(most + 1):
         now = {}
@@ -117,13 +229,42 @@ def within_edits(a: str, b: str, most: int) -> bool:
     return False
 
 
+def count_edits(a: str, b: str) -> int:
+    """Edits of a character that turn ``a`` into ``b``.
+
+    Myers' bit-parallel method: one column of the distance table as the bits of an integer, for each letter of ``b``.
+    """
+    places: dict[str, int] = {}
+    for i, letter in enumerate(a):
+        places[letter] = places.get(letter, 0) | 1 << i
+    full, last, edits = (1 << len(a)) - 1, 1 << len(a) >> 1, len(a)
+    up, down = full, 0
+    for letter in b:
+        same = places.get(letter, 0)
+        level = (((same & up) + up) ^ up) | same | down
+        more, fewer = down | (full & ~(level | up)), up & level
+        edits += bool(more & last) - bool(fewer & last)
+        more, fewer = (more << 1 | 1) & full, fewer << 1 & full
+        up, down = fewer | (full & ~(same | down | more)), more & (same | down)
+    return edits if a else len(b)
+
+
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lines = zip(batch["line_a"].to_pylist(), batch["line_b"].to_pylist(), strict=True)
-        keep = [within_edits(a, b, int(min(EDITS, EDITED_SHARE * max(len(a), len(b))))) for a, b in lines]
+        keep = [within_edits(a, b, int(EDITED_SHARE * max(len(a), len(b)))) for a, b in lines]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted lines of each text as they are compared: lower case, their words joined by one space."""
+    for batch in batches:
+        for text, wanted in zip(batch["text"], batch["wanted"], strict=True):
+            lines = text.as_py().split("\n")
+            plain = [_BETWEEN.sub(" ", lines[w["number"]].lower()).strip() for w in wanted.as_py()]
+            yield pa.record_batch([pa.array([w["key"] for w in wanted.as_py()], pa.int64()), pa.array(plain, pa.string())], names=["key", "line"])
+
+
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
@@ -136,49 +277,34 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["doc_id"], pa.array(texts, pa.string()), removed], names=["doc_id", "text", "removed_lines"])
 
 
-def _plain(line: Column) -> Column:
-    """A line as it is compared: lower case, its words joined by one space."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
-
-
-def _buckets(lines: int) -> Column:
-    """One value for each choice of blocks that near hashes may agree in, wide enough for so many lines."""
-    blocks = MOST_BITS + next((k for k in (2, 3, 4) if 64 * k / (MOST_BITS + k) > np.log2(lines + 1)), 5)
-    edges = np.linspace(0, 64, blocks + 1).astype(int).tolist()
-    masks = [sum(((1 << b) - (1 << a)) for a, b in chosen) for chosen in combinations(zip(edges, edges[1:], strict=False), blocks - MOST_BITS)]
-    signed = [m - (m >> 63 << 64) for m in masks]
-    return F.explode(F.array(*[F.xxhash64(F.lit(i), F.col("near").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)]))
-
-
-def _near_pairs(distinct: DataFrame) -> DataFrame:
-    """Pairs (a, b) of keys whose hashes differ in few bits: each line with the first one of its hash, and those with each other."""
-    # Shorter lines may not differ at all.
-    distinct = distinct.filter(F.col("size") * EDITED_SHARE * 2 >= 1)
-    first = saved(distinct.groupBy("near").agg(F.min("key").alias("leader"), F.count("*").alias("n")), "line-hashes")
-    same = distinct.join(first.filter("n > 1"), "near").filter("key != leader").select(F.col("key").alias("a"), F.col("leader").alias("b"))
-    placed = first.select("near", _buckets(first.count()).alias("bucket"))
-    pivots = placed.groupBy("bucket").agg(F.min("near").alias("pivot"), F.count("*").alias("n")).filter("n > 1").select("bucket", "pivot")
-    close = F.bit_count(F.col("near").bitwiseXOR(F.col("pivot"))).between(1, MOST_BITS)
-    close = placed.join(pivots, "bucket").filter(close).select("near", "pivot").distinct()
-    named = lambda hash_, c: first.select(F.col("near").alias(hash_), F.col("leader").alias(c))
-    return same.union(close.join(named("near", "a"), "near").join(named("pivot", "b"), "pivot").select("a", "b"))
-
-
-def _confirmed(pairs: DataFrame, distinct: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs (a, b) of keys whose lines are near."""
-    size = lambda c: distinct.select(F.col("key").alias(c), F.col("size").alias(f"size_{c}"))
-    pairs = pairs.join(size("a"), "a").join(size("b"), "b")
-    # Twice the limit, as sizes are in bytes.
-    most = F.least(F.greatest("size_a", "size_b") * EDITED_SHARE, F.lit(EDITS)) * 2
-    pairs = pairs.filter(F.abs(F.col("size_a") - F.col("size_b")) <= most)
-    pairs = saved(pairs.select("a", "b"), "near-lines")
+def _candidates(docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of keys of lines that share a block and have close SimHashes.
+
+    Rows are dealt by ranges, so that a block of very many lines is spread over
+    partitions; its leaders in each of them meet afterwards.
+    """
+    schema = "a long, b long, bucket long, key long, near long"
+    placed = docs.select("text").mapInArrow(_placed, "bucket long, key long, near long")
+    placed = placed.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key")
+    found = saved(placed.mapInArrow(_meet, schema), "line-candidates")
+    leaders = found.filter("key IS NOT NULL").select("bucket", "key", "near")
+    across = leaders.repartition("bucket").sortWithinPartitions("bucket", "key").mapInArrow(_meet, schema)
+    pairs = found.union(across).filter("a IS NOT NULL")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _confirmed(pairs: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of keys whose lines are near. Only texts with lines of a pair are read again."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    first = distinct.join(wanted, "key").select("key", "first.document", "first.number")
-    spelled = saved(lines.join(first, ["key", "document", "number"]).groupBy("key").agg(_plain(F.first("line")).alias("line")), "line-texts")
+    places = lines.join(wanted, "key").groupBy("key").agg(F.min(F.struct("document", "number")).alias("at"))
+    places = places.groupBy("at.document").agg(F.collect_list(F.struct(F.col("at.number").alias("number"), "key")).alias("wanted"))
+    places = saved(places, "line-places")
+    spelled = docs.join(places, "document").select("text", "wanted").mapInArrow(_wanted_lines, "key long, line string")
+    spelled = saved(spelled.dropDuplicates(["key"]), "line-texts")
     side = lambda c: spelled.select(F.col("key").alias(c), F.col("line").alias(f"line_{c}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "line_a", "line_b")
     # Few bytes but much work: keep the pairs in as many tasks as a shuffle has.
-    both = both.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    both = both.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return saved(both.mapInArrow(_near, "a long, b long"), "line-links")
 
 
@@ -187,15 +313,17 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     docs = docs.withColumn("document", F.xxhash64("doc_id", "text"))
     ranked = docs.select("document", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("rank"), "text")
-    lines = saved(ranked.mapInArrow(_lines, "document long, rank long, number long, key long, near long, size long, line string"), "lines")
+    lines = saved(ranked.mapInArrow(_lines, _PLACE), "lines")
+    links = _confirmed(saved(_candidates(docs), "line-pairs"), lines, docs)
+    groups = connected_components(links).withColumnRenamed("node", "key")
 
-    place = F.struct("rank", "document", "number")
-    distinct = saved(lines.groupBy("key").agg(F.min(place).alias("first"), F.min("near").alias("near"), F.min("size").alias("size"), F.count("*").alias("n")), "distinct-lines")
-    groups = connected_components(_confirmed(_near_pairs(distinct), distinct, lines)).withColumnRenamed("node", "key")
     # Lines of a group share the first place that any of them has.
+    place = F.struct("rank", "document", "number")
+    distinct = lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     grouped = distinct.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("stays"), F.sum("n").alias("all")).filter("all > 1")
     repeated = grouped.join(firsts, "component").select("key", "stays")
     gone = lines.select("key", place.alias("place")).join(repeated, "key").filter("place != stays")
     gone = gone.select("place.document", "place.number").distinct().groupBy("document").agg(F.collect_list("number").alias("gone"))
+    gone = saved(gone, "repeated-lines")
     return docs.join(gone, "document", "left").select("doc_id", "text", "gone").mapInArrow(_without, "doc_id long, text string, removed_lines long")

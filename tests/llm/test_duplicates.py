@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from rebuy.llm.fingerprints import as_text, document_lanes, likeness, with_paragraphs, without_paragraphs
-from rebuy.llm.line_dedup import deduplicate_lines, within_edits
+from rebuy.llm.line_dedup import count_edits, deduplicate_lines, within_edits
 from rebuy.llm.near_duplicates import near_duplicates, without_near_duplicates
 from tests.llm.conftest import prose
 
@@ -100,14 +100,41 @@ def test_repeated_lines_stay_once(spark, odd_docs, no_docs):
     line = prose(4, 40)
     near = line[:200] + "x" + line[201:]
     docs = spark.createDataFrame([(1, f"first\n{line}\n---"), (2, f"{line.upper()}!\nsecond\n---"), (3, f"{near}\nthird")], "doc_id long, text string")
-    found = {r["doc_id"]: r["text"] for r in deduplicate_lines(docs).collect()}
-    assert found[1] == f"first\n{line}\n---" and found[2] == "second\n---"
-    assert found[3] in ("third", f"{near}\nthird")  # a hash of letters finds most near lines, not all
+    found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in deduplicate_lines(docs).collect()}
+    assert found == {1: (f"first\n{line}\n---", 0), 2: ("second\n---", 1), 3: ("third", 1)}
     odd = deduplicate_lines(odd_docs).collect()
     assert len(odd) == odd_docs.count() and sum(r["text"] is None for r in odd) == 2
     assert deduplicate_lines(no_docs).count() == 0
 
 
+def test_most_near_lines_of_brute_force_are_found(spark):
+    # Made-up lines of 40 to 300 letters, each with an edited copy: letters changed, or words replaced, added or left out.
+    rng, lines = random.Random(5), []
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(2, 10))) for _ in range(3000)]
+    for i in range(600):
+        line = rng.choices(words[:20], k=2 + i % 15) + rng.choices(words, k=5 + i % 30)
+        rng.shuffle(line)
+        copy = list(line)
+        for _ in range(1 + len(line) // 20):
+            at = rng.randrange(len(copy))
+            copy[at : at + 1] = [[copy[at] + "x"], [rng.choice(words)], [], [copy[at], "new"]][i % 4]
+        lines += [" ".join(line), " ".join(copy)]
+    assert min(map(len, lines)) > 20 and max(map(len, lines)) < 400
+    near = [i for i in range(0, 1200, 2) if lines[i] != lines[i + 1] and within_edits(lines[i], lines[i + 1], int(0.1 * max(map(len, lines[i : i + 2]))))]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    gone = {r["doc_id"] for r in deduplicate_lines(docs).collect() if r["removed_lines"]}
+    assert len(near) > 300
+    assert sum(i + 1 in gone for i in near) >= 0.9 * len(near)
+    assert all(i % 2 for i in gone)
+
+
+def test_many_variants_of_a_line_leave_one(spark):
+    # Made-up lines that differ in one word of forty, over more partitions than one.
+    words = prose(6, 40).split()
+    docs = spark.createDataFrame([(i, " ".join([*words[: i % 40], f"v{i}", *words[i % 40 + 1 :]])) for i in range(3000)], "doc_id long, text string")
+    assert [r["doc_id"] for r in deduplicate_lines(docs.repartition(7)).collect() if not r["removed_lines"]] == [0]
+
+
 def test_edits_equal_the_full_table():
     rng = random.Random(1)
     for _ in range(300):
@@ -116,6 +143,7 @@ def test_edits_equal_the_full_table():
         for i, x in enumerate(a, 1):
             row = _next_row(row, i, x, b)
         assert all(within_edits(a, b, k) == (row[-1] <= k) for k in range(5))
+        assert count_edits(a, b) == row[-1]
 
 
 def _next_row(row: list[int], i: int, x: str, b: str) -> list[int]:
