@@ -11,9 +11,9 @@ confirms them. Of each connected group the occurrence in the first document (by
 ``doc_id``) stays.
 
 Lines that meet on a block are not all compared with each other: the first becomes
-a leader and takes in the lines like it, the next one left over is a leader too,
-and so on, and every leader is compared with all lines there. So thousands of
-variants of a line cost one comparison each.
+a leader and takes in those that hardly differ from it, the next one left over is a
+leader too, and so on, and every leader is compared with all lines there. This is
+done before the shuffle too, so of thousands of variants of a line few are moved.
 
 Defined results: lines without letters or digits always stay; a null text stays
 null; a document that loses all its lines becomes an empty text; rows with equal
@@ -42,13 +42,13 @@ EDITED_SHARE = 0.1
 WORDS = 8
 FEWEST = 3
 #: Bits in which the SimHashes of near lines may differ. A tenth of the words changed makes 9 differ on average.
-MOST_BITS = 16
-#: Edits up to which the method for few edits is tried first.
-MANY_EDITS = 100
+MOST_BITS = 14
+#: Bits in which a line may differ from a leader that takes it in.
+SURE_BITS = 6
 _BETWEEN = re.compile(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _COUNTERS = np.uint64(0x0001000100010001)
 _PLACE = "document long, rank long, number long, key long"
-_FOUND = ["a", "b", "bucket", "key", "near"]
+_MET = "bucket long, key long, near long, leader long"
 
 
 def _majorities(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -56,14 +56,12 @@ def _majorities(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
     total = np.diff(np.append(starts, len(words)))
-    ones = np.zeros((len(starts), 64), dtype=np.int64)
     if total.max() < 65_536:
         # Each sum holds four counters: those of the bits i, i + 16, i + 32 and i + 48.
-        sums = [np.add.reduceat((words >> np.uint64(i)) & _COUNTERS, starts) for i in range(16)]
-        ones[:] = np.stack(sums, axis=1).view(np.uint16).reshape(len(starts), 16, 4).transpose(0, 2, 1).reshape(len(starts), 64)
+        ones = np.stack([np.add.reduceat((words >> np.uint64(i)) & _COUNTERS, starts) for i in range(16)], axis=1).view(np.uint16).astype(np.int32)
     else:
-        for i in range(64):
-            ones[:, i] = np.add.reduceat((words >> np.uint64(i)) & np.uint64(1), starts)
+        bits = [i + j for i in range(16) for j in (0, 16, 32, 48)]
+        ones = np.stack([np.add.reduceat((words >> np.uint64(i)) & np.uint64(1), starts) for i in bits], axis=1).astype(np.int64)
     return np.packbits(2 * ones > total[:, None], axis=1).view(np.uint64).ravel()
 
 
@@ -90,12 +88,13 @@ def _blocks(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     for use, power in ((np.ones(len(counts), dtype=bool), blocks[0]), (blocks[0] != blocks[1], blocks[1])):
         at = np.flatnonzero(use[line])
         block = (dealt[at] & ((np.uint64(1) << power[line[at]].astype(np.uint64)) - np.uint64(1))).astype(np.int64)
-        # A word counts once, or common words would decide the hash.
-        order = np.lexsort((words[at], block, line[at]))
+        # A word counts once, or common words would decide the hash. Blocks of a line lie together, and equal words of a block.
+        block += line[at] << power.max(initial=0)
+        code = block.astype(np.uint64) << np.uint64(24) | words[at] >> np.uint64(40)
+        order = np.argsort(code)
+        order = order[np.append(True, np.diff(code[order]) != 0)[: len(at)]]
         at, block = at[order], block[order]
-        other = np.append(True, (np.diff(words[at]) != 0) | (np.diff(line[at]) != 0))[: len(at)]
-        at, block = at[other], block[other]
-        new = np.append(True, (np.diff(line[at]) != 0) | (np.diff(block) != 0))[: len(at)]
+        new = np.append(True, np.diff(block) != 0)[: len(at)]
         starts = np.flatnonzero(new)
         of, value = line[at[starts]], _majorities(words[at], starts)
         size = np.diff(np.append(starts, len(at)))
@@ -106,7 +105,7 @@ def _blocks(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
             following[np.append(first[1:], len(of)) - 1] = first
             value = np.where(size < FEWEST, mix(value) + value[following], value)
         lines.append(of)
-        hashes.append(mix(value + (power[of] * 64).astype(np.uint64) + block[starts].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+        hashes.append(mix(value + power[of].astype(np.uint64)))
     return np.concatenate(lines), np.concatenate(hashes)
 
 
@@ -129,104 +128,97 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, names=["document", "rank", "number", "key"]).filter(pa.array(counts > 0))
 
 
-def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each block of each line, with the key and the SimHash of the line. Lines repeated within a batch come once."""
-    for batch in batches:
-        seen = np.zeros(0, dtype=np.uint64)
-        for start in range(0, batch.num_rows, 500):
-            lines, _ = _split(batch["text"].slice(start, 500))
-            words, _, _, counts = word_spans(lines, LETTERS)
-            keys = _keys(words, counts)
-            new = np.zeros(len(keys), dtype=bool)
-            new[np.unique(keys, return_index=True)[1]] = True
-            new &= (counts > 0) & ~np.isin(keys, seen)
-            seen = np.append(seen, keys[new])
-            words, counts, keys = words[np.repeat(new, counts)], counts[new], keys[new]
-            near = _majorities(words, np.cumsum(counts) - counts)
-            line, bucket = _blocks(words, counts)
-            yield pa.record_batch([pa.array(c.view(np.int64)) for c in (bucket, keys[line], near[line])], names=["bucket", "key", "near"])
-
-
 def _led(bucket: np.ndarray, key: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs (line, leader) of close lines by row, and whether each row is a leader. Rows are sorted by bucket."""
-    leads, free = np.zeros(len(bucket), dtype=bool), np.ones(len(bucket), dtype=bool)
+    free, same = np.zeros(len(bucket), dtype=bool), bucket[1:] == bucket[:-1]
+    free[1:] |= same
+    free[:-1] |= same
+    leads, rows = ~free, np.flatnonzero(free)
     lines, leaders = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-    rows = np.arange(len(bucket))
     while len(rows):
         # The first free row of each bucket leads, and all rows of the bucket are compared with it.
         group = np.cumsum(np.append(0, bucket[rows[1:]] != bucket[rows[:-1]]))
         waiting = np.flatnonzero(free[rows])
         groups, first = np.unique(group[waiting], return_index=True)
-        leader = np.full(group[-1] + 1, -1)
+        leader = np.zeros(group[-1] + 1, dtype=np.int64)
         leader[groups] = rows[waiting[first]]
-        leads[leader[groups]] = True
-        rows, mine = rows[leader[group] >= 0], leader[group[leader[group] >= 0]]
-        close = np.bitwise_count(near[rows] ^ near[mine]) <= MOST_BITS
-        free[rows[close]] = False
-        pair = close & (key[rows] != key[mine])
+        mine = leader[group]
+        leads[mine] = True
+        apart = np.bitwise_count(near[rows] ^ near[mine])
+        free[rows[apart <= SURE_BITS]] = False
+        pair = (apart <= MOST_BITS) & (key[rows] != key[mine])
         lines.append(rows[pair])
         leaders.append(mine[pair])
         # A bucket without a free row is done.
-        rows = rows[np.isin(mine, mine[free[rows]])]
+        rows = rows[np.bincount(group, weights=free[rows])[group] > 0]
     return np.concatenate(lines), np.concatenate(leaders), leads
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidates (a, b) among rows sorted by bucket.
+def _pairs(key: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """Candidates as rows of their own: ``key`` and its ``leader``."""
+    both = np.unique(np.stack([key[a], key[b]]).view(np.int64), axis=1)
+    return pa.record_batch([pa.array(c) for c in (both[0], both[0], np.zeros_like(both[0]), both[1])], names=["bucket", "key", "near", "leader"])
 
-    The leaders of the last bucket of a batch go before the next batch. Those of the
-    first and last bucket of a partition, which others may share, are also returned,
-    as rows (key, bucket, near) without candidates.
-    """
-    carried, opening = [np.zeros(0, dtype=np.uint64)] * 3, None
+
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The leaders of each block among the lines of a batch, with key and SimHash, and the candidates found already."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        bucket, key, near = (np.concatenate([c, batch[n].to_numpy().view(np.uint64)]) for c, n in zip(carried, ("bucket", "key", "near"), strict=True))
+        parts = []
+        for start in range(0, batch.num_rows, 500):
+            lines, _ = _split(batch["text"].slice(start, 500))
+            words, _, _, counts = word_spans(lines, LETTERS)
+            keys = _keys(words, counts)
+            once = np.zeros(len(keys), dtype=bool)
+            once[np.unique(keys, return_index=True)[1]] = True
+            once &= counts > 0
+            words, counts, keys = words[np.repeat(once, counts)], counts[once], keys[once]
+            near = _majorities(words, np.cumsum(counts) - counts)
+            line, bucket = _blocks(words, counts)
+            parts.append((bucket, keys[line], near[line]))
+        if parts:
+            bucket, key, near = (np.concatenate(c) for c in zip(*parts, strict=True))
+            order = np.argsort(bucket)
+            bucket, key, near = bucket[order], key[order], near[order]
+            a, b, leads = _led(bucket, key, near)
+            yield _pairs(key, a, b)
+            yield pa.record_batch([*[pa.array(c[leads].view(np.int64)) for c in (bucket, key, near)], pa.nulls(int(leads.sum()), pa.int64())], names=["bucket", "key", "near", "leader"])
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Candidates (a, b) among rows sorted by bucket. The leaders of the last bucket of a batch go before the next batch."""
+    carried = [np.zeros(0, dtype=np.uint64)] * 3
+    for batch in batches:
+        found = batch.filter(pc.is_valid(batch["leader"]))
+        yield found.select(["key", "leader"]).rename_columns(["a", "b"])
+        rows = batch.filter(pc.is_null(batch["leader"]))
+        bucket, key, near = (np.concatenate([c, rows[n].to_numpy().view(np.uint64)]) for c, n in zip(carried, ("bucket", "key", "near"), strict=True))
         a, b, leads = _led(bucket, key, near)
-        pairs = np.unique(np.stack([key[a], key[b]]).view(np.int64), axis=1)
-        yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1]), *[pa.nulls(pairs.shape[1], pa.int64())] * 3], names=_FOUND)
-        if opening is None:
-            opening = bucket[0]
-        if opening not in (False, bucket[-1]):
-            at = leads & (bucket == opening)
-            yield _leaders(bucket[at], key[at], near[at])
-            opening = False
-        at = leads & (bucket == bucket[-1])
-        carried = [bucket[at], key[at], near[at]]
-    yield _leaders(*carried)
+        yield _pairs(key, a, b).select(["key", "leader"]).rename_columns(["a", "b"])
+        last = leads & (bucket == bucket[-1:])
+        carried = [bucket[last], key[last], near[last]]
 
 
-def _leaders(bucket: np.ndarray, key: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([*[pa.nulls(len(key), pa.int64())] * 2, *[pa.array(c.view(np.int64)) for c in (bucket, key, near)]], names=_FOUND)
+def _replaced_letters(a: str, b: str, most: int) -> int:
+    """Letters to replace, add or drop if whole words are edited where the lines differ: never fewer edits than needed.
+
+    Stops beyond ``most``.
+    """
+    x, y, i, j, letters = a.split(" "), b.split(" "), 0, 0, 0
+    while letters <= most and (i < len(x) or j < len(y)):
+        if i < len(x) and j < len(y) and x[i] == y[j]:
+            i, j = i + 1, j + 1
+            continue
+        # Go on at the nearest place where two words agree again, or at the end.
+        ahead = ((k, d - k) for d in range(1, 2 * WORDS) for k in range(d + 1))
+        k, m = next(((k, m) for k, m in ahead if x[i + k : i + k + 2] == y[j + m : j + m + 2]), (len(x) - i, len(y) - j))
+        letters += max(sum(map(len, x[i : i + k])) + k, sum(map(len, y[j : j + m])) + m) - (k > 0 and m > 0)
+        i, j = i + k, j + m
+    return letters
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
     """Whether at most ``most`` edits of a character turn ``a`` into ``b``."""
-    if abs(len(a) - len(b)) > most:
-        return False
-    return _few_edits(a, b, min(most, MANY_EDITS)) or (most > MANY_EDITS and count_edits(a, b) <= most)
-
-
-def _few_edits(a: str, b: str, most: int) -> bool:
-    """Ukkonen's method: for each number of edits, how far each diagonal reaches. Fast for few edits."""
-    reach = {0: -1}
-    for edits in range(most + 1):
-        now = {}
-        for k in range(-edits, edits + 1):
-            i = max(reach.get(k, -2) + 1, reach.get(k - 1, -2), reach.get(k + 1, -2) + 1) if edits else 0
-            i = min(i, len(a), len(b) - k)
-            if i < 0 or i + k < 0:
-                continue
-            while i < len(a) and a[i : i + 64] == b[i + k : i + k + 64]:
-                i = min(i + 64, len(a))
-            while i < len(a) and i + k < len(b) and a[i] == b[i + k]:
-                i += 1
-            if i == len(a) and i + k == len(b):
-                return True
-            now[k] = i
-        reach = now
-    return False
+    return abs(len(a) - len(b)) <= most and (_replaced_letters(a, b, most) <= most or count_edits(a, b) <= most)
 
 
 def count_edits(a: str, b: str) -> int:
@@ -278,18 +270,9 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
-    """Pairs (a, b) of keys of lines that share a block and have close SimHashes.
-
-    Rows are dealt by ranges, so that a block of very many lines is spread over
-    partitions; its leaders in each of them meet afterwards.
-    """
-    schema = "a long, b long, bucket long, key long, near long"
-    placed = docs.select("text").mapInArrow(_placed, "bucket long, key long, near long")
-    placed = placed.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key")
-    found = saved(placed.mapInArrow(_meet, schema), "line-candidates")
-    leaders = found.filter("key IS NOT NULL").select("bucket", "key", "near")
-    across = leaders.repartition("bucket").sortWithinPartitions("bucket", "key").mapInArrow(_meet, schema)
-    pairs = found.union(across).filter("a IS NOT NULL")
+    """Pairs (a, b) of keys of lines that share a block and have close SimHashes."""
+    placed = docs.select("text").mapInArrow(_placed, _MET).repartition("bucket").sortWithinPartitions("bucket")
+    pairs = placed.mapInArrow(_meet, "a long, b long")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

@@ -137,8 +137,8 @@ def test_many_variants_of_a_line_leave_one(spark):
 
 def test_edits_equal_the_full_table():
     rng = random.Random(1)
-    for _ in range(300):
-        a, b = ("".join(rng.choices("ab", k=rng.randrange(9))) for _ in range(2))
+    for _ in range(2000):
+        a, b = ("".join(rng.choices("ab ", k=rng.randrange(12))) for _ in range(2))
         row = list(range(len(b) + 1))
         for i, x in enumerate(a, 1):
             row = _next_row(row, i, x, b)
