@@ -123,6 +123,47 @@ def test_screening_forest_finds_the_signal_at_any_depth(spark, planted):
     assert depth.max() > 30 and set(tree.leaf_value()[tree.left < 0]) == {0.0, 1.0}
 
 
+def test_screening_forest_finishes_small_nodes_in_tasks(planted, monkeypatch):
+    params = et.ExtraTreesParams(**{**SCREENING_PARAMS.as_dict(), "n_estimators": 6})
+    sizes = []
+    grow = et.ExtraTreesGrower._grow
+
+    def counted(self, *args):
+        grown = grow(self, *args)
+        sizes.append(grown[0].size)
+        return grown
+
+    monkeypatch.setattr(et.ExtraTreesGrower, "_grow", counted)
+    monkeypatch.setattr(et, "_NODES_ON_DRIVER", 50)
+    finished = et.forest_importances(planted, params, FEATURES, "TARGET", ["CUSTOMER_ID"])
+    assert sizes[0] < 200 and math.isclose(finished.sum(), 1.0)
+    assert {FEATURES[i] for i in np.argsort(-finished)[:2]} == {"FREQUENCY_6M", "PH_PFREQ90D"}
+    assert np.allclose(finished, et.forest_importances(planted.repartition(3), params, FEATURES, "TARGET", ["CUSTOMER_ID"]))
+
+
+def test_finished_nodes_end_in_pure_leaves():
+    rng = np.random.default_rng(1)
+    key, y, drawn = rng.integers(0, 3, 400), rng.integers(0, 2, 400), rng.integers(1, 4, 400)
+    params = et.ExtraTreesParams(**{**SCREENING_PARAMS.as_dict(), "seed": 4})
+    state = {"params": params.as_dict(), "class_weights": (1.0, 1.0), "w_root": np.full(2, 900.0), "tree": np.array([0, 0, 1]), "depth": np.zeros(3, int)}
+    gains = et._finish(state, key, y, drawn, [rng.random(400) for _ in range(4)])
+    # Leaves without impurity leave all of the nodes' impurity to the splits.
+    for tree, nodes in ((0, (0, 1)), (1, (2,))):
+        w = [[drawn[(key == k) & (y == c)].sum() for c in (0, 1)] for k in nodes]
+        assert math.isclose(gains[tree].sum(), sum(2 * a * b / (a + b) for a, b in w))
+
+
+def test_growth_uses_all_cores_and_only_trees_with_open_nodes(spark, planted):
+    train = et.dealt_evenly(et.training_table(planted.coalesce(1), FEATURES, "TARGET", ["CUSTOMER_ID"]))
+    assert train.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    grower, nodes = et.ExtraTreesGrower(train, len(FEATURES)), et._Nodes()
+    nodes.add(np.arange(40), 0, 0, 0)
+    trees = {"seed": np.arange(40), "boot": np.ones(40, bool), "fold": np.full(40, -1)}
+    none = np.zeros((0, 1), dtype=int)
+    state = grower._state(nodes, np.array([7, 9]), "range", none, none.astype(float), trees)
+    assert state["tree_seed"].tolist() == [7, 9] and len(state["left"]) == 2
+
+
 def test_oob_matches_brute_force(planted):
     params = et.ExtraTreesParams(n_estimators=8, max_depth=5, min_samples_leaf=2, seed=11)
     model = et.fit_extra_trees(planted, params, FEATURES, "TARGET", ["CUSTOMER_ID"])
