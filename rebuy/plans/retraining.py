@@ -44,8 +44,9 @@ def retrain_from_sales(
     tables, frozen = load_sources(spark, source_dir), load_forest(spark, source_dir)
     train = stage(preprocess(build_training_table(tables, train_as_of)), "retraining_rows")
     model = fit_extra_trees(train, PRODUCTION_PARAMS, FEATURES, "TARGET", train.columns)
+    known = stage(train.select(model.probability(train).alias("P")), "retraining_known_scores")
     # Later rows may score outside the range of the training rows.
-    model.edges = (0.0, *data_edges(train.select(model.probability(train).alias("P")), "P", repeated=True)[1:-1], 1.0)
+    model.edges = (0.0, *data_edges(known, "P", repeated=True)[1:-1], 1.0)
     model.save(spark, table)
     later = build_training_table(tables, as_of).filter(F.col("PREVIOUS_PURCHASE") > F.lit(as_date(train_as_of)))
     later = preprocess(later)
