@@ -192,9 +192,9 @@ def _auc_from_counts(counts: DataFrame, p: str, by: Sequence[str]) -> DataFrame:
 
 
 def roc_auc(
-    scored: DataFrame, label: str = "TARGET", p: str = "P", by: str | None = "COHORT", overall: str = "ALL"
+    scored: DataFrame, label: str = "TARGET", p: str = "P", by: str | None = "COHORT", overall: str | None = "ALL"
 ) -> DataFrame:
-    """Area under the ROC curve with ties counting one half, per group and overall.
+    """Area under the ROC curve with ties counting one half, per group and, unless ``overall`` is None, over all rows.
 
     NULL when a class is absent. The overall row reuses the per-group score
     counts, so the rows are scanned once.
@@ -202,6 +202,8 @@ def roc_auc(
     if by is None:
         return _auc_from_counts(_score_counts(scored, label, p, ()), p, ())
     counts = _score_counts(scored, label, p, [by])
+    if overall is None:
+        return _auc_from_counts(counts, p, [by])
     everything = counts.groupBy(p).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).withColumn(
         by, F.lit(overall)
     )

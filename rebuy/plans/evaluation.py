@@ -14,6 +14,7 @@ from rebuy.operators.forest import ForestModel
 from rebuy.operators.scoring import compare_models, predict_class
 from rebuy.plans.extract import labelled, read_extract
 from rebuy.plans.scoring import load_forest
+from rebuy.sources.sinks import stage
 
 IDS = ("CUSTOMER_ID", "COHORT", "PREVIOUS_PURCHASE")
 
@@ -138,19 +139,19 @@ def backtest_forest_by_month(spark: SparkSession, source_dir: str, as_of: str =
     cleaned and scored like the nightly job. Per anchor month: rows, observed
     repurchase rate, mean score, and AUC with ties counting one half. A drop
     in AUC or a gap between rate and mean score flags drift of the model
-    against the current feature pipeline.
+    against the current feature pipeline. Rows are built and scored once;
+    all figures come from the stored scores.
     """
     from rebuy.plans.features import build_training_table, load_sources
 
     model = load_forest(spark, source_dir)
     rows = build_training_table(load_sources(spark, source_dir), as_of)
-    scored = predict_class(preprocess(rows), model).withColumn(
-        "ANCHOR_MONTH", F.date_format("PREVIOUS_PURCHASE", "yyyy-MM")
-    )
+    month = F.date_format("PREVIOUS_PURCHASE", "yyyy-MM").alias("ANCHOR_MONTH")
+    scored = stage(predict_class(preprocess(rows), model).select(month, "TARGET", "P"), "backtest_scores")
     summary = scored.groupBy("ANCHOR_MONTH").agg(
         F.count(F.lit(1)).alias("ROWS"),
         F.avg(F.col("TARGET").cast("double")).alias("REPURCHASE_RATE"),
         F.avg("P").alias("MEAN_P"),
     )
-    auc = ev.roc_auc(scored, by="ANCHOR_MONTH").filter(F.col("ANCHOR_MONTH") != "ALL").select("ANCHOR_MONTH", "AUC")
+    auc = ev.roc_auc(scored, by="ANCHOR_MONTH", overall=None).select("ANCHOR_MONTH", "AUC")
     return summary.join(auc, "ANCHOR_MONTH", "left").select("ANCHOR_MONTH", "ROWS", "REPURCHASE_RATE", "MEAN_P", "AUC")
