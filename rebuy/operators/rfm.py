@@ -24,18 +24,36 @@ def period_numbers(periods: Sequence[str]) -> list[int]:
     return [int(p[:4]) * 12 + int(p[5:]) - 1 for p in periods]
 
 
+def latest_months(months: DataFrame) -> DataFrame:
+    """The latest of an address's ``months`` for every ``period`` that has one in its twelve months.
+
+    Each month stands for the periods before the address's next one, so there is
+    one row per address and period, not a copy of each month for twelve periods.
+    """
+    following = F.lead("month").over(Window.partitionBy("address_guid").orderBy("month"))
+    until = months.withColumn("_until", F.least(following - 1, F.col("month") + MONTHS - 1))
+    return until.withColumn("period", F.explode(F.sequence("month", "_until"))).drop("_until")
+
+
 def address_activity(daily: DataFrame, addresses: DataFrame, periods: Sequence[str]) -> DataFrame:
     """RECENCY_DAYS, FREQUENCY and MONETARY of every address and period with sales in the period's twelve months.
 
-    Periods end with a month, so days are summed by month first and only
-    those sums are copied to the twelve periods they belong to.
+    Periods end with a month, so days are summed by month first, and a window
+    adds up the twelve months of each period. Days move once, by address.
     """
     lives = valid_addresses(addresses).select(F.col("customer_id").alias("CUSTOMER_ID"), F.col("address_id").alias("address_guid"))
-    days = daily.join(lives, "CUSTOMER_ID").groupBy("address_guid", "DAY").agg(F.sum("SALES").alias("SALES"))
+    days = daily.join(lives, "CUSTOMER_ID").groupBy("address_guid", "DAY").agg(F.sum("SALES").alias("SALES")).repartition("address_guid")
     months = days.groupBy("address_guid", _month("DAY").alias("month")).agg(F.max("DAY").alias("last"), F.count("*").alias("days"), F.sum("SALES").alias("sales"))
-    copied = months.withColumn("period", F.explode(F.sequence(F.col("month"), F.col("month") + MONTHS - 1)))
-    wanted = copied.filter(F.col("period").isin(period_numbers(periods)))
-    seen = wanted.groupBy("address_guid", "period").agg(F.max("last").alias("last"), F.sum("days").alias("FREQUENCY"), F.sum("sales").alias("sales"))
+    year_before = Window.partitionBy("address_guid").orderBy("period").rangeBetween(1 - MONTHS, 0)
+    own = F.col("period") == F.col("month")
+    summed = latest_months(months).select(
+        "address_guid",
+        "period",
+        "last",
+        F.sum(F.when(own, F.col("days"))).over(year_before).alias("FREQUENCY"),
+        F.sum(F.when(own, F.col("sales"))).over(year_before).alias("sales"),
+    )
+    seen = summed.filter(F.col("period").isin(period_numbers(periods)))
     year, month = F.floor(F.col("period") / 12).cast("int"), (F.col("period") % 12 + 1).cast("int")
     return seen.select(
         "address_guid",

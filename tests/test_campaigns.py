@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rebuy.operators.calibration import calibrate, fit_curve
 from rebuy.operators.households import held_out, shared_households
 from rebuy.operators.retention import purchase_waits, return_curve
+from rebuy.operators.rfm import address_activity, latest_months
 from rebuy.plans.campaigns import differing_scores
 from rebuy.sources.tables import SOURCE_SCHEMAS
 
@@ -64,3 +65,23 @@ def test_only_differing_scores_are_listed(spark):
     assert listed(old, old) == []
     with pytest.raises(ValueError, match="DECILE"):
         differing_scores(old.drop("DECILE"), new)
+
+
+def test_an_address_has_one_row_per_period_of_its_sales(spark):
+    sales = [(1, "2020-01-05", "3.00"), (1, "2020-01-31", None), (2, "2020-01-31", "2.00"), (1, "2020-03-01", "5.00"), (2, "2021-06-30", None)]
+    daily = spark.createDataFrame(sales, "CUSTOMER_ID long, DAY string, SALES string")
+    daily = daily.select("CUSTOMER_ID", F.to_date("DAY").alias("DAY"), F.col("SALES").cast("decimal(28,2)").alias("SALES"))
+    homes = spark.createDataFrame([(1, 7, "N"), (2, 7, "N"), (2, 8, "N")], SOURCE_SCHEMAS["customer_address"])
+    found = address_activity(daily, homes, ["2020P01", "2020P02", "2020P12", "2021P01", "2021P02", "2021P03", "2021P06"])
+    rows = {(r["address_guid"], r["fiscal_period_name"]): (r["RECENCY_DAYS"], r["FREQUENCY"], float(r["MONETARY"])) for r in found.collect()}
+    assert {p: v for (a, p), v in rows.items() if a == 7} == {
+        "2020P01": (0, 2, 5.0), "2020P02": (29, 2, 5.0), "2020P12": (305, 3, 10.0), "2021P01": (336, 1, 5.0), "2021P02": (364, 1, 5.0), "2021P06": (0, 1, 0.0),
+    }
+    assert sorted(p for a, p in rows if a == 8) == ["2020P01", "2020P02", "2020P12", "2021P06"]
+
+
+def test_months_are_not_copied_to_all_their_periods(spark):
+    months = spark.createDataFrame([(7, m) for m in (*range(36), 40, 60)] + [(8, 3)], "address_guid long, month int")
+    found = sorted(tuple(r) for r in latest_months(months).select("address_guid", "period", "month").collect())
+    expected = [(7, p, p) for p in range(36)] + [(7, p, 35) for p in range(36, 40)] + [(7, p, 40) for p in range(40, 52)]
+    assert found == expected + [(7, p, 60) for p in range(60, 72)] + [(8, p, 3) for p in range(3, 15)]
