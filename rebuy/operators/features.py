@@ -95,15 +95,20 @@ def _date(value: dt.date | str | Column) -> Column:
     return value if isinstance(value, Column) else F.lit(str(value)).cast("date")
 
 
-def qualifying_transactions(txns: DataFrame, format_id: int = 1, types: Sequence[str] = ("S", "M")) -> DataFrame:
-    """Sales rows the model counts: format ``format_id``, gross sales present, type code exactly in ``types``."""
-    return txns.filter(
+def qualifies(format_id: int = 1, types: Sequence[str] = ("S", "M")) -> Column:
+    """Whether the model counts a sales row: format ``format_id``, gross sales present, type code exactly in ``types``."""
+    return (
         (F.col("concept_format_id") == format_id)
         & F.col("gross_sales").isNotNull()
         & F.col("sales_transaction_type_code").isin(*types)
     )
 
 
+def qualifying_transactions(txns: DataFrame, format_id: int = 1, types: Sequence[str] = ("S", "M")) -> DataFrame:
+    """Sales rows the model counts."""
+    return txns.filter(qualifies(format_id, types))
+
+
 def attach_customer(txns: DataFrame, links: DataFrame) -> DataFrame:
     """Inner join of sales to every link row of the same id with ``customer_id > 0``.
 
@@ -183,8 +188,9 @@ def trailing_features(
     active_months: int = 12,
     lookback_months: int = 6,
     cap: int = FREQUENCY_CAP,
+    by: Sequence[str] = ("CUSTOMER_ID",),
 ) -> DataFrame:
-    """Anchor per active customer with six-month sums and capped purchase-day count.
+    """Anchor per active customer (or per group of columns ``by``) with six-month sums and capped purchase-day count.
 
     Sums run over daily rows in ``[anchor - lookback_months, anchor]`` (month
     arithmetic clamps to month ends); an all-NULL sum stays NULL. The anchor
@@ -194,7 +200,7 @@ def trailing_features(
     end = _date(as_of)
     start = F.add_months(end, -active_months)
     earliest = F.add_months(start, -lookback_months)
-    by_customer = Window.partitionBy("CUSTOMER_ID")
+    by_customer = Window.partitionBy(*by)
     anchored = (
         daily.filter(F.col("DAY").between(earliest, end))
         .withColumn("PREVIOUS_PURCHASE", F.max(F.when(F.col("DAY") >= start, F.col("DAY"))).over(by_customer))
@@ -203,7 +209,7 @@ def trailing_features(
             & (F.col("DAY") >= F.add_months(F.col("PREVIOUS_PURCHASE"), -lookback_months))
         )
     )
-    return anchored.groupBy("CUSTOMER_ID", "PREVIOUS_PURCHASE").agg(
+    return anchored.groupBy(*by, "PREVIOUS_PURCHASE").agg(
         F.sum("SALES").cast(_SUM_TYPE).alias("SALES_6M"),
         F.sum("COUPON_EXPENSE").cast(_SUM_TYPE).alias("COUPON_EXPENSE_6M"),
         F.least(F.count(F.lit(1)), F.lit(cap)).cast("long").alias("FREQUENCY_6M"),

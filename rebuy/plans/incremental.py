@@ -9,13 +9,15 @@ touched by each new load and adds them to the feature table as its newest part.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebuy.constants import DEFAULT_AS_OF
-from rebuy.plans.features import build_feature_table, load_sources
-from rebuy.sources.sinks import open_table, replace_partitions, upsert
+from rebuy.operators.features import SNAPSHOT_TABLES, attach_customer, feature_rows, period_bounds, qualifies, trailing_features
+from rebuy.plans.features import build_feature_table, feature_day_bounds, load_sources
+from rebuy.sources.sinks import open_table, replace_partitions, stage, upsert
 from rebuy.sources.tables import read_source
 from rebuy.streaming.jobs import source_key
 
@@ -54,25 +56,56 @@ def load_cuts(txns: DataFrame, loads: int) -> list[dt.datetime]:
     return [_EPOCH + dt.timedelta(microseconds=v) for v in sorted({*(row["q"] or []), row["hi"]})]
 
 
-def refresh_once(
-    table: str, tables: dict[str, DataFrame], low: dt.datetime | None, high: dt.datetime, as_of: dt.date
-) -> None:
-    """Write the rows of customers touched by loads in ``(low, high]`` as partition ``high`` of ``table``."""
-    txns = tables["transactions"]
-    loaded = txns.filter(F.col("load_ts") <= F.lit(high))
-    new = loaded if low is None else loaded.filter(F.col("load_ts") > F.lit(low))
+def sales_by_load(tables: dict[str, DataFrame], done: dt.datetime | None, cuts: Sequence[dt.datetime], as_of: dt.date) -> DataFrame:
+    """Daily sales of the customers whom loads after ``done`` touch, split by the load that brought them (``LOADED_TO``).
+
+    Sales that features at ``as_of`` don't count have no ``DAY`` or amounts, but touch their customer too.
+    """
+    low, high = feature_day_bounds(as_of)
+    txns = tables["transactions"].filter(F.col("load_ts") <= F.lit(cuts[-1]))
     links = tables["txn_customer"].filter(F.col("customer_id") > 0)
-    touched = (
-        new.select("transaction_guid")
-        .join(links, new["transaction_guid"] == links["trans_id"])
-        .select(F.col("customer_id").alias("CUSTOMER_ID"))
-        .distinct()
+    if done is not None:
+        new = txns.filter(F.col("load_ts") > F.lit(done))
+        touched = attach_customer(new.select("transaction_guid"), links).select("customer_id").distinct()
+        links = links.join(touched, "customer_id", "left_semi")
+    counts = qualifies() & F.col("transaction_booked_date").between(F.lit(low), F.lit(high))
+    bounds = ([] if done is None else [done]) + list(cuts)
+    loaded = txns.select(
+        "transaction_guid",
+        F.coalesce(*[F.when(F.col("load_ts") <= F.lit(b), F.lit(_micros(b))) for b in bounds]).alias("LOADED_TO"),
+        F.when(counts, F.col("transaction_booked_date")).alias("DAY"),
+        F.when(counts, F.col("sales")).alias("sales"),
+        F.when(counts, F.col("coupon_expense")).alias("coupon_expense"),
     )
-    their_links = links.join(touched.withColumnRenamed("CUSTOMER_ID", "customer_id"), "customer_id", "left_semi")
-    their_ids = their_links.select(F.col("trans_id").alias("_tid")).distinct()
-    their_txns = loaded.join(their_ids, loaded["transaction_guid"] == their_ids["_tid"], "left_semi")
-    rebuilt = build_feature_table({**tables, "transactions": their_txns, "txn_customer": their_links}, as_of)
-    replace_partitions(rebuilt.withColumn("LOADED_TO", F.lit(_micros(high))), table, ["LOADED_TO"])
+    paired = attach_customer(loaded, links).withColumnRenamed("customer_id", "CUSTOMER_ID")
+    return paired.groupBy("CUSTOMER_ID", "DAY", "LOADED_TO").agg(F.sum("sales").alias("SALES"), F.sum("coupon_expense").alias("COUPON_EXPENSE"))
+
+
+def anchors_by_load(sales: DataFrame, done: dt.datetime | None, as_of: dt.date) -> DataFrame:
+    """Anchors of the customers whom each load after ``done`` touches, from all their sales loaded by then.
+
+    A sale is repeated only for the later loads that touch its customer, after the
+    one shuffle by customer.
+    """
+    touching = F.collect_set("LOADED_TO").over(Window.partitionBy("CUSTOMER_ID"))
+    after = F.lit(_micros(done or _EPOCH.replace(year=1)))
+    counted_in = F.filter("_touching", lambda load: (load >= F.col("_brought")) & (load > after))
+    sales = sales.withColumn("_touching", touching).withColumnRenamed("LOADED_TO", "_brought").withColumn("LOADED_TO", F.explode(counted_in))
+    daily = sales.groupBy("CUSTOMER_ID", "LOADED_TO", "DAY").agg(F.sum("SALES").alias("SALES"), F.sum("COUPON_EXPENSE").alias("COUPON_EXPENSE"))
+    return trailing_features(daily, as_of, by=("CUSTOMER_ID", "LOADED_TO"))
+
+
+def refresh(table: str, tables: dict[str, DataFrame], done: dt.datetime | None, cuts: Sequence[dt.datetime], as_of: dt.date) -> None:
+    """Write the rows of customers touched by each load after ``done`` as a partition of ``table``, oldest load first.
+
+    Loads that wait together share one pass over the sales and the snapshots. Each is
+    still committed by itself and in order, so a stop leaves the table at a whole load.
+    """
+    anchors = anchors_by_load(sales_by_load(tables, done, cuts, as_of), done, as_of)
+    snapshots = {name: tables[name] for name in SNAPSHOT_TABLES}
+    rebuilt = stage(feature_rows(anchors, tables["customer_address"], snapshots, period_bounds(as_of), extra=("LOADED_TO",)), "refreshed_features")
+    for cut in cuts:
+        replace_partitions(rebuilt.filter(F.col("LOADED_TO") == _micros(cut)), table, ["LOADED_TO"])
 
 
 def _micros(moment: dt.datetime) -> int:
@@ -92,9 +125,9 @@ def refresh_features_incremental(
     loads: int = 4,
     table: str | None = None,
 ) -> DataFrame:
-    """Apply the loads not yet processed, one refresh each, resuming after the last complete one.
+    """Apply the loads not yet processed, one commit each, resuming after the last complete one.
 
-    A refresh writes only the customers that its load touched, as a partition of
+    A commit writes only the customers that its load touched, as a partition of
     their own; ``current_features`` gives each customer's newest rows. Every
     ``as_of`` has a table of its own, as a new day moves every customer's window.
     """
@@ -103,9 +136,7 @@ def refresh_features_incremental(
     nothing = build_feature_table(tables, as_of).limit(0).withColumn("LOADED_TO", F.lit(0).cast("long"))
     newest = open_table(spark, table, nothing.schema, ["LOADED_TO"]).agg(F.max("LOADED_TO")).first()[0]
     done = None if newest is None else _EPOCH + dt.timedelta(microseconds=newest)
-    for cut in load_cuts(tables["transactions"], loads):
-        if done is not None and cut <= done:
-            continue
-        refresh_once(table, tables, done, cut, as_of)
-        done = cut
+    waiting = [cut for cut in load_cuts(tables["transactions"], loads) if done is None or cut > done]
+    if waiting:
+        refresh(table, tables, done, waiting, as_of)
     return current_features(spark.table(table))

@@ -92,3 +92,28 @@ def test_the_newest_load_counts_in_any_time_zone(spark, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_waiting_loads_share_one_pass_and_are_committed_in_order(spark, folders, monkeypatch):
+    commits, passes = [], []
+    write, gather = incremental.replace_partitions, incremental.sales_by_load
+
+    def commit(rows, table, by):
+        if len(commits) == 2:
+            raise InterruptedError("stopped before the third load")
+        write(rows, table, by)
+        commits.append(spark.table(table).agg(F.max("LOADED_TO")).first()[0])
+
+    monkeypatch.setattr(incremental, "replace_partitions", commit)
+    monkeypatch.setattr(incremental, "sales_by_load", lambda *a: passes.append(a[1:3]) or gather(*a))
+    with pytest.raises(InterruptedError):
+        incremental.refresh_features_incremental(spark, folders, table="stopped_refresh")
+    cuts = passes[0][1]
+    assert len(passes) == 1 and len(cuts) == 4 and passes[0][0] is None
+    monkeypatch.setattr(incremental, "replace_partitions", write)
+    resumed = _rows(incremental.refresh_features_incremental(spark, folders, table="stopped_refresh"))
+    assert resumed == _rows(features.build_features(spark, folders))
+    # The second run starts after the last load that was committed with rows.
+    assert len(passes) == 2 and (passes[1][0] is None or incremental._micros(passes[1][0]) == commits[-1])
+    parts = spark.table("stopped_refresh").groupBy("LOADED_TO").count().collect()
+    assert {r["LOADED_TO"] for r in parts} <= {incremental._micros(c) for c in cuts}
