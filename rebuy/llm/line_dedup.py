@@ -45,6 +45,8 @@ FEWEST = 3
 MOST_BITS = 14
 #: Bits in which a line may differ from a leader that takes it in.
 SURE_BITS = 6
+#: Edit distances that are worked on at a time, and the fewest pairs of lines for which that is worth it.
+CELLS, TOGETHER = 1 << 15, 5
 _BETWEEN = re.compile(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _COUNTERS = np.uint64(0x0001000100010001)
 _PLACE = "document long, rank long, number long, key long"
@@ -218,7 +220,67 @@ def _replaced_letters(a: str, b: str, most: int) -> int:
 
 def within_edits(a: str, b: str, most: int) -> bool:
     """Whether at most ``most`` edits of a character turn ``a`` into ``b``."""
-    return abs(len(a) - len(b)) <= most and (_replaced_letters(a, b, most) <= most or count_edits(a, b) <= most)
+    return bool(all_within_edits([a], [b], [most])[0])
+
+
+def all_within_edits(a: list[str], b: list[str], most: list[int]) -> np.ndarray:
+    """For each pair of lines, whether at most so many edits of a character turn one into the other."""
+    near, undecided = np.zeros(len(a), dtype=bool), []
+    for i, (x, y, k) in enumerate(zip(a, b, most, strict=True)):
+        if abs(len(x) - len(y)) <= k:
+            near[i] = _replaced_letters(x, y, k) <= k
+            if not near[i]:
+                undecided.append((max(len(x), len(y)), k, i))
+    # Lines about as long are compared together, the longest first.
+    undecided.sort(reverse=True)
+    start = 0
+    while start < len(undecided):
+        longest, widest, _ = undecided[start]
+        stop = start + 1
+        while stop < len(undecided) and undecided[stop][0] >= 0.8 * longest and (stop - start) * (widest + 1) < CELLS:
+            widest = max(widest, undecided[stop][1])
+            stop += 1
+        some = [i for _, _, i in undecided[start:stop]]
+        near[some] = _few_edits([a[i] for i in some], [b[i] for i in some], np.array([most[i] for i in some]))
+        start = stop
+    return near
+
+
+def _few_edits(a: list[str], b: list[str], most: np.ndarray) -> np.ndarray:
+    """As ``all_within_edits``, for lines about as long whose lengths differ by no more than ``most``.
+
+    Fills the distance table of all pairs at once, only where distances can be small
+    enough: ``width`` diagonals on either side of the main one. Cells with an equal sum
+    of row and column do not depend on each other. They lie on every other diagonal, so
+    the even and the odd diagonals take turns, and each keeps its last distance.
+    """
+    coded = [[line.encode("utf-16-le") for line in side] for side in (a, b)]
+    sizes = np.array([[len(line) // 2 for line in side] for side in coded])
+    if len(a) < TOGETHER or most.max() > 30_000 or (sizes != [[len(line) for line in side] for side in (a, b)]).any():
+        return np.array([count_edits(x, y) <= k for x, y, k in zip(a, b, most, strict=True)])
+    width = int(most.max()) // 2 * 2 + 2
+    steps = -(-int(sizes.sum(axis=0).max()) // 2) * 2
+    # Equal letters after the ends keep the distance, so that all pairs take the same steps.
+    letters = np.zeros((2, len(a), steps // 2 + 2 * width + 2), dtype=np.uint16)
+    for side, lines in zip(letters, coded, strict=True):
+        for row, line in zip(side, lines, strict=True):
+            row[width : width + len(line) // 2] = np.frombuffer(line, dtype="<u2")
+    down, back = np.ascontiguousarray(letters[0].T), np.ascontiguousarray(letters[1].T[::-1])
+    even, odd = (np.repeat(np.abs(np.arange(-w, w + 1, 2)).astype(np.uint16)[:, None], len(a), axis=1) for w in (width, width + 1))
+    odd[[0, -1]] = 60_000
+    one, edits, around = np.ones_like(even), np.empty_like(even), np.empty_like(even)
+    for step in range(1, steps + 1):
+        own, before, after, lowest = (odd[1:-1], even[:-1], even[1:], 1 - width) if step % 2 else (even, odd[:-1], odd[1:], -width)
+        n, i, j = len(own), (step + lowest) // 2 + width - 1, len(back) - (step - lowest) // 2 - width
+        np.bitwise_xor(down[i : i + n], back[j : j + n], out=edits[:n])
+        np.minimum(edits[:n], one[:n], out=edits[:n])
+        np.add(own, edits[:n], out=own)
+        np.minimum(before, after, out=around[:n])
+        np.add(around[:n], one[:n], out=around[:n])
+        np.minimum(own, around[:n], out=own)
+    ends = sizes[0] - sizes[1] + width
+    pair = np.arange(len(a))
+    return np.where(ends % 2, odd[(ends + 1) // 2, pair], even[ends // 2, pair]) <= most
 
 
 def count_edits(a: str, b: str) -> int:
@@ -243,9 +305,9 @@ def count_edits(a: str, b: str) -> int:
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lines = zip(batch["line_a"].to_pylist(), batch["line_b"].to_pylist(), strict=True)
-        keep = [within_edits(a, b, int(EDITED_SHARE * max(len(a), len(b)))) for a, b in lines]
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        a, b = batch["line_a"].to_pylist(), batch["line_b"].to_pylist()
+        most = [int(EDITED_SHARE * max(len(x), len(y))) for x, y in zip(a, b, strict=True)]
+        yield batch.select(["a", "b"]).filter(pa.array(all_within_edits(a, b, most)))
 
 
 def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

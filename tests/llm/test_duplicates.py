@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from rebuy.llm.fingerprints import as_text, document_lanes, likeness, with_paragraphs, without_paragraphs
-from rebuy.llm.line_dedup import count_edits, deduplicate_lines, within_edits
+from rebuy.llm.line_dedup import all_within_edits, count_edits, deduplicate_lines, within_edits
 from rebuy.llm.near_duplicates import near_duplicates, without_near_duplicates
 from tests.llm.conftest import prose
 
@@ -146,6 +146,19 @@ def test_edits_equal_the_full_table():
         assert count_edits(a, b) == row[-1]
 
 
+def test_edits_of_many_lines_at_once_equal_those_of_each():
+    # Made-up lines of few letters, so that many alignments are equally good; some have letters beyond 16 bits.
+    rng = random.Random(2)
+    for letters, longest in (("ab ", 12), ("abcdefg ", 90), ("ab\U0001f600 ", 30)):
+        a = ["".join(rng.choices(letters, k=rng.randrange(longest))) for _ in range(600)]
+        b = [line if i % 3 else "".join(rng.choices(letters, k=rng.randrange(longest))) for i, line in enumerate(a)]
+        for _ in range(4):
+            b = [line[:at] + rng.choice(["", "a", "b "]) + line[at + rng.randrange(2) :] for line in b for at in [rng.randrange(len(line) + 1)]]
+        edits = [count_edits(x, y) for x, y in zip(a, b, strict=True)]
+        most = [max(0, n + rng.randrange(-2, 3)) for n in edits]
+        assert all_within_edits(a, b, most).tolist() == [n <= k for n, k in zip(edits, most, strict=True)]
+
+
 def _next_row(row: list[int], i: int, x: str, b: str) -> list[int]:
     out = [i]
     for j, y in enumerate(b, 1):
