backfill_scores: compute each latest purchase once for all month ends

Symptom: the backfill scanned the staged daily sales once per month end, with a window and a shuffle each time, and scored the same latest purchase again for every month that it stayed the latest.
Evidence: on 0.10 GB it read 39.7 million rows and shuffled 490 MB; the plan had 12 windows and 23 exchanges.
Fix: trailing_features accepts a list of days and finds all their latest purchases in one pass; each is joined and scored once, then repeated for its days when the history is written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1036 -> 837 s, shuffle 5.29 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 0.97 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 3949 -> 2914 s, shuffle 32.03 -> 16.85 GB, spill 0.00 -> 0.00 GB, read 19.07 -> 5.85 GB, longest task 11 -> 25 s, peak JVM execution memory of a task 1519 -> 705 MB; with hot keys, at 1 GB of input CPU 931 -> 796 s, shuffle 4.67 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 1.06 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 755 -> 747 MB.

@@ -184,7 +184,7 @@ def purchase_days(daily: DataFrame, as_of: dt.date | str, months: int = 12) -> D
 
 def trailing_features(
     daily: DataFrame,
-    as_of: dt.date | str,
+    as_of: dt.date | str | list[dt.date],
     active_months: int = 12,
     lookback_months: int = 6,
     cap: int = FREQUENCY_CAP,
@@ -196,7 +196,12 @@ def trailing_features(
     arithmetic clamps to month ends); an all-NULL sum stays NULL. The anchor
     comes from a window over the customer's daily rows, so there is no
     self-join, and the aggregate reuses the window's partitioning.
+
+    ``as_of`` may be a list of days. An anchor has the same sums on every day that
+    it is the latest purchase of, so it then comes once, with those days in ``AS_OF``.
     """
+    if isinstance(as_of, list):
+        return _anchors_of_days(daily, as_of, active_months, lookback_months, cap, by)
     end = _date(as_of)
     start = F.add_months(end, -active_months)
     earliest = F.add_months(start, -lookback_months)
@@ -216,6 +221,31 @@ def trailing_features(
     ).withColumn("FP", period_key("PREVIOUS_PURCHASE"))
 
 
+def _anchors_of_days(
+    daily: DataFrame, days: list[dt.date], active_months: int, lookback_months: int, cap: int, by: Sequence[str]
+) -> DataFrame:
+    """``trailing_features`` of all ``days`` from one pass over the purchase days of each customer or group."""
+    lookback = f"PARTITION BY {', '.join(by)} ORDER BY DAY RANGE BETWEEN INTERVAL {int(lookback_months)} MONTHS PRECEDING AND CURRENT ROW"
+    purchases = daily.select(
+        *by,
+        F.col("DAY").alias("PREVIOUS_PURCHASE"),
+        F.expr(f"sum(SALES) OVER ({lookback})").cast(_SUM_TYPE).alias("SALES_6M"),
+        F.expr(f"sum(COUPON_EXPENSE) OVER ({lookback})").cast(_SUM_TYPE).alias("COUPON_EXPENSE_6M"),
+        F.least(F.expr(f"count(1) OVER ({lookback})"), F.lit(cap)).cast("long").alias("FREQUENCY_6M"),
+        F.lead("DAY").over(Window.partitionBy(*by).orderBy("DAY")).alias("_next"),
+    )
+    served = [
+        F.when(
+            F.col("PREVIOUS_PURCHASE").between(F.add_months(_date(day), -active_months), _date(day))
+            & (F.col("_next").isNull() | (F.col("_next") > _date(day))),
+            _date(day),
+        )
+        for day in days
+    ]
+    anchors = purchases.filter(F.coalesce(*served).isNotNull()).withColumn("AS_OF", F.array_compact(F.array(*served)))
+    return anchors.withColumn("FP", period_key("PREVIOUS_PURCHASE")).drop("_next")
+
+
 def rolling_features(
     daily: DataFrame,
     as_of: dt.date | str,

@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,10 +57,10 @@ def build_feature_table(tables: dict[str, DataFrame], as_of: dt.date | str = DEF
 
 
 def build_feature_history(tables: dict[str, DataFrame], days: Sequence[dt.date]) -> DataFrame:
-    """The feature tables of several ``days`` stacked, with ``AS_OF``; the sources are joined once for all of them."""
+    """The feature rows of several ``days``, each once with the list of days that it holds on (``AS_OF``)."""
     low, high = feature_day_bounds(min(days))[0], max(days)
     daily = stage(daily_sales(tables, low, high), "daily_sales")
-    anchors = reduce(DataFrame.unionByName, [ft.trailing_features(daily, day).withColumn("AS_OF", F.lit(day)) for day in days])
+    anchors = ft.trailing_features(daily, list(days))
     snapshots = {name: tables[name] for name in ft.SNAPSHOT_TABLES if name in tables}
     periods = (ft.period_bounds(min(days))[0], ft.period_bounds(high)[1])
     return ft.feature_rows(anchors, tables["customer_address"], snapshots, periods, extra=("AS_OF",))

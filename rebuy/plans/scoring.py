@@ -116,11 +116,11 @@ def backfill_scores(
 ) -> DataFrame:
     """Score all customers as of each of ``days`` into one history table, and return those days of it.
 
-    Raw sales are read once and rolled up to customer days, from which each of
-    ``days`` takes its own anchors and sums; addresses, snapshots and the forest
-    then serve all of them in one pass. Every day is a partition (``AS_OF``) of
-    its own, so a run replaces only its days. After a stop, ``missing_only``
-    scores those that the table lacks.
+    Raw sales are read once and rolled up to customer days. A customer who buys
+    nothing from one of ``days`` to the next keeps the same latest purchase, whose
+    features and score are then computed once for all of these days. Every day is
+    a partition (``AS_OF``) of its own, so a run replaces only its days. After a
+    stop, ``missing_only`` scores those that the table lacks.
     """
     days = sorted({as_date(d) for d in days})
     model = load_forest(spark, source_dir)
@@ -131,7 +131,7 @@ def backfill_scores(
         wanted = [d for d in days if d not in stored]
     if wanted:
         scored = score_rows(build_feature_history(tables, wanted), model)
-        replace_partitions(format_scores(scored, "AS_OF"), table, ["AS_OF"])
+        replace_partitions(format_scores(scored.withColumn("AS_OF", F.explode("AS_OF")), "AS_OF"), table, ["AS_OF"])
     return spark.table(table).filter(F.col("AS_OF").isin(days)).select("AS_OF", *SCORE_COLUMNS)
 
 

@@ -17,7 +17,7 @@ from rebuy.operators import features as ft
 from rebuy.operators import selection as sel
 from rebuy.operators.forest import ForestModel
 from rebuy.operators.sampling import class_weights, sample_rows, stratified_folds, train_test_split
-from rebuy.plans.features import build_feature_table
+from rebuy.plans.features import build_feature_history, build_feature_table
 from rebuy.sources.tables import SOURCE_SCHEMAS
 
 D = dt.date
@@ -84,6 +84,32 @@ def test_frequency_is_capped(spark):
     assert row["SALES_6M"] == Decimal("25.00")
 
 
+def test_days_with_the_same_latest_purchase_share_one_anchor(spark):
+    days = [D(2020, 2, 29), D(2020, 8, 31), D(2021, 2, 28), D(2021, 8, 31)]
+    purchases = [
+        (1, D(2020, 2, 28), "1.00"), (1, D(2020, 2, 29), None), (1, D(2020, 8, 31), "4.00"), (1, D(2021, 2, 27), "8.00"),
+        (2, D(2019, 2, 28), "1.00"), (2, D(2020, 2, 28), "2.00"), (2, D(2021, 9, 1), "4.00"),
+        (3, D(2018, 1, 1), "1.00"), (4, D(2021, 3, 1), None), (None, D(2020, 8, 1), "1.00"),
+    ]
+    daily = spark.createDataFrame(purchases, "CUSTOMER_ID long, DAY date, SALES string").selectExpr(
+        "CUSTOMER_ID", "DAY", "CAST(SALES AS DECIMAL(28,2)) AS SALES", "CAST(NULL AS DECIMAL(28,2)) AS COUPON_EXPENSE"
+    )
+    anchors = ft.trailing_features(daily, days)
+    assert anchors.count() == anchors.select("CUSTOMER_ID", "PREVIOUS_PURCHASE").distinct().count() == 6
+    stacked = anchors.withColumn("AS_OF", F.explode("AS_OF"))
+    for day in days:
+        alone = ft.trailing_features(daily, day)
+        found = stacked.filter(F.col("AS_OF") == day).select(alone.columns)
+        assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, alone.collect()), key=repr)
+
+
+def test_feature_history_reads_each_source_once(spark):
+    tables = {name: spark.createDataFrame([], schema) for name, schema in SOURCE_SCHEMAS.items()}
+    history = build_feature_history(tables, [D(2021, 7, 31), D(2021, 8, 31), D(2021, 9, 30)])
+    # Daily sales, addresses and five snapshots, however many days there are.
+    assert history._jdf.queryExecution().analyzed().collectLeaves().size() == 7
+
+
 def test_repurchase_label_boundaries(spark):
     rows = [
         (1, D(2021, 1, 1)), (1, D(2021, 4, 1)),  # 90 days later: labelled 1
