compare_score_runs: build both runs from one shuffle of the sources

Symptom: the two score runs were built separately, so sales went through two joins and roll-ups, and every snapshot was read from the shuffle and joined twice.
Evidence: on 0.10 GB the job wrote 299 MB of shuffle data and read 393 MB; 95 MB of it were whole sales rows, sent only to find each sale's latest version.
Fix: latest versions are flagged instead of filtered, one daily roll-up holds the totals of all and of flagged sales, and both feature tables share the joins; sales that can't count are shuffled with only their id and load time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 724 -> 596 s, shuffle 3.17 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.85 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 574 -> 508 MB; at 6 GB of input CPU 2512 -> 1909 s, shuffle 19.31 -> 14.21 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 5.10 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 763 MB; with hot keys, at 1 GB of input CPU 701 -> 547 s, shuffle 2.96 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.97 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 576 -> 541 MB.

@@ -123,8 +123,9 @@ def customer_sales(
     links: DataFrame,
     day_from: dt.date | str | None = None,
     day_to: dt.date | str | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Qualifying sales paired with customers: ``CUSTOMER_ID, DAY, sales, coupon_expense``.
+    """Qualifying sales paired with customers: ``CUSTOMER_ID, DAY, sales, coupon_expense``, then the columns to ``keep``.
 
     Optional day bounds are applied to the booking date before the join, so
     they are pushed into the scan.
@@ -134,26 +135,46 @@ def customer_sales(
         q = q.filter(F.col("transaction_booked_date") >= _date(day_from))
     if day_to is not None:
         q = q.filter(F.col("transaction_booked_date") <= _date(day_to))
-    q = q.select("transaction_guid", "transaction_booked_date", "sales", "coupon_expense")
+    q = q.select("transaction_guid", "transaction_booked_date", "sales", "coupon_expense", *keep)
     return attach_customer(q, links).select(
         F.col("customer_id").alias("CUSTOMER_ID"),
         F.col("transaction_booked_date").alias("DAY"),
         "sales",
         "coupon_expense",
+        *keep,
     )
 
 
-def daily_rollup(paired: DataFrame) -> DataFrame:
+def daily_rollup(paired: DataFrame, flag: str | None = None) -> DataFrame:
     """One row per (customer, day): summed sales and coupon expense, and paired row count.
 
     A sum over only NULLs stays NULL. The aggregate is partial before the
     shuffle, so a hot customer costs one row per day and partition.
+    With ``flag``, a boolean column, the same three follow for the flagged rows alone (``FLAGGED_SALES`` and so on).
     """
-    return paired.groupBy("CUSTOMER_ID", "DAY").agg(
+    totals = [
         F.sum("sales").cast(_SUM_TYPE).alias("SALES"),
         F.sum("coupon_expense").cast(_SUM_TYPE).alias("COUPON_EXPENSE"),
         F.count(F.lit(1)).alias("TXN_ROWS"),
-    )
+    ]
+    if flag:
+        totals += [
+            F.sum(F.when(F.col(flag), F.col("sales"))).cast(_SUM_TYPE).alias("FLAGGED_SALES"),
+            F.sum(F.when(F.col(flag), F.col("coupon_expense"))).cast(_SUM_TYPE).alias("FLAGGED_COUPON_EXPENSE"),
+            F.count_if(F.col(flag)).alias("FLAGGED_TXN_ROWS"),
+        ]
+    return paired.groupBy("CUSTOMER_ID", "DAY").agg(*totals)
+
+
+def stack_flagged(daily: DataFrame, flag: str) -> DataFrame:
+    """The daily rows of all sales (``flag`` false) and those of flagged sales alone (true), one below the other.
+
+    Rows are shuffled by customer first, so each crosses the network once for both.
+    """
+    both = daily.repartition("CUSTOMER_ID").withColumn(flag, F.explode(F.array(F.lit(False), F.lit(True))))
+    bought = ~F.col(flag) | (F.col("FLAGGED_TXN_ROWS") > 0)
+    totals = [F.when(F.col(flag), F.col(f"FLAGGED_{c}")).otherwise(F.col(c)).alias(c) for c in ("SALES", "COUPON_EXPENSE", "TXN_ROWS")]
+    return both.filter(bought).select("CUSTOMER_ID", "DAY", flag, *totals)
 
 
 def active_window(df: DataFrame, as_of: dt.date | str, months: int = 12, col: str = "DAY") -> DataFrame:

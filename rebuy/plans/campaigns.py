@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from rebuy.constants import DEFAULT_AS_OF, HORIZON_DAYS, SCORE_COLUMNS
 from rebuy.operators import retention
 from rebuy.operators.calibration import calibrate, fit_curve
-from rebuy.operators.features import customer_sales, latest_purchase
+from rebuy.operators.features import customer_sales, latest_purchase, qualifies
 from rebuy.operators.features import daily_rollup as roll_up
 from rebuy.operators.households import held_out, shared_households
 from rebuy.operators.rfm import address_activity, period_numbers, rfm_deciles
 from rebuy.operators.scoring import ID_COLUMNS, score_rows
-from rebuy.plans.features import SALES_TABLES, as_date, build_feature_table, daily_sales, load_sources
+from rebuy.plans.features import SALES_TABLES, as_date, build_feature_table, daily_sales, feature_day_bounds, load_sources
 from rebuy.plans.incremental import latest_versions
 from rebuy.plans.scoring import load_forest
 from rebuy.sources.sinks import format_scores, replace_partitions, replace_table, stage, write_csv
@@ -132,8 +132,16 @@ def differing_scores(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def compare_score_runs(spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Scores that change once re-delivered and restated sales count only once."""
+    """Scores that change once re-delivered and restated sales count only once.
+
+    Both runs are scored in full, in one pass over the sources. A sale that doesn't
+    count may replace an earlier version that does, so its id and load time are kept.
+    """
     model, tables = load_forest(spark, source_dir), load_sources(spark, source_dir)
-    once = tables | {"transactions": latest_versions(tables["transactions"])}
-    old, new = (format_scores(score_rows(build_feature_table(t, as_of), model)) for t in (tables, once))
-    return differing_scores(old, new)
+    txns = tables["transactions"]
+    counts = qualifies() & F.col("transaction_booked_date").between(*map(F.lit, feature_day_bounds(as_date(as_of))))
+    version = ("transaction_guid", "load_ts")
+    sales = txns.select(*version, *[F.when(counts, F.col(c)).alias(c) for c in txns.columns if c not in version])
+    features = build_feature_table(tables | {"transactions": latest_versions(sales, flag="ONCE")}, as_of, flag="ONCE")
+    runs = stage(format_scores(score_rows(features, model), "ONCE"), "score_runs")
+    return differing_scores(runs.filter("NOT ONCE"), runs.filter("ONCE"))

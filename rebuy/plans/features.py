@@ -34,11 +34,11 @@ def load_sources(spark: SparkSession, source_dir: str, names=FEATURE_SOURCES) ->
 
 
 def daily_sales(
-    tables: dict[str, DataFrame], day_from: dt.date | None = None, day_to: dt.date | None = None
+    tables: dict[str, DataFrame], day_from: dt.date | None = None, day_to: dt.date | None = None, flag: str | None = None
 ) -> DataFrame:
-    """Daily qualifying spend per customer, optionally within booking-day bounds."""
-    paired = ft.customer_sales(tables["transactions"], tables["txn_customer"], day_from, day_to)
-    return ft.daily_rollup(paired)
+    """Daily qualifying spend per customer, optionally within booking-day bounds; with ``flag`` also that of flagged sales."""
+    paired = ft.customer_sales(tables["transactions"], tables["txn_customer"], day_from, day_to, [flag] if flag else [])
+    return ft.daily_rollup(paired, flag)
 
 
 def feature_day_bounds(as_of: dt.date) -> tuple[dt.date, dt.date]:
@@ -47,13 +47,20 @@ def feature_day_bounds(as_of: dt.date) -> tuple[dt.date, dt.date]:
     return dt.date(y, m + 1, 1), as_of
 
 
-def build_feature_table(tables: dict[str, DataFrame], as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """The 21-column point-in-time feature table at ``as_of`` (one plan, no actions)."""
+def build_feature_table(tables: dict[str, DataFrame], as_of: dt.date | str = DEFAULT_AS_OF, flag: str | None = None) -> DataFrame:
+    """The 21-column point-in-time feature table at ``as_of`` (one plan, no actions).
+
+    ``flag`` names a boolean column of the sales rows. Two feature tables then come
+    stacked, with that column: false in the one built from all sales, true in the one
+    built from flagged sales only. The sources are shuffled once for both.
+    """
     as_of = as_date(as_of)
     low, high = feature_day_bounds(as_of)
-    anchors = ft.trailing_features(daily_sales(tables, low, high), as_of)
+    daily = daily_sales(tables, low, high, flag)
+    by = [flag] if flag else []
+    anchors = ft.trailing_features(ft.stack_flagged(daily, flag) if flag else daily, as_of, by=("CUSTOMER_ID", *by))
     snapshots = {name: tables[name] for name in ft.SNAPSHOT_TABLES if name in tables}
-    return ft.feature_rows(anchors, tables["customer_address"], snapshots, ft.period_bounds(as_of))
+    return ft.feature_rows(anchors, tables["customer_address"], snapshots, ft.period_bounds(as_of), extra=by)
 
 
 def build_feature_history(tables: dict[str, DataFrame], days: Sequence[dt.date]) -> DataFrame:

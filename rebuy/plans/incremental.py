@@ -24,14 +24,17 @@ from rebuy.streaming.jobs import source_key
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def latest_versions(txns: DataFrame, key: str = "transaction_guid", order: str = "load_ts") -> DataFrame:
+def latest_versions(txns: DataFrame, key: str = "transaction_guid", order: str = "load_ts", flag: str | None = None) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``, all columns unchanged.
 
     A top-1 window per key; Spark applies the group limit within each
     partition before the shuffle, so re-deliveries collapse map-side.
     Rows equal in (key, order) are identical, so ties need no tie-break.
+    With ``flag``, all rows stay, and that column tells which of them are the latest.
     """
     latest_first = Window.partitionBy(key).orderBy(F.col(order).desc())
+    if flag:
+        return txns.withColumn(flag, F.row_number().over(latest_first) == 1)
     return txns.withColumn("_version", F.row_number().over(latest_first)).filter(F.col("_version") == 1).drop("_version")
 
 

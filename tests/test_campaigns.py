@@ -11,8 +11,15 @@ from rebuy.operators.calibration import calibrate, fit_curve
 from rebuy.operators.households import held_out, shared_households
 from rebuy.operators.retention import purchase_waits, return_curve
 from rebuy.operators.rfm import address_activity, latest_months
+from rebuy.operators.scoring import score_rows
+from rebuy.plans import campaigns
 from rebuy.plans.campaigns import differing_scores
+from rebuy.plans.features import build_feature_table, load_sources
+from rebuy.plans.incremental import latest_versions
+from rebuy.plans.scoring import load_forest
+from rebuy.sources.sinks import format_scores, stage
 from rebuy.sources.tables import SOURCE_SCHEMAS
+from tests.conftest import table_dir
 
 SCORES = "CUSTOMER_ID long, PREVIOUS_PURCHASE timestamp_ntz, DECILE long, P double"
 DAY = dt.datetime(2021, 9, 1)
@@ -67,6 +74,42 @@ def test_only_differing_scores_are_listed(spark):
         differing_scores(old.drop("DECILE"), new)
 
 
+def test_flagged_and_all_sales_give_both_feature_tables(spark):
+    first, second = dt.datetime(2021, 10, 1), dt.datetime(2021, 10, 2)
+    rows = [  # sale, day, sales, format, type, loaded; all made up
+        (1, "2021-08-31", "10.00", 1, "S", first), (1, "2021-08-31", "10.00", 1, "S", second),  # delivered twice
+        (2, "2021-09-01", "20.00", 1, "S", first), (2, "2021-09-01", "25.00", 1, "S", second),  # another amount
+        (3, "2021-09-05", "5.00", 1, "M", first), (3, "2021-09-05", "5.00", 1, "R", second),  # no longer counts
+        (4, "2021-07-01", None, 1, "S", first), (5, "2021-09-02", "7.00", 1, "S", first),
+        (6, "2021-09-03", "8.00", 1, "S", first), (6, "2021-10-03", "8.00", 1, "S", second),  # moved after the day
+    ]
+    data = spark.createDataFrame(rows, "id long, day string, sales string, format int, type string, loaded timestamp")
+    txns = data.selectExpr(
+        "id AS transaction_guid", "DATE(day) AS transaction_booked_date", "CAST(sales AS DECIMAL(18,2)) AS sales", "CAST(NULL AS DECIMAL(18,2)) AS coupon_expense",
+        "CAST(1 AS DECIMAL(18,2)) AS gross_sales", "format AS concept_format_id", "type AS sales_transaction_type_code", "loaded AS load_ts",
+    )
+    links = spark.createDataFrame([(1, 1), (2, 1), (2, 2), (3, 3), (4, 3), (4, 4), (5, 5), (5, 5), (6, 6)], SOURCE_SCHEMAS["txn_customer"])
+    homes = spark.createDataFrame([(1, 10, "N"), (1, 11, "N"), (3, 10, "N"), (3, 10, "N"), (5, None, "N")], SOURCE_SCHEMAS["customer_address"])
+    tables = {"transactions": txns, "txn_customer": links, "customer_address": homes}
+    both = build_feature_table(tables | {"transactions": latest_versions(txns, flag="ONCE")}, "2021-09-30", "ONCE")
+    for once, sales in ((False, txns), (True, latest_versions(txns))):
+        alone = build_feature_table(tables | {"transactions": sales}, "2021-09-30")
+        found = both.filter(F.col("ONCE") == once).select(alone.columns)
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, alone.collect())) != []
+
+
+def test_compared_runs_are_whole_and_read_the_sources_once(spark, monkeypatch):
+    folder, compared = table_dir("sf0.001"), []
+    monkeypatch.setattr(campaigns, "stage", lambda df, name: compared.append(df) or stage(df, name))
+    found = campaigns.compare_score_runs(spark, folder)
+    tables, model = load_sources(spark, folder), load_forest(spark, folder)
+    once = tables | {"transactions": latest_versions(tables["transactions"])}
+    old, new = (format_scores(score_rows(build_feature_table(t), model)) for t in (tables, once))
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, differing_scores(old, new).collect()))
+    assert compared[0].count() == old.count() + new.count()
+    assert compared[0]._jdf.queryExecution().optimizedPlan().collectLeaves().size() == len(tables)
+
+
 def test_an_address_has_one_row_per_period_of_its_sales(spark):
     sales = [(1, "2020-01-05", "3.00"), (1, "2020-01-31", None), (2, "2020-01-31", "2.00"), (1, "2020-03-01", "5.00"), (2, "2021-06-30", None)]
     daily = spark.createDataFrame(sales, "CUSTOMER_ID long, DAY string, SALES string")
