snapshot_coverage: shuffle snapshot keys once, by the key they are joined on

Symptom: the keys of all five snapshots were shuffled twice, first to drop repeats and then for the join with the anchors.
Evidence: on 0.10 GB the job shuffled 164 MB, of which 46 and 50 MB were the same 5.3 million snapshot keys.
Fix: snapshots are reduced to one row per address and period that tells which tables have it, and anchors are counted per address and period before the join, which reuses that partitioning.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 610 -> 400 s, shuffle 1.77 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 544 -> 436 MB; at 6 GB of input CPU 2267 -> 1480 s, shuffle 10.86 -> 7.20 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.93 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 577 -> 443 s, shuffle 1.55 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 508 -> 407 MB.

@@ -137,14 +137,16 @@ def snapshot_coverage(spark: SparkSession, source_dir: str, as_of: dt.date | str
     """Share of current anchors that find their monthly snapshot, per snapshot table and period.
 
     Anchors are the distinct (customer, address, period) keys of the feature
-    table; each snapshot side is reduced to its distinct keys before a left
-    join, so repeated snapshot keys do not inflate the counts.
+    table, which before its snapshot joins has one row for each. They are counted
+    per address and period, and the snapshots are reduced to one row per address
+    and period that tells which tables have it, so the join needs no further
+    shuffle and repeated snapshot keys do not inflate the counts.
     """
     as_of = as_date(as_of)
     tables = load_sources(spark, source_dir)
     low, high = feature_day_bounds(as_of)
     anchors = ft.attach_address(ft.trailing_features(daily_sales(tables, low, high), as_of), tables["customer_address"])
-    keys = anchors.filter(F.col("ADDRESS_ID").isNotNull()).select("CUSTOMER_ID", "ADDRESS_ID", "FP").distinct()
+    counted = anchors.filter(F.col("ADDRESS_ID").isNotNull()).groupBy("ADDRESS_ID", "FP").agg(F.count(F.lit(1)).alias("ANCHORS"))
     plow, phigh = ft.period_bounds(as_of)
     snap_keys = None
     for name in ft.SNAPSHOT_TABLES:
@@ -158,13 +160,12 @@ def snapshot_coverage(spark: SparkSession, source_dir: str, as_of: dt.date | str
             )
         )
         snap_keys = part if snap_keys is None else snap_keys.unionByName(part)
-    hits = keys.join(snap_keys.distinct(), ["ADDRESS_ID", "FP"], "left")
-    per_key = hits.groupBy("CUSTOMER_ID", "ADDRESS_ID", "FP").agg(
-        *[F.max((F.col("SNAPSHOT") == name).cast("int")).alias(name) for name in ft.SNAPSHOT_TABLES]
+    found = snap_keys.groupBy("ADDRESS_ID", "FP").agg(
+        *[F.bool_or(F.col("SNAPSHOT") == name).alias(name) for name in ft.SNAPSHOT_TABLES]
     )
-    per_fp = per_key.groupBy("FP").agg(
-        F.count(F.lit(1)).alias("ANCHORS"),
-        *[F.sum(F.coalesce(F.col(name), F.lit(0))).alias(name) for name in ft.SNAPSHOT_TABLES],
+    per_fp = counted.join(found, ["ADDRESS_ID", "FP"], "left").groupBy("FP").agg(
+        F.sum("ANCHORS").alias("ANCHORS"),
+        *[F.sum(F.when(F.col(name), F.col("ANCHORS")).otherwise(0)).alias(name) for name in ft.SNAPSHOT_TABLES],
     )
     long = per_fp.unpivot(["FP", "ANCHORS"], list(ft.SNAPSHOT_TABLES), "SNAPSHOT", "MATCHED")
     return long.select(

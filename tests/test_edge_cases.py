@@ -17,6 +17,7 @@ from rebuy.operators import features as ft
 from rebuy.operators import selection as sel
 from rebuy.operators.forest import ForestModel
 from rebuy.operators.sampling import class_weights, sample_rows, stratified_folds, train_test_split
+from rebuy.plans import features as plans
 from rebuy.plans.features import build_feature_history, build_feature_table
 from rebuy.sources.tables import SOURCE_SCHEMAS
 
@@ -110,6 +111,33 @@ def test_feature_history_reads_each_source_once(spark):
     assert history._jdf.queryExecution().analyzed().collectLeaves().size() == 7
 
 
+def test_snapshot_coverage_counts_each_customer_of_an_address_once(spark, monkeypatch):
+    txns = _txn(spark, [(i, D(2021, 8, 31), 1, 0, "1", 1, "S") for i in range(1, 7)])
+    links = spark.createDataFrame([(1, 1), (2, 1), (3, 2), (4, 3), (5, 4), (6, 5)], SOURCE_SCHEMAS["txn_customer"])
+    homes = [(1, 10, "N"), (1, 10, "N"), (1, 11, "N"), (2, 10, "N"), (3, 12, "N"), (4, None, "N"), (5, 13, "Y")]
+    tables = {name: spark.createDataFrame([], schema) for name, schema in SOURCE_SCHEMAS.items()}
+    tables |= {"transactions": txns, "txn_customer": links, "customer_address": spark.createDataFrame(homes, SOURCE_SCHEMAS["customer_address"])}
+    for name, keys in {
+        "address_rfm": [(10, "2021P04"), (10, "2021P04"), (12, "2021P03"), (None, "2021P04"), (99, "2021P04")],
+        "address_seasonality": [(11, "2021P04"), (12, "2021P04")],
+    }.items():
+        rows = [key + (None,) * (len(SOURCE_SCHEMAS[name]) - 2) for key in keys]
+        tables[name] = spark.createDataFrame(rows, SOURCE_SCHEMAS[name])
+    monkeypatch.setattr(plans, "load_sources", lambda *_: tables)
+    covered = plans.snapshot_coverage(spark, "")
+    found = {r["SNAPSHOT"]: (r["FP"], r["ANCHORS"], r["MATCHED"], r["MATCH_RATE"]) for r in covered.collect()}
+    assert found == {name: ("2021P04", 4, 0, 0.0) for name in ft.SNAPSHOT_TABLES} | {
+        "address_rfm": ("2021P04", 4, 2, 0.5), "address_seasonality": ("2021P04", 4, 2, 0.5),
+    }
+    # Snapshot rows are dealt out once, by the key that they are joined on.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = plans.snapshot_coverage(spark, "")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning(ADDRESS_ID") == 2 and "Exchange hashpartitioning(SNAPSHOT" not in plan
+
+
 def test_repurchase_label_boundaries(spark):
     rows = [
         (1, D(2021, 1, 1)), (1, D(2021, 4, 1)),  # 90 days later: labelled 1
